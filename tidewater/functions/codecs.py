@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DoubleType
 
 _DTYPES = {4: np.dtype("<f4"), 8: np.dtype("<f8")}
 
@@ -24,7 +25,7 @@ def decode_frame(payload: bytes | None, width: int | None) -> list[float] | None
     return np.frombuffer(payload, dtype=_DTYPES[width]).astype(np.float64).tolist()
 
 
-@pandas_udf("array<double>")
+@pandas_udf(ArrayType(DoubleType()))
 def _decode(payload: pd.Series, width: pd.Series) -> pd.Series:
     return pd.Series([decode_frame(p, None if pd.isna(w) else int(w)) for p, w in zip(payload, width)])
 

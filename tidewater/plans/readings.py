@@ -590,3 +590,11 @@ def river_hourly_levels(spark: SparkSession, base: str, rows_per_block: int = RO
 def limit_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Any ten stored rows of the readings table."""
     return read_table(spark, base, "water_readings").limit(n)
+
+
+def scalar_hash(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct sensor id with its 32-bit UTF-16 string hash, computed by a registered SQL function."""
+    from tidewater.functions.hashing import register_string_hash
+    name = register_string_hash(spark)
+    ids = read_table(spark, base, "water_readings").select("id").distinct()
+    return ids.select("id", F.call_function(name, F.col("id")).alias("hash"))

@@ -15,6 +15,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Part of every job folder name; raised when a job's state or output layout changes,
+# so a new version never resumes from an incompatible checkpoint.
+JOB_LAYOUT_VERSION = "v1"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidewater") -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, adaptive execution, no UI."""
@@ -63,7 +67,7 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     what makes checkpointed jobs restartable; other inputs get other folders.
     """
     token = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tidewater/{job}/{token}"
+    return f"{checkpoint_root(spark)}/tidewater/{JOB_LAYOUT_VERSION}/{job}/{token}"
 
 
 def local_path(path: str) -> str:
