@@ -105,3 +105,32 @@ def assert_same_rows(got: list[tuple], want: list[tuple], label: str = "") -> No
     assert len(g) == len(w), f"{label}: {len(g)} rows, expected {len(w)}"
     for a, b in zip(g, w):
         assert a == b, f"{label}: first difference {a} != {b}"
+
+
+def _arrow_type(dt):
+    import pyarrow as pa
+    from pyspark.sql import types as T
+    return {
+        T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.StringType: pa.string(), T.DoubleType: pa.float64(),
+        T.BinaryType: pa.binary(), T.TimestampType: pa.timestamp("us", tz="UTC"),
+    }[type(dt)]
+
+
+def write_table(folder: str, name: str, rows: list[tuple], file_name: str | None = None) -> str:
+    """Write rows built by a test as ``<folder>/<name>.parquet`` with the table's declared schema."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tidewater.sources.tables import SCHEMAS
+    fields = SCHEMAS[name].fields
+    schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in fields])
+    cols = list(zip(*rows)) if rows else [[] for _ in fields]
+    table = pa.table([pa.array(list(c), type=schema.field(i).type) for i, c in enumerate(cols)], schema=schema)
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, file_name or f"{name}.parquet")
+    pq.write_table(table, path)
+    return path
+
+
+@pytest.fixture
+def tmp_tables(tmp_path):
+    return str(tmp_path)

@@ -1,38 +1,53 @@
 """Binary sample frames to numbers.
 
 A frame is a run of little-endian IEEE samples, 4 bytes (float32) or 8 bytes
-(float64) each.  Decoding runs as an Arrow-batched pandas UDF over whole
-partitions of frames; numpy reads each payload in place.  The exploded rows
-are produced by Spark's ``posexplode`` afterwards.
+(float64) each.  Decoding runs per Arrow batch inside the tasks
+(``mapInArrow``); numpy reads each payload in place, and the samples are
+built straight into an Arrow list column so NaN samples stay NaN.  The
+exploded rows are produced by Spark's ``posexplode`` afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 _DTYPES = {4: np.dtype("<f4"), 8: np.dtype("<f8")}
 
 
-def decode_frame(payload: bytes | None, width: int | None) -> list[float] | None:
-    """Samples of one frame as floats; None when the frame is NULL or malformed."""
+def decode_frame(payload: bytes | None, width: int | None) -> np.ndarray | None:
+    """Samples of one frame as float64; None when the frame is NULL or malformed."""
     if payload is None or width not in _DTYPES or len(payload) % width != 0:
         return None
-    return np.frombuffer(payload, dtype=_DTYPES[width]).astype(np.float64).tolist()
-
-
-@pandas_udf(ArrayType(DoubleType()))
-def _decode(payload: pd.Series, width: pd.Series) -> pd.Series:
-    return pd.Series([decode_frame(p, None if pd.isna(w) else int(w)) for p, w in zip(payload, width)])
-
-
-def decode_samples(payload: Column, width: Column) -> Column:
-    """ARRAY<DOUBLE> of a frame's samples (float32 widened exactly); NULL if malformed or NULL."""
-    return _decode(payload, width)
+    return np.frombuffer(payload, dtype=_DTYPES[width]).astype(np.float64)
+
+
+def with_samples(df: DataFrame, payload: str = "payload", width: str = "width", out: str = "samples") -> DataFrame:
+    """Add ``out`` ARRAY<DOUBLE>: the frame's samples, float32 widened exactly; NULL if malformed or NULL."""
+    schema = StructType([*df.schema.fields, StructField(out, ArrayType(DoubleType()))])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            payloads = b.column(payload).to_pylist()
+            widths = b.column(width).to_pylist()
+            offsets, values, valid = [0], [], []
+            for p, w in zip(payloads, widths):
+                s = decode_frame(p, w)
+                valid.append(s is not None)
+                if s is not None:
+                    values.append(s)
+                offsets.append(offsets[-1] + (0 if s is None else len(s)))
+            flat = pa.array(np.concatenate(values) if values else np.array([], dtype=np.float64), type=pa.float64())
+            mask = pa.array([not v for v in valid], type=pa.bool_())
+            samples = pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), flat, mask=mask)
+            yield pa.RecordBatch.from_arrays([*b.columns, samples], names=[*b.schema.names, out])
+
+    return df.mapInArrow(decode, schema)
 
 
 def frame_is_valid(payload: Column, width: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.codecs import decode_samples, frame_is_valid
+from tidewater.functions.codecs import frame_is_valid, with_samples
 from tidewater.sources.tables import read_table
 
 
@@ -16,7 +16,7 @@ def _frames(spark: SparkSession, base: str) -> DataFrame:
 def decode_frames(frames: DataFrame) -> DataFrame:
     """One row per sample of each valid frame: frame columns plus ``pos`` and ``sample``."""
     valid = frames.where(frame_is_valid(F.col("payload"), F.col("width")))
-    decoded = valid.withColumn("_s", decode_samples(F.col("payload"), F.col("width")))
+    decoded = with_samples(valid, "payload", "width", "_s")
     return decoded.select(*[c for c in frames.columns if c != "payload"],
                           F.posexplode("_s").alias("pos", "sample")).withColumn("pos", F.col("pos").cast("int"))
 

@@ -114,15 +114,18 @@ def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_t
     return reader.parquet(base)
 
 
-def distinct_records(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per record when copies of a record are identical rows.
-
-    ``dropDuplicates`` on the record key is a hash aggregate with a map-side
-    partial step, so copies in one input split collapse before the shuffle,
-    and the shuffle is spread evenly by the (unique) record key rather than
-    by a possibly hot sensor id.
+def distinct_records(df: DataFrame, keys: list[str], identical_copies: bool = True) -> DataFrame:
+    """One row per record.
+
+    When copies of a record are identical rows (as the monitoring tables
+    guarantee), ``distinct`` is exact and plans as a hash aggregate keyed on
+    the whole row, with a map-side partial step that collapses copies before
+    the shuffle; the shuffle is spread evenly because the record key is
+    unique, not by a possibly hot sensor id.  Otherwise ``dropDuplicates`` on
+    the record key keeps one arbitrary copy (a sort-based aggregate, since
+    it carries string columns).
     """
-    return df.dropDuplicates(keys)
+    return df.distinct() if identical_copies else df.dropDuplicates(keys)
 
 
 def readings(spark: SparkSession, base: str, name: str = "water_readings") -> DataFrame:
