@@ -11,7 +11,7 @@ import re
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, numeric_scan
 from tidewater.operators.tasks import map_with_resource
@@ -107,7 +107,7 @@ READING_OUT = StructType([
 ])
 REJECT_OUT = StructType([
     StructField("topic", StringType()), StructField("kafka_partition", IntegerType()),
-    StructField("kafka_offset", LongType()), StructField("kafka_ts", StringType()),
+    StructField("kafka_offset", LongType()), StructField("kafka_ts", TimestampType()),
     StructField("msg_value", StringType()), StructField("reject_reason", StringType()),
 ])
 
@@ -129,7 +129,7 @@ def ingest_lines_stream(stream: DataFrame, folder: str, checkpoint: str, interva
 
     def bad(b: DataFrame) -> DataFrame:
         return b.where(F.col("reject_reason").isNotNull()).select(
-            *COORDINATES, F.col("kafka_ts").cast("string").alias("kafka_ts"), "msg_value", "reject_reason")
+            *COORDINATES, "kafka_ts", "msg_value", "reject_reason")
 
     writer = (parsed.writeStream.foreachBatch(batch_outputs(folder, {"readings": good, "rejects": bad}))
               .option("checkpointLocation", checkpoint))
@@ -210,6 +210,15 @@ SELECT topic, kafka_partition, kafka_offset, id, CAST(a AS BIGINT) AS ts, CAST(b
 WHERE regexp_full_match(a, '[+-]?[0-9]+') AND TRY_CAST(a AS BIGINT) IS NOT NULL
   AND regexp_full_match(b, '[+-]?[0-9]+') AND TRY_CAST(b AS INTEGER) IS NOT NULL"""
 
+INGEST_REJECTS_SQL = _FIELDS + """, t AS (SELECT *, trim(p[2], ' ') AS a, trim(p[3], ' ') AS b FROM f)
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_value,
+  CASE WHEN msg_value IS NULL THEN 'null value' WHEN len(p) < 3 THEN 'too few fields'
+       WHEN NOT regexp_full_match(a, '[+-]?[0-9]+') OR TRY_CAST(a AS BIGINT) IS NULL THEN 'bad ts'
+       ELSE 'bad vc' END AS reject_reason
+FROM t WHERE NOT (msg_value IS NOT NULL AND len(p) >= 3
+  AND regexp_full_match(a, '[+-]?[0-9]+') AND TRY_CAST(a AS BIGINT) IS NOT NULL
+  AND regexp_full_match(b, '[+-]?[0-9]+') AND TRY_CAST(b AS INTEGER) IS NOT NULL)"""
+
 EXACTLY_ONCE_RELAY_SQL = _DISTINCT + """SELECT topic AS src_topic, kafka_partition AS src_partition,
   kafka_offset AS src_offset, msg_key, msg_value FROM d"""
 
