@@ -53,7 +53,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, ts_ms: str, lower
 
 
 def as_of(rows: DataFrame, table: DataFrame, keys: list[str], row_time: Column, table_time: Column,
-          carried: list[str], tie: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+          carried: list[str], tie: str, rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """For each row, the ``carried`` columns of the table entry with the greatest time <= the row's time.
 
     ``table`` must hold at most one entry per (keys, time); resolve ties
@@ -65,7 +65,7 @@ def as_of(rows: DataFrame, table: DataFrame, keys: list[str], row_time: Column,
         {"_kind": F.lit(0), "_tie": F.lit(None).cast("long")})
     entry = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("_et"), *[F.col(c) for c in carried]))
     merged = r.unionByName(e, allowMissingColumns=True)
-    width = block_width(merged, F.col("_t"), rows_per_block)
+    width = width or block_width(merged, F.col("_t"), rows_per_block)
     scanned = prefix_scan(merged, keys, [F.col("_t"), F.col("_kind"), F.col("_tie")], blocks_of(F.col("_t"), width),
                           [Scan("_entry", "max", entry)])
     out = scanned.where(F.col("_kind") == 1)

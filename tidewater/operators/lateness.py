@@ -22,9 +22,10 @@ from tidewater.operators.windows import count_and_total, ms_ts, tumbling_start
 
 
 def with_watermark_labels(df: DataFrame, ts_ms: str, delay_ms: int, time_col: str = "pt", tie: str = "seq",
-                          rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                          rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Add ``wm``: the watermark each row met on arrival (NULL for the first row)."""
-    s = arrival_scan(df, [], [Scan("_maxts", "max", F.col(ts_ms), inclusive=False)], time_col, tie, rows_per_block)
+    s = arrival_scan(df, [], [Scan("_maxts", "max", F.col(ts_ms), inclusive=False)], time_col, tie, rows_per_block,
+                     width)
     return s.withColumn("wm", F.col("_maxts") - F.lit(delay_ms + 1)).drop("_maxts")
 
 

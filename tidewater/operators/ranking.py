@@ -35,7 +35,8 @@ def most_frequent(df: DataFrame, group: list[str], value: str, n: int, rank_col:
 
 
 def running_top_k(df: DataFrame, keys: list[str], value: str, k: int, out: str = "topk",
-                  time_col: str = "pt", tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                  time_col: str = "pt", tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK,
+                  width: int | None = None) -> DataFrame:
     """Per row, the ``k`` largest non-NULL values of its key so far in arrival order, descending, repeats kept.
 
     The arrival order is cut into blocks.  Each (key, block) first learns the
@@ -45,7 +46,7 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int, out: str =
     pandas carries k values along.  A hot key is spread over its blocks.
     """
     micros = arrival_micros(time_col)
-    width = block_width(df, micros, rows_per_block)
+    width = width or block_width(df, micros, rows_per_block)
     d = df.withColumn("_blk", blocks_of(micros, width))
     per_block = (top_n(d.select(*keys, "_blk", value), [*keys, "_blk"], [F.col(value).desc_nulls_last()], k, "_r")
                  .groupBy(*keys, "_blk").agg(F.collect_list(value).alias("_top")))

@@ -114,16 +114,20 @@ def arrival_micros(ts_col: str = "pt") -> Column:
 
 
 def arrival_scan(df: DataFrame, keys: list[str], scans: list[Scan], time_col: str = "pt",
-                 tie_col: str = "seq", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """``prefix_scan`` in arrival order: by ``time_col`` (a timestamp), then ``tie_col``."""
+                 tie_col: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+    """``prefix_scan`` in arrival order: by ``time_col`` (a timestamp), then ``tie_col``.
+
+    ``width`` (microseconds of arrival time per block) is measured on ``df``
+    when not given; pass one measured on the raw source to skip that job.
+    """
     micros = arrival_micros(time_col)
-    width = block_width(df, micros, rows_per_block)
+    width = width or block_width(df, micros, rows_per_block)
     return prefix_scan(df, keys, [F.col(time_col), F.col(tie_col)], blocks_of(micros, width), scans)
 
 
 def numeric_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
-                 rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """``prefix_scan`` ordered by integer columns, blocked on the first of them."""
+                 rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+    """``prefix_scan`` ordered by integer columns, blocked on the first of them (``width`` units per block)."""
     first = F.col(order[0])
-    width = block_width(df, first, rows_per_block)
+    width = width or block_width(df, first, rows_per_block)
     return prefix_scan(df, keys, [F.col(c) for c in order], blocks_of(first, width), scans)

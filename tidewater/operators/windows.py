@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, numeric_scan
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
 
 
 def _c(x: Column | str) -> Column:
@@ -105,7 +105,7 @@ def window_rollup(df: DataFrame, key: str, ts_ms: str, size_ms: int, value: str
 
 
 def gap_sessions(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, value: str = "vc",
-                 tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                 tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Per key, rows sorted by time; a new session starts when the time exceeds the previous row's by more than the gap.
 
     Sessions are [first time, last time + gap).  The previous row's time is
@@ -114,10 +114,11 @@ def gap_sessions(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, value:
     """
     order = [ts_ms, tie]
     prev = numeric_scan(df, keys, order, [Scan("_prev", "max", F.col(ts_ms), inclusive=False)],
-                        rows_per_block=rows_per_block)
+                        rows_per_block=rows_per_block, width=width)
     opens = prev.withColumn("_open", F.when(F.col("_prev").isNull() | (F.col(ts_ms) - F.col("_prev") > F.lit(gap_ms)),
                                             F.col(ts_ms)))
-    started = numeric_scan(opens, keys, order, [Scan("_start", "max", F.col("_open"))], rows_per_block=rows_per_block)
+    started = numeric_scan(opens, keys, order, [Scan("_start", "max", F.col("_open"))], rows_per_block=rows_per_block,
+                           width=width or block_width(df, F.col(order[0]), rows_per_block))
     return (started.groupBy(*keys, "_start")
             .agg(F.max(ts_ms).alias("_last"), *count_and_total(value))
             .select(*keys, ms_ts(F.col("_start")).alias("window_start"),
@@ -125,7 +126,7 @@ def gap_sessions(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, value:
 
 
 def span_sessions(df: DataFrame, keys: list[str], start_ms: str, end_ms: str, value: str = "vc",
-                  tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                  tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Per key, merge spans [start, end) that overlap or touch, directly or through a chain.
 
     Sorted by start, a row opens a new session when its start is beyond every
@@ -133,10 +134,11 @@ def span_sessions(df: DataFrame, keys: list[str], start_ms: str, end_ms: str, va
     """
     order = [start_ms, tie]
     prev = numeric_scan(df, keys, order, [Scan("_reach", "max", F.col(end_ms), inclusive=False)],
-                        rows_per_block=rows_per_block)
+                        rows_per_block=rows_per_block, width=width)
     opens = prev.withColumn("_open", F.when(F.col("_reach").isNull() | (F.col(start_ms) > F.col("_reach")),
                                             F.col(start_ms)))
-    started = numeric_scan(opens, keys, order, [Scan("_start", "max", F.col("_open"))], rows_per_block=rows_per_block)
+    started = numeric_scan(opens, keys, order, [Scan("_start", "max", F.col("_open"))], rows_per_block=rows_per_block,
+                           width=width or block_width(df, F.col(order[0]), rows_per_block))
     return (started.groupBy(*keys, "_start")
             .agg(F.max(end_ms).alias("_end"), *count_and_total(value))
             .select(*keys, ms_ts(F.col("_start")).alias("window_start"),
@@ -144,15 +146,15 @@ def span_sessions(df: DataFrame, keys: list[str], start_ms: str, end_ms: str, va
 
 
 def numbered_in_arrival(df: DataFrame, keys: list[str], time_col: str = "pt", tie: str = "seq",
-                        rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                        rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Add ``_n``: 1, 2, 3, ... per key in arrival order."""
-    return arrival_scan(df, keys, [Scan("_n", "count", F.lit(1))], time_col, tie, rows_per_block)
+    return arrival_scan(df, keys, [Scan("_n", "count", F.lit(1))], time_col, tie, rows_per_block, width)
 
 
 def count_windows(df: DataFrame, keys: list[str], size: int, value: str = "vc", tie: str = "seq",
-                  time_col: str = "pt", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                  time_col: str = "pt", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Per key, one result per full group of ``size`` rows in arrival order; a partial last group gives nothing."""
-    n = numbered_in_arrival(df, keys, time_col, tie, rows_per_block)
+    n = numbered_in_arrival(df, keys, time_col, tie, rows_per_block, width)
     g = n.withColumn("grp", F.floor((F.col("_n") - 1) / F.lit(size)).cast("long") + 1)
     return (g.groupBy(*keys, "grp")
             .agg(F.count(F.lit(1)).alias("_cnt"),
@@ -163,14 +165,14 @@ def count_windows(df: DataFrame, keys: list[str], size: int, value: str = "vc",
 
 def sliding_count_windows(df: DataFrame, keys: list[str], size: int, slide: int, value: str = "vc",
                           tie: str = "seq", time_col: str = "pt",
-                          rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                          rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Per key, at every ``slide``-th row n, a result over rows max(1, n-size+1) .. n.
 
     Row m belongs to the results at multiples of ``slide`` in [m, m+size-1];
     each row is expanded into those few results and aggregated.  A result
     exists only when its own last row exists.
     """
-    n = numbered_in_arrival(df, keys, time_col, tie, rows_per_block)
+    n = numbered_in_arrival(df, keys, time_col, tie, rows_per_block, width)
     lo = F.ceil(F.col("_n") / F.lit(slide)).cast("long")
     hi = F.floor((F.col("_n") + F.lit(size - 1)) / F.lit(slide)).cast("long")
     e = n.select("*", F.explode(F.sequence(lo, hi)).alias("_w")).withColumn("n", F.col("_w") * F.lit(slide))

@@ -17,7 +17,7 @@ from tidewater.operators import lateness, windows
 from tidewater.operators.joins import as_of, interval_join as interval_pairs, window_join as window_pairs
 from tidewater.operators.ranking import most_frequent, running_top_k, top_n
 from tidewater.operators.routing import broadcast_if_small, expand_by_key, full_join_small, right_join_small
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, numeric_scan
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
 from tidewater.sources.tables import read_table, readings
 
 HUB_1 = "WL-HUB-01"
@@ -32,6 +32,18 @@ def _vc_long():
     return F.col("vc").cast("long")
 
 
+def _arrival_width(spark: SparkSession, base: str, rows_per_block: int) -> int:
+    """Block width (micros of arrival time) measured on the stored table, before de-duplication."""
+    raw = read_table(spark, base, "water_readings").select("pt")
+    return block_width(raw, F.unix_micros("pt"), rows_per_block)
+
+
+def _event_width(spark: SparkSession, base: str, rows_per_block: int, scale: int = 1) -> int:
+    """Block width over event time ``ts * scale``, measured on the stored table."""
+    raw = read_table(spark, base, "water_readings").select("ts")
+    return block_width(raw, F.col("ts") * scale, rows_per_block)
+
+
 # ---------------------------------------------------------------- aggregates
 
 def grouped_sum(spark: SparkSession, base: str) -> DataFrame:
@@ -102,7 +114,8 @@ def value_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 def running_sum(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """For every record, its sensor's total level so far in arrival order."""
-    s = arrival_scan(_r(spark, base), ["id"], [Scan("running_total", "sum", _vc_long())], rows_per_block=rows_per_block)
+    s = arrival_scan(_r(spark, base), ["id"], [Scan("running_total", "sum", _vc_long())], rows_per_block=rows_per_block,
+                     width=_arrival_width(spark, base, rows_per_block))
     return s.select("seq", "id", "vc", "running_total")
 
 
@@ -111,7 +124,7 @@ def running_min_max(spark: SparkSession, base: str, rows_per_block: int = ROWS_P
     first = F.struct(F.col("pt"), F.col("seq"), F.col("ts"))
     s = arrival_scan(_r(spark, base), ["id"], [
         Scan("_first", "min", first), Scan("max_vc", "max", F.col("vc")), Scan("min_vc", "min", F.col("vc")),
-    ], rows_per_block=rows_per_block)
+    ], rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block))
     return s.select("seq", "id", F.col("_first.ts").alias("first_ts"), "max_vc", "min_vc")
 
 
@@ -128,7 +141,7 @@ def running_min_max_by(spark: SparkSession, base: str, rows_per_block: int = ROW
     lo = F.when(has, F.struct(F.col("vc").alias("v"), micros.alias("p"), F.col("seq").alias("q"),
                               F.col("seq").alias("s"), F.col("ts").alias("t")))
     s = arrival_scan(_r(spark, base), ["id"], [Scan("_hi", "max", hi), Scan("_lo", "min", lo)],
-                     rows_per_block=rows_per_block)
+                     rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block))
     return s.select("seq", "id",
                     F.col("_hi.s").alias("max_seq"), F.col("_hi.t").alias("max_ts"), F.col("_hi.v").alias("max_vc"),
                     F.col("_lo.s").alias("min_seq"), F.col("_lo.t").alias("min_ts"), F.col("_lo.v").alias("min_vc"))
@@ -136,31 +149,34 @@ def running_min_max_by(spark: SparkSession, base: str, rows_per_block: int = ROW
 
 def running_reduce(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Fold each sensor's records in arrival order into (latest ts, summed level)."""
-    s = arrival_scan(_r(spark, base), ["id"], [Scan("sum_vc", "sum", _vc_long())], rows_per_block=rows_per_block)
+    s = arrival_scan(_r(spark, base), ["id"], [Scan("sum_vc", "sum", _vc_long())], rows_per_block=rows_per_block,
+                     width=_arrival_width(spark, base, rows_per_block))
     return s.select("seq", "id", "ts", "sum_vc")
 
 
 def running_avg(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """For every record, its sensor's mean level so far, as DOUBLE from a BIGINT sum and a count."""
     s = arrival_scan(_r(spark, base), ["id"], [Scan("_s", "sum", _vc_long()), Scan("_n", "count", F.col("vc"))],
-                     rows_per_block=rows_per_block)
+                     rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block))
     return s.select("seq", "id", F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n")).alias("avg_vc"))
 
 
 def running_top3(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """For every record, its sensor's three largest levels so far, descending, repeats kept."""
-    t = running_top_k(_r(spark, base), ["id"], "vc", 3, out="top3", rows_per_block=rows_per_block)
+    t = running_top_k(_r(spark, base), ["id"], "vc", 3, out="top3", rows_per_block=rows_per_block,
+                      width=_arrival_width(spark, base, rows_per_block))
     return t.select("seq", "id", "top3")
 
 
 def jump_alerts(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Records whose level differs from the sensor's previous record by more than 10 (the first is compared with 0)."""
-    return _jumps(_r(spark, base), rows_per_block)
+    return _jumps(_r(spark, base), rows_per_block, _arrival_width(spark, base, rows_per_block))
 
 
-def _jumps(r: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, limit: int = 10) -> DataFrame:
+def _jumps(r: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None, limit: int = 10) -> DataFrame:
     prev = F.struct(F.col("pt"), F.col("seq"), F.col("vc"))
-    s = arrival_scan(r, ["id"], [Scan("_prev", "max", prev, inclusive=False)], rows_per_block=rows_per_block)
+    s = arrival_scan(r, ["id"], [Scan("_prev", "max", prev, inclusive=False)], rows_per_block=rows_per_block,
+                     width=width)
     prev_vc = F.when(F.col("_prev").isNull(), F.lit(0)).otherwise(F.col("_prev.vc"))
     s = s.withColumn("prev_vc", prev_vc)
     return s.where(F.abs(F.col("vc").cast("long") - F.col("prev_vc")) > limit).select("seq", "id", "prev_vc", "vc")
@@ -170,7 +186,7 @@ def sensor_changelog(spark: SparkSession, base: str, rows_per_block: int = ROWS_
     """Running level sum per sensor as a changelog: '+I' first, then '-U' old and '+U' new on every change."""
     s = arrival_scan(_r(spark, base), ["id"], [
         Scan("total", "sum", _vc_long()), Scan("_k", "count", F.col("vc")), Scan("_n", "count", F.lit(1)),
-    ], rows_per_block=rows_per_block)
+    ], rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block))
     has = F.col("vc").isNotNull()
     prev_known = F.col("_k") - F.when(has, 1).otherwise(0)
     prev = F.when(prev_known > 0, F.col("total") - F.coalesce(_vc_long(), F.lit(0)))
@@ -193,15 +209,16 @@ def last_value_ttl(spark: SparkSession, base: str, ttl_seconds: int = 5,
     start, and the latest record above 10 are all running maxima.
     """
     r = _r(spark, base)
+    width = _arrival_width(spark, base, rows_per_block)
     key = F.struct(F.col("pt"), F.col("seq"))
     s = arrival_scan(r, ["id"], [
         Scan("_prev", "max", key, inclusive=False),
         Scan("_big", "max", F.when(F.col("vc") > 10, F.struct(F.col("pt"), F.col("seq"), F.col("vc"))), inclusive=False),
-    ], rows_per_block=rows_per_block)
+    ], rows_per_block=rows_per_block, width=width)
     gap = F.col("_prev").isNull() | (
         F.unix_micros("pt") - F.unix_micros(F.col("_prev.pt")) >= F.lit(ttl_seconds * 1_000_000))
     s = s.withColumn("_open", F.when(gap, key))
-    s = arrival_scan(s, ["id"], [Scan("_seg", "max", F.col("_open"))], rows_per_block=rows_per_block)
+    s = arrival_scan(s, ["id"], [Scan("_seg", "max", F.col("_open"))], rows_per_block=rows_per_block, width=width)
     big_key = F.struct(F.col("_big.pt").alias("pt"), F.col("_big.seq").alias("seq"))
     stored = F.when(F.col("_big").isNotNull() & (big_key >= F.col("_seg")), F.col("_big.vc"))
     return s.select("seq", "id", stored.alias("stored_vc"))
@@ -209,13 +226,15 @@ def last_value_ttl(spark: SparkSession, base: str, ttl_seconds: int = 5,
 
 def count_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per sensor, one result per 5 records in arrival order; a partial last group gives nothing."""
-    return windows.count_windows(_r(spark, base), ["id"], 5, rows_per_block=rows_per_block).select(
+    return windows.count_windows(_r(spark, base), ["id"], 5, rows_per_block=rows_per_block,
+                                 width=_arrival_width(spark, base, rows_per_block)).select(
         "id", "grp", "first_seq", "last_seq", "total")
 
 
 def sliding_count_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per sensor, at every second record, a result over the last five records or fewer."""
-    return windows.sliding_count_windows(_r(spark, base), ["id"], 5, 2, rows_per_block=rows_per_block).select(
+    return windows.sliding_count_windows(_r(spark, base), ["id"], 5, 2, rows_per_block=rows_per_block,
+                                         width=_arrival_width(spark, base, rows_per_block)).select(
         "id", "n", "cnt", "first_seq", "last_seq", "total")
 
 
@@ -231,8 +250,7 @@ def over_time_range(spark: SparkSession, base: str, frame_ms: int = 10000,
     split over its blocks and every frame is still complete.
     """
     r = _r(spark, base)
-    from tidewater.operators.scan import block_width
-    width = max(frame_ms, block_width(r, F.col("ts"), rows_per_block))
+    width = max(frame_ms, _event_width(spark, base, rows_per_block))
     blk = F.floor(F.col("ts") / F.lit(width)).cast("long")
     own = r.withColumns({"_blk": blk, "_own": F.lit(True)})
     halo = (r.withColumn("_blk", blk + 1)
@@ -253,7 +271,8 @@ def over_rows(spark: SparkSession, base: str, preceding: int = 5, rows_per_block
     last ``preceding`` rows of the slice before it as halo rows.
     """
     r = _r(spark, base)
-    n = numeric_scan(r, ["id"], ["ts", "seq"], [Scan("_n", "count", F.lit(1))], rows_per_block=rows_per_block)
+    n = numeric_scan(r, ["id"], ["ts", "seq"], [Scan("_n", "count", F.lit(1))], rows_per_block=rows_per_block,
+                     width=_event_width(spark, base, rows_per_block))
     sl = F.floor((F.col("_n") - 1) / F.lit(rows_per_slice)).cast("long")
     own = n.withColumns({"_sl": sl, "_own": F.lit(True)})
     halo = (n.withColumn("_sl", sl + 1)
@@ -303,13 +322,15 @@ def sliding_window_sums(spark: SparkSession, base: str) -> DataFrame:
 
 def session_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per sensor, sessions of records that end after a gap of more than 5 s in event time."""
-    return windows.gap_sessions(_r(spark, base), ["id"], "ts", 5000, rows_per_block=rows_per_block)
+    return windows.gap_sessions(_r(spark, base), ["id"], "ts", 5000, rows_per_block=rows_per_block,
+                                width=_event_width(spark, base, rows_per_block))
 
 
 def dynamic_session_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per sensor, sessions where each record with a positive level covers [ts, ts + level * 10 ms)."""
     r = _r(spark, base).where(F.col("vc") > 0).withColumn("_end", F.col("ts") + _vc_long() * 10)
-    return windows.span_sessions(r, ["id"], "ts", "_end", rows_per_block=rows_per_block)
+    return windows.span_sessions(r, ["id"], "ts", "_end", rows_per_block=rows_per_block,
+                                 width=_event_width(spark, base, rows_per_block))
 
 
 def cumulate_windows(spark: SparkSession, base: str) -> DataFrame:
@@ -356,7 +377,8 @@ def window_contents(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------- watermarks and late data
 
 def _labelled(spark: SparkSession, base: str, delay_ms: int, rows_per_block: int) -> DataFrame:
-    return lateness.with_watermark_labels(_r(spark, base), "ts", delay_ms, rows_per_block=rows_per_block)
+    return lateness.with_watermark_labels(_r(spark, base), "ts", delay_ms, rows_per_block=rows_per_block,
+                                          width=_arrival_width(spark, base, rows_per_block))
 
 
 def lateness_audit(spark: SparkSession, base: str, delay_ms: int = 3000,
@@ -395,8 +417,9 @@ def late_rows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLO
 def idle_tolerant_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Counts of even and odd levels per 10 s window, closed by the watermark over all partitions."""
     r = _r(spark, base).where(F.col("vc").isNotNull()).withColumn("parity", F.pmod(F.col("vc"), F.lit(2)).cast("int"))
-    l = lateness.with_window_fate(lateness.with_watermark_labels(r, "ts", 0, rows_per_block=rows_per_block),
-                                  "ts", 10000)
+    labelled = lateness.with_watermark_labels(r, "ts", 0, rows_per_block=rows_per_block,
+                                              width=_arrival_width(spark, base, rows_per_block))
+    l = lateness.with_window_fate(labelled, "ts", 10000)
     return lateness.closed_window_counts(l, ["parity"], 10000).select("parity", "window_start", "window_end", "cnt")
 
 
@@ -526,9 +549,9 @@ def interval_join_late(spark: SparkSession, base: str, delay_ms: int = 3000,
     cols = ["seq", "id", "ts", "pt"]
     u = (_r(spark, base).select(*cols).withColumn("side", F.lit(0))
          .unionByName(readings(spark, base, "gauge_checks").select(*cols).withColumn("side", F.lit(1))))
-    from tidewater.operators.scan import arrival_micros, block_width, blocks_of, prefix_scan
+    from tidewater.operators.scan import arrival_micros, blocks_of, prefix_scan
     micros = arrival_micros("pt")
-    width = block_width(u, micros, rows_per_block)
+    width = _arrival_width(spark, base, rows_per_block)
     s = prefix_scan(u, [], [F.col("pt"), F.col("side"), F.col("seq")], blocks_of(micros, width), [
         Scan("_ml", "max", F.when(F.col("side") == 0, F.col("ts")), inclusive=False),
         Scan("_mr", "max", F.when(F.col("side") == 1, F.col("ts")), inclusive=False),
@@ -552,7 +575,7 @@ def _thresholds(spark: SparkSession, base: str, rows_per_block: int) -> DataFram
     rules = read_table(spark, base, "level_rules")
     latest = rules.groupBy("pt").agg(F.max_by("threshold", "rule_seq").alias("threshold"))
     t = as_of(_r(spark, base), latest, [], F.unix_micros("pt"), F.unix_micros("pt"), ["threshold"], "seq",
-              rows_per_block=rows_per_block)
+              rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block))
     return t.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(0)))
 
 
@@ -566,7 +589,7 @@ def sensor_alert_feed(spark: SparkSession, base: str, rows_per_block: int = ROWS
     """Threshold alerts and jump alerts merged into one feed, tagged by kind."""
     th = dynamic_threshold_alerts(spark, base, rows_per_block).select(
         "seq", "id", F.lit("threshold").alias("kind"), "vc", F.col("threshold").alias("ref"))
-    jp = _jumps(_r(spark, base), rows_per_block).select(
+    jp = _jumps(_r(spark, base), rows_per_block, _arrival_width(spark, base, rows_per_block)).select(
         "seq", "id", F.lit("jump").alias("kind"), "vc", F.col("prev_vc").alias("ref"))
     return th.unionByName(jp)
 
@@ -579,7 +602,7 @@ def river_hourly_levels(spark: SparkSession, base: str, rows_per_block: int = RO
     reg = reg.withColumn("_k", F.row_number().over(pick)).where(F.col("_k") == 1).select("id", "registered_at", "river")
     reg = reg.withColumn("_found", F.lit(True))
     j = as_of(_r(spark, base), reg, ["id"], F.col("ts") * 1000, F.unix_micros("registered_at"), ["river", "_found"],
-              "seq", rows_per_block=rows_per_block)
+              "seq", rows_per_block=rows_per_block, width=_event_width(spark, base, rows_per_block, 1000))
     j = j.where(F.col("_found"))
     hour = windows.ms_ts(F.floor(F.col("ts") / 3600000).cast("long") * 3600000)
     return j.groupBy("river", hour.alias("hour")).agg(

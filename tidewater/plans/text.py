@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.functions.tokens import space_tokens
 from tidewater.operators.ranking import top_n
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, numeric_scan
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, block_width, numeric_scan
 from tidewater.sources.tables import read_table
 
 # Schema of plain text files read line by line.
@@ -47,8 +47,10 @@ def running_word_count(spark: SparkSession, base: str, rows_per_block: int = ROW
 
     A very common word is split over blocks of line ids by the blocked scan.
     """
-    t = tokens_of(read_table(spark, base, "text_lines").select("line_id", "line"))
-    s = numeric_scan(t, ["word"], ["line_id", "pos"], [Scan("cnt", "count", F.lit(1))], rows_per_block=rows_per_block)
+    lines = read_table(spark, base, "text_lines").select("line_id", "line")
+    width = block_width(lines, F.col("line_id"), rows_per_block)
+    s = numeric_scan(tokens_of(lines), ["word"], ["line_id", "pos"], [Scan("cnt", "count", F.lit(1))],
+                     rows_per_block=rows_per_block, width=width)
     return s.select("line_id", "pos", "word", "cnt")
 
 

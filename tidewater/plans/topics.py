@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, numeric_scan
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, block_width, numeric_scan
 from tidewater.operators.tasks import map_with_resource
 from tidewater.session import job_folder
 from tidewater.sources.tables import read_table, read_table_stream, table_path
@@ -83,8 +83,10 @@ def write_to_topic(df: DataFrame, servers: str, topic: str) -> None:
 
 def running_count_per_shard(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """For every record, how many records its shard (topic, partition) has delivered up to its offset."""
+    raw = read_table(spark, base, "sensor_lines").select("kafka_offset")
     s = numeric_scan(_records(spark, base), ["topic", "kafka_partition"], ["kafka_offset"],
-                     [Scan("seen", "count", F.lit(1))], rows_per_block=rows_per_block)
+                     [Scan("seen", "count", F.lit(1))], rows_per_block=rows_per_block,
+                     width=block_width(raw, F.col("kafka_offset"), rows_per_block))
     return s.select(*COORDINATES, "seen")
 
 
