@@ -107,3 +107,32 @@ def test_stream_reader_sees_new_files(spark, tmp_tables):
          .option("checkpointLocation", os.path.join(tmp_tables, "cp")).trigger(availableNow=True))
     run_to_completion(w)
     assert spark.read.parquet(out).count() == 2
+
+
+def test_running_values_on_a_stream_equal_the_batch_jobs(spark, tmp_tables):
+    import pyarrow.parquet as pq
+    from tidewater.plans import readings
+    from tidewater.plans.streams import dedupe_records
+    from tidewater.streaming.stateful import running_values_stream
+    from conftest import data_dir
+
+    src = pq.read_table(os.path.join(data_dir("sf0.001"), "water_readings.parquet")).to_pandas()
+    src = src.sort_values(["pt", "seq"]).reset_index(drop=True)
+    cuts = [0, len(src) // 3, 2 * len(src) // 3, len(src)]
+    for i in range(3):
+        part = src.iloc[cuts[i]:cuts[i + 1]].astype(object)
+        part = part.where(part.notna(), None)
+        write_table(tmp_tables, "water_readings", list(part.itertuples(index=False, name=None)),
+                    file_name=f"water_readings-{i}.parquet")
+    stream = dedupe_records(read_table_stream(spark, tmp_tables, "water_readings", max_files_per_trigger=1))
+    out = os.path.join(tmp_tables, "out")
+    w = (running_values_stream(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(tmp_tables, "cp")).trigger(availableNow=True))
+    run_to_completion(w)
+    got = {r.seq: (r.running_total, r.prev_vc) for r in spark.read.parquet(out).collect()}
+    want = {r.seq: r.running_total for r in readings.running_sum(spark, data_dir("sf0.001")).collect()}
+    assert {k: v[0] for k, v in got.items()} == want
+    jumps = {r.seq for r in readings.jump_alerts(spark, data_dir("sf0.001")).collect()}
+    rows = spark.read.parquet(out).collect()
+    streamed = {r.seq for r in rows if r.vc is not None and r.prev_vc is not None and abs(r.vc - r.prev_vc) > 10}
+    assert streamed == jumps

@@ -426,7 +426,7 @@ def idle_tolerant_windows(spark: SparkSession, base: str, rows_per_block: int =
 def event_time_timer(spark: SparkSession, base: str, delay_ms: int = 3000, after_ms: int = 5000) -> DataFrame:
     """Per sensor, one timer at ts + 5 s; fired while the stream runs when the final watermark reaches it."""
     r = _r(spark, base)
-    top = r.agg(F.max("ts").alias("m")).first()["m"]
+    top = read_table(spark, base, "water_readings").agg(F.max("ts").alias("m")).first()["m"]
     final_wm = None if top is None else int(top) - delay_ms - 1
     t = r.select("id", (F.col("ts") + F.lit(after_ms)).alias("_d")).distinct()
     fired = F.lit(False) if final_wm is None else (F.lit(final_wm) >= F.col("_d"))
