@@ -41,3 +41,9 @@ def traffic_text(user_id: Column, city_id: Column, traffic_time: Column, traffic
 def utc_hour_folder(ts: Column) -> Column:
     """'yyyy-MM-dd HH' of an instant in UTC, whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH")
+
+
+def format_millis(ms: Column, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS", zone: str = "UTC") -> Column:
+    """Epoch milliseconds as text in a named time zone, whatever the session time zone."""
+    utc_wall = F.to_utc_timestamp(F.timestamp_millis(ms), F.current_timezone())
+    return F.date_format(F.from_utc_timestamp(utc_wall, zone), pattern)

@@ -79,3 +79,18 @@ def place_by_partition(df: DataFrame, part: str, n: int) -> DataFrame:
     (plain ``repartition`` would hash it).
     """
     return df.repartitionById(n, F.col(part))
+
+
+def by_key(df: DataFrame, key: str, n: int | None = None) -> DataFrame:
+    """Put rows with equal ``key`` in the same partition (a hash shuffle)."""
+    return df.repartition(n, key) if n else df.repartition(key)
+
+
+def rebalance(df: DataFrame, n: int) -> DataFrame:
+    """Spread rows evenly over ``n`` partitions (round robin)."""
+    return df.repartition(n)
+
+
+def gather(df: DataFrame) -> DataFrame:
+    """All rows in one partition; only for small results, such as a final report."""
+    return df.coalesce(1)

@@ -1 +1,16 @@
-"""sinks"""
+"""Sinks: console, table inserts (see also tidewater.plans.streams for the streaming sinks)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def insert_into(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Append (or overwrite) a query result into an existing catalog table, by column position."""
+    df.write.insertInto(table, overwrite=overwrite)
+
+
+def console_stream(df: DataFrame, label: str | None = None):
+    """A streaming writer that prints each micro-batch, optionally under a label."""
+    w = df.writeStream.format("console").option("truncate", "false")
+    return w.queryName(label) if label else w
