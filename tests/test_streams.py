@@ -136,3 +136,33 @@ def test_running_values_on_a_stream_equal_the_batch_jobs(spark, tmp_tables):
     rows = spark.read.parquet(out).collect()
     streamed = {r.seq for r in rows if r.vc is not None and r.prev_vc is not None and abs(r.vc - r.prev_vc) > 10}
     assert streamed == jumps
+
+
+def test_stream_watermark_labels_equal_the_batch_audit(spark, tmp_tables):
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+    from tidewater.operators import lateness
+    from tidewater.plans import readings
+    from tidewater.plans.streams import dedupe_records
+    from tidewater.sources.tables import READING
+    from tidewater.streaming.lateness import label_stream, labelled_rows
+    from conftest import data_dir
+
+    src = pq.read_table(os.path.join(data_dir("sf0.001"), "water_readings.parquet")).to_pandas()
+    src = src.sort_values(["pt", "seq"]).reset_index(drop=True)
+    cuts = [0, 700, 1900, len(src)]
+    for i in range(3):
+        part = src.iloc[cuts[i]:cuts[i + 1]].astype(object)
+        part = part.where(part.notna(), None)
+        write_table(tmp_tables, "water_readings", list(part.itertuples(index=False, name=None)),
+                    file_name=f"water_readings-{i}.parquet")
+    stream = dedupe_records(read_table_stream(spark, tmp_tables, "water_readings", max_files_per_trigger=1))
+    folder = os.path.join(tmp_tables, "labels")
+    run_to_completion(label_stream(stream, folder, os.path.join(tmp_tables, "cp")))
+    got = {r.seq: r.wm for r in labelled_rows(READING, spark, folder).collect()}
+    want = {r.seq: r.wm for r in readings.lateness_audit(spark, data_dir("sf0.001")).collect()}
+    assert got == want
+    # Late rows and windows follow from the labels as in the batch jobs.
+    fate = lateness.with_window_fate(labelled_rows(READING, spark, folder), "ts", 10000, 2000)
+    late = {r.seq for r in fate.where(F.col("fate") == "dropped").collect()}
+    assert late == {r.seq for r in readings.late_rows(spark, data_dir("sf0.001")).collect()}

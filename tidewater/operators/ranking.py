@@ -50,9 +50,7 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int, out: str =
     d = df.withColumn("_blk", blocks_of(micros, width))
     per_block = (top_n(d.select(*keys, "_blk", value), [*keys, "_blk"], [F.col(value).desc_nulls_last()], k, "_r")
                  .groupBy(*keys, "_blk").agg(F.collect_list(value).alias("_top")))
-    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*keys, "_blk", F.slice(F.sort_array(F.flatten(F.collect_list("_top").over(earlier)),
-                                                                 asc=False), 1, k).alias("_carry"))
+    carry = _carry_top_k(per_block, keys, k)
     rows = d.join(carry, on=[*keys, "_blk"], how="left")
     rows = rows.repartition(*[F.col(c) for c in keys], F.col("_blk")).sortWithinPartitions(
         *keys, "_blk", time_col, tie)
@@ -78,3 +76,31 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int, out: str =
             yield pdf
 
     return rows.select(*names).mapInPandas(scan, schema).drop("_blk")
+
+
+def _carry_top_k(per_block: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Per (key, block), the top ``k`` values of all earlier blocks of the key.
+
+    The per-block lists (k values each, one row per block) are sorted by key
+    and block inside their tasks and merged in one pass, so the work grows
+    linearly with the number of blocks.
+    """
+    schema = StructType([*[per_block.schema[c] for c in keys], per_block.schema["_blk"],
+                         StructField("_carry", per_block.schema["_top"].dataType)])
+    ordered = (per_block.repartition(*[F.col(c) for c in keys])
+               .sortWithinPartitions(*keys, "_blk").select(*keys, "_blk", "_top"))
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, best = None, []
+        for pdf in batches:
+            carried = []
+            for kv, top in zip(pdf[keys].itertuples(index=False, name=None), pdf["_top"]):
+                if kv != group:
+                    group, best = kv, []
+                carried.append(list(best))
+                best = sorted(best + [int(x) for x in top], reverse=True)[:k]
+            out = pdf[[*keys, "_blk"]].copy()
+            out["_carry"] = carried
+            yield out
+
+    return ordered.mapInPandas(merge, schema)
