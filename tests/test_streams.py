@@ -113,7 +113,7 @@ def test_running_values_on_a_stream_equal_the_batch_jobs(spark, tmp_tables):
     import pyarrow.parquet as pq
     from tidewater.plans import readings
     from tidewater.plans.streams import dedupe_records
-    from tidewater.streaming.stateful import running_values_stream
+    from tidewater.streaming.stateful import changelog_stream, running_values_stream
     from conftest import data_dir
 
     src = pq.read_table(os.path.join(data_dir("sf0.001"), "water_readings.parquet")).to_pandas()
@@ -136,6 +136,8 @@ def test_running_values_on_a_stream_equal_the_batch_jobs(spark, tmp_tables):
     rows = spark.read.parquet(out).collect()
     streamed = {r.seq for r in rows if r.vc is not None and r.prev_vc is not None and abs(r.vc - r.prev_vc) > 10}
     assert streamed == jumps
+    log = {tuple(r) for r in changelog_stream(spark.read.parquet(out)).collect()}
+    assert log == {tuple(r) for r in readings.sensor_changelog(spark, data_dir("sf0.001")).collect()}
 
 
 def test_stream_watermark_labels_equal_the_batch_audit(spark, tmp_tables):
@@ -166,3 +168,25 @@ def test_stream_watermark_labels_equal_the_batch_audit(spark, tmp_tables):
     fate = lateness.with_window_fate(labelled_rows(READING, spark, folder), "ts", 10000, 2000)
     late = {r.seq for r in fate.where(F.col("fate") == "dropped").collect()}
     assert late == {r.seq for r in readings.late_rows(spark, data_dir("sf0.001")).collect()}
+
+
+def test_native_watermark_windows_close_and_match_batch_windows(spark, tmp_tables):
+    from tidewater.plans import readings
+    from tidewater.streaming.windows import event_time_window_counts, session_counts
+    rows = [(1, "s1", 1000, 1, at(0)), (2, "s1", 4000, 2, at(1)), (3, "s2", 12000, 5, at(2)),
+            (4, "s1", 11000, None, at(3))]
+    write_table(tmp_tables, "water_readings", rows)
+    # A far-future reading arrives last so every earlier window closes.
+    write_table(tmp_tables, "water_readings", [(9, "zz", 10_000_000, 0, at(9))], file_name="water_readings-9.parquet")
+    for name, frame in (("tumbling", event_time_window_counts(
+            read_table_stream(spark, tmp_tables, "water_readings", max_files_per_trigger=1), ["id"], "ts",
+            "10 seconds", "3 seconds")),
+            ("sessions", session_counts(read_table_stream(spark, tmp_tables, "water_readings", max_files_per_trigger=1),
+                                        ["id"], "ts", "5 seconds", "3 seconds"))):
+        out = os.path.join(tmp_tables, name)
+        w = (frame.writeStream.format("parquet").option("path", out).outputMode("append")
+             .option("checkpointLocation", os.path.join(tmp_tables, f"cp-{name}")).trigger(availableNow=True))
+        run_to_completion(w)
+        got = {tuple(r) for r in spark.read.parquet(out).where("id <> 'zz'").collect()}
+        batch = (readings.tumbling_window_counts if name == "tumbling" else readings.session_windows)(spark, tmp_tables)
+        assert got == {tuple(r) for r in batch.where("id <> 'zz'").collect()}, name

@@ -24,7 +24,8 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 
 RUNNING_OUT = StructType([
     StructField("seq", LongType()), StructField("id", StringType()), StructField("vc", IntegerType()),
-    StructField("running_total", LongType()), StructField("prev_vc", IntegerType()), StructField("first", BooleanType()),
+    StructField("running_total", LongType()), StructField("prev_total", LongType()),
+    StructField("prev_vc", IntegerType()), StructField("first", BooleanType()),
 ])
 _STATE = StructType([
     StructField("total", LongType()), StructField("has_total", BooleanType()),
@@ -45,11 +46,16 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     prev = vc.shift(1)
     if len(rows):
         prev.iloc[0] = last_vc if seen > 0 else 0
+    current = running.where(has, None).astype("Int64")
+    prev_total = current.shift(1).astype("Int64")
+    if len(rows):
+        prev_total.iloc[0] = total if has_total else None
     out = pd.DataFrame({
         "seq": rows["seq"].astype("int64"),
         "id": rows["id"],
         "vc": vc,
-        "running_total": running.where(has, None).astype("Int64"),
+        "running_total": current,
+        "prev_total": prev_total,
         "prev_vc": prev.astype("Int64"),
         "first": pd.Series([seen == 0] + [False] * (len(rows) - 1), index=rows.index, dtype=bool),
     })
@@ -61,7 +67,21 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
 
 
 def running_values_stream(stream: DataFrame, key: str = "id") -> DataFrame:
-    """One row per reading: running level total and previous level of its sensor (0 before the first)."""
+    """One row per reading: its sensor's running level total, the total before it, and the previous level.
+
+    The previous level is 0 for a sensor's first reading.
+    """
     cols = stream.select("seq", key, "vc", "pt")
     return cols.groupBy(key).applyInPandasWithState(
         _fold, RUNNING_OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def changelog_stream(running: DataFrame) -> DataFrame:
+    """The running totals as a changelog: '+I' for a sensor's first reading, then '-U' old and '+U' new on change."""
+    from pyspark.sql import functions as F
+    changes = (F.when(F.col("first"), F.array(F.struct(F.lit("+I").alias("op"), F.col("running_total").alias("v"))))
+               .when(~F.col("prev_total").eqNullSafe(F.col("running_total")),
+                     F.array(F.struct(F.lit("-U").alias("op"), F.col("prev_total").alias("v")),
+                             F.struct(F.lit("+U").alias("op"), F.col("running_total").alias("v")))))
+    e = running.select("id", "seq", F.explode(changes).alias("_c"))
+    return e.select("id", "seq", F.col("_c.op").alias("op"), F.col("_c.v").alias("total"))
