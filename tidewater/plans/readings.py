@@ -244,22 +244,14 @@ def over_time_range(spark: SparkSession, base: str, frame_ms: int = 10000,
                     rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """For every record, count and sum of its sensor's levels with ts in [ts - 10 s, ts].
 
-    Rows are cut into event-time blocks at least one frame wide; each block
-    also receives, as read-only halo rows, the last frame of the block before
-    it.  A range window then runs per (sensor, block), so a hot sensor is
-    split over its blocks and every frame is still complete.
+    Computed as the difference of two prefix totals per sensor
+    (:func:`tidewater.operators.windows.range_frame_totals`), so even a
+    sensor whose readings within one frame exceed a task is split.
     """
     r = _r(spark, base)
-    width = max(frame_ms, _event_width(spark, base, rows_per_block))
-    blk = F.floor(F.col("ts") / F.lit(width)).cast("long")
-    own = r.withColumns({"_blk": blk, "_own": F.lit(True)})
-    halo = (r.withColumn("_blk", blk + 1)
-            .where(F.col("ts") >= F.col("_blk") * F.lit(width) - F.lit(frame_ms))
-            .withColumn("_own", F.lit(False)))
-    w = Window.partitionBy("id", "_blk").orderBy("ts").rangeBetween(-frame_ms, 0)
-    both = own.unionByName(halo)
-    out = both.withColumns({"cnt": F.count("vc").over(w), "total": F.sum(_vc_long()).over(w)})
-    return out.where(F.col("_own")).select("seq", "id", "ts", "vc", "cnt", "total")
+    out = windows.range_frame_totals(r, ["id"], "ts", frame_ms, rows_per_block=rows_per_block,
+                                     width=_event_width(spark, base, rows_per_block))
+    return out.select("seq", "id", "ts", "vc", "cnt", "total")
 
 
 def over_rows(spark: SparkSession, base: str, preceding: int = 5, rows_per_block: int = ROWS_PER_BLOCK,
