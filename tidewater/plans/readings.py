@@ -64,14 +64,13 @@ def window_rollup(spark: SparkSession, base: str) -> DataFrame:
 def sensor_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor: stored rows, records, redeliveries, NULL, fault (-1), out-of-range and late levels, time span.
 
-    Copies are counted per record first (a shuffle spread by ``seq``), then
+    Copies are counted per record first (copies are identical rows, so this is
+    a hash aggregate over whole rows, spread by the unique ``seq``), then
     per sensor with a partial aggregate, so a hot sensor costs no more than
     its share of rows.
     """
     raw = read_table(spark, base, "water_readings")
-    per_record = raw.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("id").alias("id"), F.first("ts").alias("ts"),
-        F.first("vc").alias("vc"), F.first("pt").alias("pt"))
+    per_record = raw.groupBy("seq", "id", "ts", "vc", "pt").agg(F.count(F.lit(1)).alias("copies"))
     vc = F.col("vc")
     late = F.col("ts") < F.unix_millis("pt") - F.lit(60000)
     return per_record.groupBy("id").agg(
