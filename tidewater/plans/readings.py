@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.hashing import register_string_hash
 from tidewater.functions.text_forms import reading_line
 from tidewater.operators import lateness, windows
 from tidewater.operators.joins import as_of, interval_join as interval_pairs, window_join as window_pairs
 from tidewater.operators.ranking import most_frequent, running_top_k, top_n
 from tidewater.operators.routing import broadcast_if_small, expand_by_key, full_join_small, right_join_small
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
+from tidewater.operators.scan import (
+    ROWS_PER_BLOCK, Scan, arrival_micros, arrival_scan, block_width, blocks_of, numeric_scan, prefix_scan,
+)
 from tidewater.sources.tables import read_table, readings
 
 HUB_1 = "WL-HUB-01"
@@ -540,7 +543,6 @@ def interval_join_late(spark: SparkSession, base: str, delay_ms: int = 3000,
     cols = ["seq", "id", "ts", "pt"]
     u = (_r(spark, base).select(*cols).withColumn("side", F.lit(0))
          .unionByName(readings(spark, base, "gauge_checks").select(*cols).withColumn("side", F.lit(1))))
-    from tidewater.operators.scan import arrival_micros, blocks_of, prefix_scan
     micros = arrival_micros("pt")
     width = _arrival_width(spark, base, rows_per_block)
     s = prefix_scan(u, [], [F.col("pt"), F.col("side"), F.col("seq")], blocks_of(micros, width), [
@@ -608,7 +610,6 @@ def limit_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def scalar_hash(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct sensor id with its 32-bit UTF-16 string hash, computed by a registered SQL function."""
-    from tidewater.functions.hashing import register_string_hash
     name = register_string_hash(spark)
     ids = read_table(spark, base, "water_readings").select("id").distinct()
     return ids.select("id", F.call_function(name, F.col("id")).alias("hash"))
