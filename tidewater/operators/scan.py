@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 
 BLOCK = "_blk"
 
+# Block of rows whose order value is NULL; such rows sort first.
+_FIRST_BLOCK = -(2 ** 63)
+
 # Target rows of all keys per block; the block width is derived from it.
 ROWS_PER_BLOCK = 2_000_000
 
@@ -89,7 +92,10 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colu
     first order column divided into ranges), so that each block is a
     contiguous piece of every key's sequence.  Keys must not be NULL.
     """
-    d = df.withColumn(BLOCK, block)
+    # A non-nullable block number keeps the optimizer from inferring an extra
+    # not-null filter on one side of the final join only; with identical
+    # inputs on both sides, the shuffle below them runs once and is reused.
+    d = df.withColumn(BLOCK, F.coalesce(block, F.lit(_FIRST_BLOCK)))
     local_window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     local = d.withColumns({
         f"_l_{s.name}": _AGG[s.kind](s.expr).over(
