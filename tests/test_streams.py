@@ -190,3 +190,25 @@ def test_native_watermark_windows_close_and_match_batch_windows(spark, tmp_table
         got = {tuple(r) for r in spark.read.parquet(out).where("id <> 'zz'").collect()}
         batch = (readings.tumbling_window_counts if name == "tumbling" else readings.session_windows)(spark, tmp_tables)
         assert got == {tuple(r) for r in batch.where("id <> 'zz'").collect()}, name
+
+
+def test_stream_joins_equal_batch_joins_when_nothing_is_late(spark, tmp_tables):
+    from tidewater.plans import readings
+    from tidewater.streaming.joins import interval_join_stream, window_join_stream
+    left = [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("a", 9)]
+    right = [("a", 1), ("a", 11), ("b", 2), ("b", 12), ("c", 14), ("d", 15)]
+    write_table(tmp_tables, "water_readings", [(i + 1, k, s * 1000, 1, at(i)) for i, (k, s) in enumerate(left)])
+    write_table(tmp_tables, "gauge_checks", [(i + 1, k, s * 1000, 1, at(i)) for i, (k, s) in enumerate(right)])
+    cols = ["seq", "id", "ts", "vc", "pt"]
+    for name, make, batch in (
+            ("interval", lambda l, r: interval_join_stream(l, r, "id", "ts", -2000, 2000), readings.interval_join),
+            ("window", lambda l, r: window_join_stream(l, r, "id", "ts", "10 seconds"), readings.window_join)):
+        l = read_table_stream(spark, tmp_tables, "water_readings").select(*cols)
+        r = read_table_stream(spark, tmp_tables, "gauge_checks").select(*cols)
+        out = os.path.join(tmp_tables, name)
+        w = (make(l, r).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(tmp_tables, f"cp-{name}")).trigger(availableNow=True))
+        run_to_completion(w)
+        got = {(x.l_seq, x.r_seq) for x in spark.read.parquet(out).collect()}
+        want = {(x.left_seq, x.right_seq) for x in batch(spark, tmp_tables).collect()}
+        assert got == want, name
