@@ -48,10 +48,10 @@ def test_tokens_follow_single_space_splitting(spark):
 
 
 def test_word_count_and_split_on_lines(spark, tmp_tables):
-    lines = ["hello flink", "hello world", "hello java", "hello flink", "hello world", "hello java", "  ", ""]
+    lines = ["hello river", "hello world", "hello gauge", "hello river", "hello world", "hello gauge", "  ", ""]
     write_table(tmp_tables, "text_lines", [(i + 1, "f.txt", l) for i, l in enumerate(lines)])
     counts = dict(collect(text.word_count(spark, tmp_tables), "word", "cnt"))
-    assert counts == {"hello": 6, "flink": 2, "world": 2, "java": 2, "": 1}
+    assert counts == {"hello": 6, "river": 2, "world": 2, "gauge": 2, "": 1}
     running = collect(text.running_word_count(spark, tmp_tables, rows_per_block=2), "word", "cnt")
     assert sorted(c for w, c in running if w == "hello") == [1, 2, 3, 4, 5, 6]
     outer = text.lateral_split_outer(spark, tmp_tables)
