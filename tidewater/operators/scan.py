@@ -13,9 +13,9 @@ column, and the scan runs in two levels:
 3. the carry joins back on (key, block) and is combined with the local value.
 
 Step 1 spreads a hot key over as many tasks as it has blocks.  Step 2 works on
-one row per (key, block), far smaller than the rows.  The join in step 3 is
-planned on the partitioning the local window already has, so only the small
-summary side moves.  Every aggregate used here is associative (sum, count,
+one row per (key, block), far smaller than the rows, and reads the same
+shuffle output as step 1.  The join in step 3 is planned on the partitioning
+the local window already has, so only the small summary side moves.  Every aggregate used here is associative (sum, count,
 max, min over numbers or structs), which is what makes the split exact.
 """
 
@@ -92,10 +92,11 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colu
     first order column divided into ranges), so that each block is a
     contiguous piece of every key's sequence.  Keys must not be NULL.
     """
-    # A non-nullable block number keeps the optimizer from inferring an extra
-    # not-null filter on one side of the final join only; with identical
-    # inputs on both sides, the shuffle below them runs once and is reused.
-    d = df.withColumn(BLOCK, F.coalesce(block, F.lit(_FIRST_BLOCK)))
+    # One explicit shuffle by (key, block) feeds both the running windows and
+    # the block summaries, so the rows move once and both branches reuse it.
+    # A non-nullable block number keeps the optimizer from inferring a not-null
+    # filter on one branch only, which would make the two inputs differ.
+    d = df.withColumn(BLOCK, F.coalesce(block, F.lit(_FIRST_BLOCK))).repartition(*keys, BLOCK)
     local_window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     local = d.withColumns({
         f"_l_{s.name}": _AGG[s.kind](s.expr).over(
