@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 BLOCK = "_blk"
 
 # Block of rows whose order value is NULL; such rows sort first.
-_FIRST_BLOCK = -(2 ** 63)
+FIRST_BLOCK = -(2 ** 63)
 
 # Target rows of all keys per block; the block width is derived from it.
 ROWS_PER_BLOCK = 2_000_000
@@ -96,7 +96,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colu
     # the block summaries, so the rows move once and both branches reuse it.
     # A non-nullable block number keeps the optimizer from inferring a not-null
     # filter on one branch only, which would make the two inputs differ.
-    d = df.withColumn(BLOCK, F.coalesce(block, F.lit(_FIRST_BLOCK))).repartition(*keys, BLOCK)
+    d = df.withColumn(BLOCK, F.coalesce(block, F.lit(FIRST_BLOCK))).repartition(*keys, BLOCK)
     local_window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     local = d.withColumns({
         f"_l_{s.name}": _AGG[s.kind](s.expr).over(

@@ -14,10 +14,12 @@ split over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
+from tidewater.operators.scan import (
+    BLOCK, FIRST_BLOCK, ROWS_PER_BLOCK, Scan, arrival_scan, block_width, blocks_of, numeric_scan,
+)
 
 
 def _c(x: Column | str) -> Column:
@@ -104,45 +106,78 @@ def window_rollup(df: DataFrame, key: str, ts_ms: str, size_ms: int, value: str
     )
 
 
-def gap_sessions(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, value: str = "vc",
-                 tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
-    """Per key, rows sorted by time; a new session starts when the time exceeds the previous row's by more than the gap.
+def session_starts(df: DataFrame, keys: list[str], start: str, reach: str, gap: int, tie: str = "seq",
+                   rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None,
+                   earlier_max: dict[str, Column] | None = None) -> DataFrame:
+    """Add ``_start``: the start of the session each row belongs to.
+
+    Per key, rows sorted by (``start``, ``tie``); a row opens a new session
+    when its start is more than ``gap`` beyond the largest ``reach`` of all
+    earlier rows.  ``earlier_max`` adds columns holding the maximum of an
+    expression over the key's earlier rows, computed in the same pass.
 
-    Sessions are [first time, last time + gap).  The previous row's time is
-    an exclusive running maximum; the session start is the running maximum
-    of session-opening times; both are blocked prefix scans.
+    One shuffle by (key, block of start): inside a block, a window finds the
+    rows that open a session locally; one summary row per block (largest
+    reach, latest local opening, block maxima) is carried over the earlier
+    blocks of the key to decide which local openings survive and which
+    session a block's first rows continue.  A hot key is split over its blocks.
     """
-    order = [ts_ms, tie]
-    prev = numeric_scan(df, keys, order, [Scan("_prev", "max", F.col(ts_ms), inclusive=False)],
-                        rows_per_block=rows_per_block, width=width)
-    opens = prev.withColumn("_open", F.when(F.col("_prev").isNull() | (F.col(ts_ms) - F.col("_prev") > F.lit(gap_ms)),
-                                            F.col(ts_ms)))
-    started = numeric_scan(opens, keys, order, [Scan("_start", "max", F.col("_open"))], rows_per_block=rows_per_block,
-                           width=width or block_width(df, F.col(order[0]), rows_per_block))
-    return (started.groupBy(*keys, "_start")
-            .agg(F.max(ts_ms).alias("_last"), *count_and_total(value))
+    extra = earlier_max or {}
+    width = width or block_width(df, F.col(start), rows_per_block)
+    d = (df.withColumn(BLOCK, F.coalesce(blocks_of(F.col(start), width), F.lit(FIRST_BLOCK)))
+         .repartition(*keys, BLOCK))
+    w = Window.partitionBy(*keys, BLOCK).orderBy(start, tie)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumns({"_lr": F.max(reach).over(before),
+                       **{f"_l{name}": F.max(expr).over(before) for name, expr in extra.items()},
+                       **{f"_v{name}": expr for name, expr in extra.items()}})
+    d = d.withColumn("_lo", F.when(F.col("_lr").isNull() | (F.col(start) > F.col("_lr") + F.lit(gap)), F.col(start)))
+    blocks = d.groupBy(*keys, BLOCK).agg(F.max(reach).alias("_m"), F.max("_lo").alias("_a"),
+                                         *[F.max(f"_v{name}").alias(f"_b{name}") for name in extra])
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumns({"_c": F.max("_m").over(earlier),
+                                 **{f"_c{name}": F.max(f"_b{name}").over(earlier) for name in extra}})
+    survives = F.col("_c").isNull() | (F.col("_a") > F.col("_c") + F.lit(gap))
+    blocks = blocks.withColumn("_bo", F.when(F.col("_a").isNotNull() & survives, F.col("_a")))
+    blocks = blocks.withColumn("_d", F.max("_bo").over(earlier)).select(
+        *keys, BLOCK, "_c", "_d", *[f"_c{name}" for name in extra])
+    rows = d.join(blocks, on=[*keys, BLOCK], how="inner")
+    opens = F.when(F.col("_lo").isNotNull() & (F.col("_c").isNull() | (F.col(start) > F.col("_c") + F.lit(gap))),
+                   F.col(start))
+    rows = rows.withColumn("_open", opens)
+    rows = rows.withColumns({
+        "_start": F.greatest(F.col("_d"), F.max("_open").over(w.rowsBetween(Window.unboundedPreceding, 0))),
+        **{name: F.greatest(F.col(f"_c{name}"), F.col(f"_l{name}")) for name in extra},
+    })
+    temp = ["_lr", "_lo", "_c", "_d", "_open", BLOCK,
+            *[f"_{p}{name}" for name in extra for p in ("l", "v", "c")]]
+    return rows.drop(*temp)
+
+
+def sessions(df: DataFrame, keys: list[str], start: str, reach: str, gap_ms: int, value: str = "vc",
+             tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+    """Per key, sessions [first start, largest reach + gap) of :func:`session_starts`, with count and sum.
+
+    With reach = start this is a gap session; with reach = the row's own end
+    and gap 0 it merges spans that overlap or touch.
+    """
+    rows = session_starts(df, keys, start, reach, gap_ms, tie, rows_per_block, width)
+    return (rows.groupBy(*keys, "_start")
+            .agg(F.max(reach).alias("_reach"), *count_and_total(value))
             .select(*keys, ms_ts(F.col("_start")).alias("window_start"),
-                    ms_ts(F.col("_last") + F.lit(gap_ms)).alias("window_end"), "cnt", "total"))
+                    ms_ts(F.col("_reach") + F.lit(gap_ms)).alias("window_end"), "cnt", "total"))
+
+
+def gap_sessions(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, value: str = "vc",
+                 tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+    """Per key, sessions that end after a gap of more than ``gap_ms`` in time: [first ts, last ts + gap)."""
+    return sessions(df, keys, ts_ms, ts_ms, gap_ms, value, tie, rows_per_block, width)
 
 
 def span_sessions(df: DataFrame, keys: list[str], start_ms: str, end_ms: str, value: str = "vc",
                   tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
-    """Per key, merge spans [start, end) that overlap or touch, directly or through a chain.
-
-    Sorted by start, a row opens a new session when its start is beyond every
-    earlier row's end: an exclusive running maximum of ends.
-    """
-    order = [start_ms, tie]
-    prev = numeric_scan(df, keys, order, [Scan("_reach", "max", F.col(end_ms), inclusive=False)],
-                        rows_per_block=rows_per_block, width=width)
-    opens = prev.withColumn("_open", F.when(F.col("_reach").isNull() | (F.col(start_ms) > F.col("_reach")),
-                                            F.col(start_ms)))
-    started = numeric_scan(opens, keys, order, [Scan("_start", "max", F.col("_open"))], rows_per_block=rows_per_block,
-                           width=width or block_width(df, F.col(order[0]), rows_per_block))
-    return (started.groupBy(*keys, "_start")
-            .agg(F.max(end_ms).alias("_end"), *count_and_total(value))
-            .select(*keys, ms_ts(F.col("_start")).alias("window_start"),
-                    ms_ts(F.col("_end")).alias("window_end"), "cnt", "total"))
+    """Per key, merge spans [start, end) that overlap or touch, directly or through a chain."""
+    return sessions(df, keys, start_ms, end_ms, 0, value, tie, rows_per_block, width)
 
 
 def numbered_in_arrival(df: DataFrame, keys: list[str], time_col: str = "pt", tie: str = "seq",

@@ -206,23 +206,16 @@ def last_value_ttl(spark: SparkSession, base: str, ttl_seconds: int = 5,
     """Per sensor: read the remembered level, then remember the level if above 10; memory expires after a gap.
 
     The remembered value at a record is the latest level > 10 among earlier
-    records since the last arrival gap of ``ttl_seconds`` or more.  With
-    struct maxima in arrival order: the previous arrival, the latest gap
-    start, and the latest record above 10 are all running maxima.
+    records since the last arrival gap of ``ttl_seconds`` or more.  Arrival
+    gaps cut the records into sessions (segments of memory); one blocked pass
+    finds each record's segment start and the latest earlier record above 10.
     """
-    r = _r(spark, base)
-    width = _arrival_width(spark, base, rows_per_block)
-    key = F.struct(F.col("pt"), F.col("seq"))
-    s = arrival_scan(r, ["id"], [
-        Scan("_prev", "max", key, inclusive=False),
-        Scan("_big", "max", F.when(F.col("vc") > 10, F.struct(F.col("pt"), F.col("seq"), F.col("vc"))), inclusive=False),
-    ], rows_per_block=rows_per_block, width=width)
-    gap = F.col("_prev").isNull() | (
-        F.unix_micros("pt") - F.unix_micros(F.col("_prev.pt")) >= F.lit(ttl_seconds * 1_000_000))
-    s = s.withColumn("_open", F.when(gap, key))
-    s = arrival_scan(s, ["id"], [Scan("_seg", "max", F.col("_open"))], rows_per_block=rows_per_block, width=width)
-    big_key = F.struct(F.col("_big.pt").alias("pt"), F.col("_big.seq").alias("seq"))
-    stored = F.when(F.col("_big").isNotNull() & (big_key >= F.col("_seg")), F.col("_big.vc"))
+    r = _r(spark, base).withColumn("_us", F.unix_micros("pt"))
+    big = F.when(F.col("vc") > 10, F.struct(F.col("_us").alias("us"), F.col("seq"), F.col("vc")))
+    s = windows.session_starts(r, ["id"], "_us", "_us", ttl_seconds * 1_000_000 - 1, "seq",
+                               rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block),
+                               earlier_max={"_big": big})
+    stored = F.when(F.col("_big.us") >= F.col("_start"), F.col("_big.vc"))
     return s.select("seq", "id", stored.alias("stored_vc"))
 
 
