@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import (
-    BLOCK, FIRST_BLOCK, ROWS_PER_BLOCK, Scan, arrival_scan, block_width, blocks_of, numeric_scan,
+    BLOCK, FIRST_BLOCK, ROWS_PER_BLOCK, Scan, arrival_scan, block_width, blocks_of, numeric_scan, prefix_scan,
 )
 
 
@@ -223,30 +223,27 @@ def range_frame_totals(df: DataFrame, keys: list[str], ts: str, frame: int, valu
     """Add ``cnt`` and ``total``: non-NULL values and their BIGINT sum per key over times [ts - frame, ts].
 
     A range frame is the difference of two prefix totals: everything at or
-    before ``ts`` minus everything at or before ``ts - frame - 1``.  Prefix
-    totals are a blocked count/sum scan in (ts, tie) order; the two lookups
-    are as-of reads of the latest prefix at or before each point, done with
-    a second blocked scan over prefixes and lookup points merged in time
-    order.  Every step splits a key over blocks, however dense the key is
-    inside one frame.
+    before ``ts`` minus everything at or before ``ts - frame - 1``.  Rows
+    (as contributions) and the two lookup points of every row are merged in
+    time order, contributions first at equal times, and one blocked running
+    sum gives each lookup point its prefix total.  Every step splits a key
+    over blocks, however dense the key is inside one frame.
     """
     width = width or block_width(df, F.col(ts), rows_per_block)
-    cum = numeric_scan(df, keys, [ts, tie], [Scan("_c", "count", F.col(value)),
-                                             Scan("_s", "sum", F.col(value).cast("long"))], width=width)
-    entries = cum.select(*keys, F.col(ts).alias("_t"), F.lit(0).alias("_kind"),
-                         F.struct(F.col(ts).alias("t"), F.col(tie).alias("k"), F.col("_c").alias("c"),
-                                  F.col("_s").alias("s")).alias("_e"),
-                         F.lit(None).cast("long").alias("_row"), F.lit(None).cast("int").alias("_q"))
-    lookups = df.select(*keys, F.col(tie).cast("long").alias("_row"),
+    known = F.col(value).isNotNull()
+    contrib = df.select(*keys, F.col(ts).alias("_t"), F.lit(0).alias("_kind"), F.col(tie).cast("long").alias("_row"),
+                        F.lit(-1).alias("_q"), F.when(known, 1).otherwise(0).cast("long").alias("_dc"),
+                        F.col(value).cast("long").alias("_ds"))
+    lookups = df.select(*keys, F.lit(1).alias("_kind"), F.col(tie).cast("long").alias("_row"),
                         F.posexplode(F.array(F.col(ts), F.col(ts) - F.lit(frame + 1))).alias("_q", "_t"))
-    lookups = lookups.select(*keys, "_t", F.lit(1).alias("_kind"), F.lit(None).alias("_e"), "_row",
-                             F.col("_q").cast("int"))
-    merged = entries.unionByName(lookups.withColumn("_e", F.lit(None).cast(entries.schema["_e"].dataType)))
-    seen = numeric_scan(merged, keys, ["_t", "_kind"], [Scan("_p", "max", F.col("_e"))], width=width)
+    lookups = lookups.withColumns({"_dc": F.lit(0).cast("long"), "_ds": F.lit(None).cast("long")})
+    merged = contrib.unionByName(lookups)
+    seen = prefix_scan(merged, keys, [F.col("_t"), F.col("_kind"), F.col("_row")], blocks_of(F.col("_t"), width),
+                       [Scan("_pc", "sum", F.col("_dc")), Scan("_ps", "sum", F.col("_ds"))])
     points = seen.where(F.col("_kind") == 1).groupBy("_row").agg(
-        F.max(F.when(F.col("_q") == 0, F.col("_p"))).alias("_hi"),
-        F.max(F.when(F.col("_q") == 1, F.col("_p"))).alias("_lo"))
-    cnt = F.coalesce(F.col("_hi.c"), F.lit(0)) - F.coalesce(F.col("_lo.c"), F.lit(0))
-    total = F.when(cnt > 0, F.coalesce(F.col("_hi.s"), F.lit(0)) - F.coalesce(F.col("_lo.s"), F.lit(0)))
+        F.max(F.when(F.col("_q") == 0, F.col("_pc"))).alias("_hc"), F.max(F.when(F.col("_q") == 0, F.col("_ps"))).alias("_hs"),
+        F.max(F.when(F.col("_q") == 1, F.col("_pc"))).alias("_lc"), F.max(F.when(F.col("_q") == 1, F.col("_ps"))).alias("_ls"))
+    cnt = F.coalesce(F.col("_hc"), F.lit(0)) - F.coalesce(F.col("_lc"), F.lit(0))
+    total = F.when(cnt > 0, F.coalesce(F.col("_hs"), F.lit(0)) - F.coalesce(F.col("_ls"), F.lit(0)))
     sums = points.select(F.col("_row"), cnt.alias("cnt"), total.cast("long").alias("total"))
     return df.join(sums, df[tie] == sums["_row"], "inner").drop("_row")
