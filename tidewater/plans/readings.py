@@ -580,8 +580,8 @@ def sensor_alert_feed(spark: SparkSession, base: str, rows_per_block: int = ROWS
     return th.unionByName(jp)
 
 
-def river_hourly_levels(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Hourly level statistics per river, each record joined to the registry entry valid at its event time."""
+def _river_of_readings(spark: SparkSession, base: str, rows_per_block: int) -> DataFrame:
+    """Readings with the river of the registry entry valid at their event time; unregistered ones left out."""
     reg = _registry(spark, base)
     pick = Window.partitionBy("id", "registered_at").orderBy(F.col("river").asc_nulls_last(),
                                                             F.col("site").asc_nulls_last())
@@ -589,7 +589,12 @@ def river_hourly_levels(spark: SparkSession, base: str, rows_per_block: int = RO
     reg = reg.withColumn("_found", F.lit(True))
     j = as_of(_r(spark, base), reg, ["id"], F.col("ts") * 1000, F.unix_micros("registered_at"), ["river", "_found"],
               "seq", rows_per_block=rows_per_block, width=_event_width(spark, base, rows_per_block, 1000))
-    j = j.where(F.col("_found"))
+    return j.where(F.col("_found")).drop("_found")
+
+
+def river_hourly_levels(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Hourly level statistics per river, each record joined to the registry entry valid at its event time."""
+    j = _river_of_readings(spark, base, rows_per_block)
     hour = windows.ms_ts(F.floor(F.col("ts") / 3600000).cast("long") * 3600000)
     return j.groupBy("river", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("id").alias("sensors"),
@@ -606,3 +611,36 @@ def scalar_hash(spark: SparkSession, base: str) -> DataFrame:
     name = register_string_hash(spark)
     ids = read_table(spark, base, "water_readings").select("id").distinct()
     return ids.select("id", F.call_function(name, F.col("id")).alias("hash"))
+
+
+def sensor_outages(spark: SparkSession, base: str, gap_seconds: int = 60,
+                   rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per sensor, every silence of more than ``gap_seconds`` between consecutive arrivals.
+
+    One row per record that ends such a silence: id, seq, gap_start (the
+    previous arrival), gap_end (this arrival) and gap_ms.  The previous
+    arrival is an exclusive running maximum in arrival order.
+    """
+    s = arrival_scan(_r(spark, base), ["id"], [Scan("_prev", "max", F.col("pt"), inclusive=False)],
+                     rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block))
+    gap_us = F.unix_micros("pt") - F.unix_micros("_prev")
+    return s.where(gap_us > F.lit(gap_seconds * 1_000_000)).select(
+        "id", "seq", F.col("_prev").alias("gap_start"), F.col("pt").alias("gap_end"),
+        F.floor(gap_us / 1000).cast("long").alias("gap_ms"))
+
+
+def river_daily_extremes(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per river and UTC day, the highest and lowest level with the sensor and event time that reached them.
+
+    Readings join the registry entry valid at their event time (as in
+    :func:`river_hourly_levels`); ties go to the smaller seq.  Extremes are
+    struct maxima and minima, combined map-side.
+    """
+    j = _river_of_readings(spark, base, rows_per_block).where(F.col("vc").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000).cast("int"))
+    hi = F.max(F.struct(F.col("vc"), (-F.col("seq")).alias("q"), F.col("id"), F.col("ts")))
+    lo = F.min(F.struct(F.col("vc"), F.col("seq").alias("q"), F.col("id"), F.col("ts")))
+    g = j.groupBy("river", day.alias("day")).agg(F.count(F.lit(1)).alias("readings"), hi.alias("_hi"), lo.alias("_lo"))
+    return g.select("river", "day", "readings",
+                    F.col("_hi.vc").alias("max_vc"), F.col("_hi.id").alias("max_id"), F.col("_hi.ts").alias("max_ts"),
+                    F.col("_lo.vc").alias("min_vc"), F.col("_lo.id").alias("min_id"), F.col("_lo.ts").alias("min_ts"))

@@ -272,3 +272,23 @@ SELECT r.id, CAST(sum(c.copies) AS BIGINT) AS rows, count(*) AS records,
        count(*) FILTER (WHERE vc < -1 OR vc > 1000) AS out_of_range,
        count(*) FILTER (WHERE ts < epoch_ms(pt) - 60000) AS late, min(ts) AS first_ts, max(ts) AS last_ts
 FROM r JOIN c USING (seq) GROUP BY r.id"""
+
+SENSOR_OUTAGES_SQL = _R + """, p AS (
+  SELECT id, seq, pt, lag(pt) OVER (PARTITION BY id ORDER BY pt, seq) AS prev FROM r)
+SELECT id, seq, prev AS gap_start, pt AS gap_end, (epoch_us(pt) - epoch_us(prev)) // 1000 AS gap_ms
+FROM p WHERE epoch_us(pt) - epoch_us(prev) > 60000000"""
+
+RIVER_DAILY_EXTREMES_SQL = _R + """, reg AS (
+  SELECT id, epoch_us(registered_at) AS rat, river FROM sensor_registry
+  QUALIFY row_number() OVER (PARTITION BY id, registered_at ORDER BY river ASC NULLS LAST, site ASC NULLS LAST) = 1),
+j AS (SELECT r.*, reg.river, CAST(make_timestamp((r.ts // 86400000) * 86400000 * 1000) AS DATE) AS day
+      FROM r ASOF JOIN reg ON r.id = reg.id AND r.ts * 1000 >= reg.rat WHERE r.vc IS NOT NULL),
+hi AS (SELECT river, day, vc, id, ts FROM j
+       QUALIFY row_number() OVER (PARTITION BY river, day ORDER BY vc DESC, seq) = 1),
+lo AS (SELECT river, day, vc, id, ts FROM j
+       QUALIFY row_number() OVER (PARTITION BY river, day ORDER BY vc ASC, seq) = 1),
+n AS (SELECT river, day, count(*) AS readings FROM j GROUP BY river, day)
+SELECT n.river, n.day, n.readings, hi.vc AS max_vc, hi.id AS max_id, hi.ts AS max_ts,
+       lo.vc AS min_vc, lo.id AS min_id, lo.ts AS min_ts
+FROM n JOIN hi ON n.river IS NOT DISTINCT FROM hi.river AND n.day = hi.day
+       JOIN lo ON n.river IS NOT DISTINCT FROM lo.river AND n.day = lo.day"""
