@@ -212,3 +212,18 @@ def test_stream_joins_equal_batch_joins_when_nothing_is_late(spark, tmp_tables):
         got = {(x.l_seq, x.r_seq) for x in spark.read.parquet(out).collect()}
         want = {(x.left_seq, x.right_seq) for x in batch(spark, tmp_tables).collect()}
         assert got == want, name
+
+
+def test_event_time_timers_fire_once_per_sensor_and_deadline(spark, tmp_tables):
+    from tidewater.streaming.timers import event_time_timers
+    rows = [(1, "s1", 1000, 1, at(0)), (2, "s1", 1000, 2, at(1)), (3, "s1", 4000, 3, at(2)), (4, "s2", 2000, 4, at(3))]
+    write_table(tmp_tables, "water_readings", rows)
+    # A far-future reading arrives last and moves the watermark past every deadline.
+    write_table(tmp_tables, "water_readings", [(9, "zz", 10_000_000, 0, at(9))], file_name="water_readings-9.parquet")
+    s = read_table_stream(spark, tmp_tables, "water_readings", max_files_per_trigger=1)
+    out = os.path.join(tmp_tables, "timers")
+    w = (event_time_timers(s).writeStream.format("parquet").option("path", out).outputMode("append")
+         .option("checkpointLocation", os.path.join(tmp_tables, "cp")).trigger(availableNow=True))
+    run_to_completion(w)
+    got = sorted((r.id, r.deadline_ms) for r in spark.read.parquet(out).collect())
+    assert got == [("s1", 6000), ("s1", 9000), ("s2", 7000)]
