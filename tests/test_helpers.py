@@ -58,3 +58,21 @@ def test_insert_into_catalog_table(spark, tmp_tables):
     spark.sql(f"CREATE TABLE IF NOT EXISTS tidewater_test.t (a BIGINT) USING parquet LOCATION '{tmp_tables}/t'")
     insert_into(spark.range(3).withColumnRenamed("id", "a"), "tidewater_test.t")
     assert spark.table("tidewater_test.t").count() == 3
+
+
+def test_job_folders_are_stable_per_input(spark):
+    from tidewater.session import checkpoint_root, job_folder
+    root = checkpoint_root(spark)
+    a = job_folder(spark, "some_job", "/data/x.parquet")
+    assert a.startswith(root) and a == job_folder(spark, "some_job", "/data/x.parquet")
+    assert a != job_folder(spark, "some_job", "/data/y.parquet")
+
+
+def test_command_line_runs_a_job(spark, tmp_tables):
+    import os
+    from conftest import data_dir
+    from tidewater.__main__ import find_job, main
+    assert find_job("grouped_sum").__name__ == "grouped_sum"
+    out = os.path.join(tmp_tables, "out")
+    main(["grouped_sum", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() > 0
