@@ -227,3 +227,22 @@ def test_event_time_timers_fire_once_per_sensor_and_deadline(spark, tmp_tables):
     run_to_completion(w)
     got = sorted((r.id, r.deadline_ms) for r in spark.read.parquet(out).collect())
     assert got == [("s1", 6000), ("s1", 9000), ("s2", 7000)]
+
+
+def test_jdbc_batches_land_once_even_when_replayed(spark, tmp_tables):
+    from tidewater.plans.streams import DERBY_DRIVER, jdbc_batches
+    url = f"jdbc:derby:{tmp_tables}/db;create=true"
+    write = jdbc_batches(url, "ws", DERBY_DRIVER)
+    batch = spark.createDataFrame([("s1", 1, 5), ("s1", 1, 5), ("s2", 2, None)], "id string, ts long, vc int")
+    write(batch, 0)
+    write(batch, 0)  # the same batch again, as after a failure before the commit was recorded
+    write(batch.limit(1), 1)
+    back = spark.read.format("jdbc").option("url", url).option("dbtable", "ws").option("driver", DERBY_DRIVER).load()
+    assert back.count() == 4
+
+
+def test_jdbc_sink_resumes_without_repeats(spark, tmp_tables):
+    write_table(tmp_tables, "water_readings", [_reading(1, 5, 0), _reading(1, 5, 0), _reading(2, None, 1)])
+    assert streams.jdbc_readings_sink(spark, tmp_tables).count() == 2
+    write_table(tmp_tables, "water_readings", [_reading(3, 7, 2)], file_name="water_readings-2.parquet")
+    assert sorted(r.ts for r in streams.jdbc_readings_sink(spark, tmp_tables).collect()) == [1000, 2000, 3000]
