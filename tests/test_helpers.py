@@ -76,3 +76,24 @@ def test_command_line_runs_a_job(spark, tmp_tables):
     out = os.path.join(tmp_tables, "out")
     main(["grouped_sum", data_dir("sf0.001"), out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_text_files_read_as_lines(spark, tmp_tables):
+    import os
+    from tidewater.plans.text import count_words, read_text_files
+    path = os.path.join(tmp_tables, "words.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("a b\n\n  \na\tb a\n")  # made-up lines: plain, empty, only spaces, a tab
+    lines = read_text_files(spark, path)
+    assert lines.columns == ["value"]
+    assert {r.word: r.cnt for r in count_words(lines, "value").collect()} == {"a": 2, "b": 1, "": 1, "a\tb": 1}
+
+
+def test_topic_reader_options_and_stream_sources(spark):
+    from tidewater.sources.generators import rate_numbers
+    from tidewater.sources.topics import kafka_options
+    opts = kafka_options("broker:9092", "water.level.raw")
+    assert opts["kafka.isolation.level"] == "read_committed" and opts["startingOffsets"] == "earliest"
+    assert "kafka.isolation.level" not in kafka_options("b:1", "t", committed=False)
+    numbers = rate_numbers(spark, 10)
+    assert numbers.isStreaming and numbers.columns == ["id"]

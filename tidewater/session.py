@@ -8,7 +8,6 @@ cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -73,10 +72,3 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can open a local path."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> str:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-    return path
