@@ -247,3 +247,46 @@ def range_frame_totals(df: DataFrame, keys: list[str], ts: str, frame: int, valu
     total = F.when(cnt > 0, F.coalesce(F.col("_hs"), F.lit(0)) - F.coalesce(F.col("_ls"), F.lit(0)))
     sums = points.select(F.col("_row"), cnt.alias("cnt"), total.cast("long").alias("total"))
     return df.join(sums, df[tie] == sums["_row"], "inner").drop("_row")
+
+
+def row_frame_stats(df: DataFrame, keys: list[str], order: list[str], preceding: int, value: str = "vc",
+                    rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+    """Add ``cnt`` and ``avg_<value>`` over each row and the ``preceding`` rows before it, per key in ``order``.
+
+    One shuffle by (key, block of the first order column).  Inside a block a
+    row frame covers everything except, for a block's first rows, the rows
+    just before the block; those come from a carry: the last ``preceding``
+    rows of each block (a ranked limit, so at most that many per block), and
+    of each block the tails of the ``preceding`` blocks before it, which is
+    always enough because every block has at least one row.
+    """
+    first = order[0]
+    width = width or block_width(df, F.col(first), rows_per_block)
+    d = (df.withColumn(BLOCK, F.coalesce(blocks_of(F.col(first), width), F.lit(FIRST_BLOCK)))
+         .repartition(*keys, BLOCK))
+    w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    frame = w.rowsBetween(-preceding, Window.currentRow)
+    d = d.withColumns({"_p": F.row_number().over(w), "_lc": F.count(value).over(frame),
+                       "_ls": F.sum(F.col(value).cast("long")).over(frame)})
+    last = Window.partitionBy(*keys, BLOCK).orderBy(*[F.col(c).desc() for c in order])
+    tails = (d.select(*keys, BLOCK, *order, value).withColumn("_r", F.row_number().over(last))
+             .where(F.col("_r") <= preceding)
+             .groupBy(*keys, BLOCK)
+             .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order],
+                                                       F.col(value).alias("v")))).alias("_tail")))
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(-preceding, -1)
+    carry = tails.select(*keys, BLOCK, F.flatten(F.collect_list("_tail").over(earlier)).alias("_all"))
+    n_all = F.size("_all")
+    carry = carry.select(*keys, BLOCK, F.slice("_all", F.greatest(n_all - preceding + 1, F.lit(1)),
+                                                F.least(n_all, F.lit(preceding))).alias("_carry"))
+    rows = d.join(carry, on=[*keys, BLOCK], how="inner")
+    need = F.greatest(F.lit(preceding) - (F.col("_p") - 1), F.lit(0))
+    n_carry = F.size("_carry")
+    extra = F.slice("_carry", F.greatest(n_carry - need + 1, F.lit(1)), F.least(need, n_carry))
+    extra_cnt = F.size(F.filter(extra, lambda x: x["v"].isNotNull()))
+    extra_sum = F.aggregate(extra, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x["v"].cast("long"), F.lit(0)))
+    cnt = F.col("_lc") + extra_cnt
+    total = F.coalesce(F.col("_ls"), F.lit(0)) + extra_sum
+    rows = rows.withColumns({"cnt": cnt.cast("long"),
+                             f"avg_{value}": F.when(cnt > 0, total.cast("double") / cnt)})
+    return rows.drop("_p", "_lc", "_ls", "_carry", BLOCK)

@@ -249,26 +249,17 @@ def over_time_range(spark: SparkSession, base: str, frame_ms: int = 10000,
     return out.select("seq", "id", "ts", "vc", "cnt", "total")
 
 
-def over_rows(spark: SparkSession, base: str, preceding: int = 5, rows_per_block: int = ROWS_PER_BLOCK,
-              rows_per_slice: int = 1_000_000) -> DataFrame:
+def over_rows(spark: SparkSession, base: str, preceding: int = 5, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """For every record, mean and count of its sensor's levels over it and the 5 records before it by (ts, seq).
 
-    Records are numbered per sensor with a blocked count scan, cut into
-    slices of ``rows_per_slice`` numbers, and each slice also receives the
-    last ``preceding`` rows of the slice before it as halo rows.
+    One shuffle by (sensor, block of ts); the rows a block's first records
+    need from before the block are carried in from the previous blocks' tails
+    (:func:`tidewater.operators.windows.row_frame_stats`).
     """
     r = _r(spark, base)
-    n = numeric_scan(r, ["id"], ["ts", "seq"], [Scan("_n", "count", F.lit(1))], rows_per_block=rows_per_block,
-                     width=_event_width(spark, base, rows_per_block))
-    sl = F.floor((F.col("_n") - 1) / F.lit(rows_per_slice)).cast("long")
-    own = n.withColumns({"_sl": sl, "_own": F.lit(True)})
-    halo = (n.withColumn("_sl", sl + 1)
-            .where((F.col("_n") - 1) % F.lit(rows_per_slice) >= F.lit(rows_per_slice - preceding))
-            .withColumn("_own", F.lit(False)))
-    w = Window.partitionBy("id", "_sl").orderBy("_n").rowsBetween(-preceding, 0)
-    out = own.unionByName(halo).withColumns({"avg_vc": F.avg(F.col("vc").cast("double")).over(w),
-                                             "cnt": F.count("vc").over(w)})
-    return out.where(F.col("_own")).select("seq", "id", "ts", "vc", "avg_vc", "cnt")
+    out = windows.row_frame_stats(r, ["id"], ["ts", "seq"], preceding, rows_per_block=rows_per_block,
+                                  width=_event_width(spark, base, rows_per_block))
+    return out.select("seq", "id", "ts", "vc", "avg_vc", "cnt")
 
 
 def dedup_first(spark: SparkSession, base: str) -> DataFrame:
