@@ -256,7 +256,7 @@ def row_frame_stats(df: DataFrame, keys: list[str], order: list[str], preceding:
     One shuffle by (key, block of the first order column).  Inside a block a
     row frame covers everything except, for a block's first rows, the rows
     just before the block; those come from a carry: the last ``preceding``
-    rows of each block (a ranked limit, so at most that many per block), and
+    rows of each block (found in the same window pass), and
     of each block the tails of the ``preceding`` blocks before it, which is
     always enough because every block has at least one row.
     """
@@ -266,11 +266,10 @@ def row_frame_stats(df: DataFrame, keys: list[str], order: list[str], preceding:
          .repartition(*keys, BLOCK))
     w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     frame = w.rowsBetween(-preceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     d = d.withColumns({"_p": F.row_number().over(w), "_lc": F.count(value).over(frame),
-                       "_ls": F.sum(F.col(value).cast("long")).over(frame)})
-    last = Window.partitionBy(*keys, BLOCK).orderBy(*[F.col(c).desc() for c in order])
-    tails = (d.select(*keys, BLOCK, *order, value).withColumn("_r", F.row_number().over(last))
-             .where(F.col("_r") <= preceding)
+                       "_ls": F.sum(F.col(value).cast("long")).over(frame), "_bn": F.count(F.lit(1)).over(whole)})
+    tails = (d.where(F.col("_p") > F.col("_bn") - preceding)
              .groupBy(*keys, BLOCK)
              .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order],
                                                        F.col(value).alias("v")))).alias("_tail")))
@@ -289,4 +288,4 @@ def row_frame_stats(df: DataFrame, keys: list[str], order: list[str], preceding:
     total = F.coalesce(F.col("_ls"), F.lit(0)) + extra_sum
     rows = rows.withColumns({"cnt": cnt.cast("long"),
                              f"avg_{value}": F.when(cnt > 0, total.cast("double") / cnt)})
-    return rows.drop("_p", "_lc", "_ls", "_carry", BLOCK)
+    return rows.drop("_p", "_lc", "_ls", "_bn", "_carry", BLOCK)
