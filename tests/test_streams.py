@@ -246,3 +246,27 @@ def test_jdbc_sink_resumes_without_repeats(spark, tmp_tables):
     assert streams.jdbc_readings_sink(spark, tmp_tables).count() == 2
     write_table(tmp_tables, "water_readings", [_reading(3, 7, 2)], file_name="water_readings-2.parquet")
     assert sorted(r.ts for r in streams.jdbc_readings_sink(spark, tmp_tables).collect()) == [1000, 2000, 3000]
+
+
+def test_threshold_stream_picks_up_new_rules(spark, tmp_tables):
+    from tidewater.plans import readings
+    from tidewater.plans.streams import ALERT_OUT, threshold_alert_stream
+    from tidewater.streaming.runner import read_batch_outputs
+    # Made-up readings and rules: a rule at 5 s sets 20, a later one at 15 s lowers it to 8.
+    data = os.path.join(tmp_tables, "data")
+    write_table(data, "water_readings", [_reading(1, 5, 0), _reading(2, 30, 6), _reading(3, 15, 7)])
+    write_table(data, "level_rules", [(1, at(5), 20)])
+    folder, cp = os.path.join(tmp_tables, "alerts"), os.path.join(tmp_tables, "cp")
+    run_to_completion(threshold_alert_stream(read_table_stream(spark, data, "water_readings"), data,
+                                             folder, cp))
+    write_table(data, "level_rules", [(2, at(15), 8)], file_name="level_rules-2.parquet")
+    write_table(data, "water_readings", [_reading(4, 9, 16), _reading(5, 7, 17)],
+                file_name="water_readings-2.parquet")
+    run_to_completion(threshold_alert_stream(read_table_stream(spark, data, "water_readings"), data,
+                                             folder, cp))
+    got = sorted((r.seq, r.threshold) for r in read_batch_outputs(spark, folder, "alerts", ALERT_OUT).collect())
+    assert got == [(1, 0), (2, 20), (4, 8)]
+    rules = spark.read.parquet(os.path.join(data, "level_rules*.parquet"))
+    batch = readings.threshold_alerts_for(spark.read.parquet(os.path.join(data, "water_readings*.parquet")),
+                                          rules)
+    assert sorted((r.seq, r.threshold) for r in batch.collect()) == got

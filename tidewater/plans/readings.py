@@ -548,14 +548,27 @@ def interval_join_late(spark: SparkSession, base: str, delay_ms: int = 3000,
     return left_late.unionByName(right_late).unionByName(pairs)
 
 
-def _thresholds(spark: SparkSession, base: str, rows_per_block: int) -> DataFrame:
-    rules = read_table(spark, base, "level_rules")
+def thresholds_in_force(rows: DataFrame, rules: DataFrame, rows_per_block: int = ROWS_PER_BLOCK,
+                        width: int | None = None) -> DataFrame:
+    """Add ``threshold``: the rule with the greatest (pt, rule_seq) at or before each row's arrival, else 0."""
     latest = rules.groupBy("pt").agg(F.max_by("threshold", "rule_seq").alias("threshold"))
-    t = as_of(_r(spark, base), latest, [], F.unix_micros("pt"), F.unix_micros("pt"), ["threshold"], "seq",
-              rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block))
+    t = as_of(rows, latest, [], F.unix_micros("pt"), F.unix_micros("pt"), ["threshold"], "seq",
+              rows_per_block=rows_per_block, width=width)
     return t.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(0)))
 
 
+def threshold_alerts_for(rows: DataFrame, rules: DataFrame, rows_per_block: int = ROWS_PER_BLOCK,
+                         width: int | None = None) -> DataFrame:
+    """Rows whose level exceeds the threshold in force at their arrival: seq, id, vc, threshold."""
+    t = thresholds_in_force(rows, rules, rows_per_block, width)
+    return t.where(F.col("vc") > F.col("threshold")).select("seq", "id", "vc", "threshold")
+
+
+def _thresholds(spark: SparkSession, base: str, rows_per_block: int) -> DataFrame:
+    return thresholds_in_force(_r(spark, base), read_table(spark, base, "level_rules"), rows_per_block,
+                               _arrival_width(spark, base, rows_per_block))
+
+
 def dynamic_threshold_alerts(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Records whose level exceeds the latest broadcast threshold received at or before their arrival (0 before any)."""
     t = _thresholds(spark, base, rows_per_block)

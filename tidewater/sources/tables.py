@@ -105,7 +105,8 @@ def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_t
     """Read a table's files as a stream with the fixed schema.
 
     New files named ``<name>.parquet`` or ``<name>-*.parquet`` dropped into the
-    folder later arrive as new micro-batches.
+    folder later arrive as new micro-batches.  Keep job outputs out of this
+    folder: its subfolders take part in partition discovery.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}*.parquet"))
