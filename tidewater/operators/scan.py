@@ -85,12 +85,15 @@ def blocks_of(value: Column, width: int) -> Column:
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Column,
-                scans: list[Scan]) -> DataFrame:
+                scans: list[Scan], peers: bool = False) -> DataFrame:
     """Add one column per scan, computed per key in ``order``.
 
     ``block`` must be a non-decreasing function of ``order`` (for example the
     first order column divided into ranges), so that each block is a
-    contiguous piece of every key's sequence.  Keys must not be NULL.
+    contiguous piece of every key's sequence.  Keys must not be NULL.  With
+    ``peers`` (one order column, inclusive scans only) a row also counts the
+    rows with an equal order value, like a RANGE frame; equal values always
+    share a block.
     """
     # One explicit shuffle by (key, block) feeds both the running windows and
     # the block summaries, so the rows move once and both branches reuse it.
@@ -98,11 +101,12 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colu
     # filter on one branch only, which would make the two inputs differ.
     d = df.withColumn(BLOCK, F.coalesce(block, F.lit(FIRST_BLOCK))).repartition(*keys, BLOCK)
     local_window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    local = d.withColumns({
-        f"_l_{s.name}": _AGG[s.kind](s.expr).over(
-            local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1))
-        for s in scans
-    })
+    def frame(s: Scan):
+        if peers:
+            return local_window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)
+
+    local = d.withColumns({f"_l_{s.name}": _AGG[s.kind](s.expr).over(frame(s)) for s in scans})
     summaries = d.groupBy(*keys, BLOCK).agg(*[_AGG[s.kind](s.expr).alias(f"_b_{s.name}") for s in scans])
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summaries.select(*keys, BLOCK, *[

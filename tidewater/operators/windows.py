@@ -223,30 +223,31 @@ def range_frame_totals(df: DataFrame, keys: list[str], ts: str, frame: int, valu
     """Add ``cnt`` and ``total``: non-NULL values and their BIGINT sum per key over times [ts - frame, ts].
 
     A range frame is the difference of two prefix totals: everything at or
-    before ``ts`` minus everything at or before ``ts - frame - 1``.  Rows
-    (as contributions) and the two lookup points of every row are merged in
-    time order, contributions first at equal times, and one blocked running
-    sum gives each lookup point its prefix total.  Every step splits a key
+    before ``ts`` minus everything at or before ``ts - frame - 1``.  The rows
+    themselves (as contributions) and one lookup point per row at
+    ``ts - frame - 1`` are merged and scanned once with a blocked running sum
+    that includes equal times: each row gets the upper prefix, each lookup
+    the lower one, and a window over each row's pair brings them together.  Every step splits a key
     over blocks, however dense the key is inside one frame.
     """
     width = width or block_width(df, F.col(ts), rows_per_block)
     known = F.col(value).isNotNull()
-    contrib = df.select(*keys, F.col(ts).alias("_t"), F.lit(0).alias("_kind"), F.col(tie).cast("long").alias("_row"),
-                        F.lit(-1).alias("_q"), F.when(known, 1).otherwise(0).cast("long").alias("_dc"),
-                        F.col(value).cast("long").alias("_ds"))
-    lookups = df.select(*keys, F.lit(1).alias("_kind"), F.col(tie).cast("long").alias("_row"),
-                        F.posexplode(F.array(F.col(ts), F.col(ts) - F.lit(frame + 1))).alias("_q", "_t"))
-    lookups = lookups.withColumns({"_dc": F.lit(0).cast("long"), "_ds": F.lit(None).cast("long")})
-    merged = contrib.unionByName(lookups)
-    seen = prefix_scan(merged, keys, [F.col("_t"), F.col("_kind"), F.col("_row")], blocks_of(F.col("_t"), width),
-                       [Scan("_pc", "sum", F.col("_dc")), Scan("_ps", "sum", F.col("_ds"))])
-    points = seen.where(F.col("_kind") == 1).groupBy("_row").agg(
-        F.max(F.when(F.col("_q") == 0, F.col("_pc"))).alias("_hc"), F.max(F.when(F.col("_q") == 0, F.col("_ps"))).alias("_hs"),
-        F.max(F.when(F.col("_q") == 1, F.col("_pc"))).alias("_lc"), F.max(F.when(F.col("_q") == 1, F.col("_ps"))).alias("_ls"))
-    cnt = F.coalesce(F.col("_hc"), F.lit(0)) - F.coalesce(F.col("_lc"), F.lit(0))
-    total = F.when(cnt > 0, F.coalesce(F.col("_hs"), F.lit(0)) - F.coalesce(F.col("_ls"), F.lit(0)))
-    sums = points.select(F.col("_row"), cnt.alias("cnt"), total.cast("long").alias("total"))
-    return df.join(sums, df[tie] == sums["_row"], "inner").drop("_row")
+    contrib = df.withColumns({"_t": F.col(ts), "_lookup": F.lit(False),
+                              "_dc": F.when(known, 1).otherwise(0).cast("long"), "_ds": F.col(value).cast("long")})
+    lookups = df.select(*keys, (F.col(ts) - F.lit(frame + 1)).alias("_t"), F.col(tie).alias("_row"),
+                        F.lit(True).alias("_lookup"), F.lit(0).cast("long").alias("_dc"),
+                        F.lit(None).cast("long").alias("_ds"))
+    merged = contrib.unionByName(lookups, allowMissingColumns=True)
+    seen = prefix_scan(merged, keys, [F.col("_t")], blocks_of(F.col("_t"), width),
+                       [Scan("_pc", "sum", F.col("_dc")), Scan("_ps", "sum", F.col("_ds"))], peers=True)
+    same_row = Window.partitionBy(F.coalesce(F.col("_row"), F.col(tie)))
+    rows = seen.withColumns({"_lc": F.max(F.when(F.col("_lookup"), F.col("_pc"))).over(same_row),
+                             "_ls": F.max(F.when(F.col("_lookup"), F.col("_ps"))).over(same_row)})
+    rows = rows.where(~F.col("_lookup")).drop("_t", "_lookup", "_dc", "_ds")
+    cnt = F.coalesce(F.col("_pc"), F.lit(0)) - F.coalesce(F.col("_lc"), F.lit(0))
+    total = F.when(cnt > 0, F.coalesce(F.col("_ps"), F.lit(0)) - F.coalesce(F.col("_ls"), F.lit(0)))
+    return rows.withColumns({"cnt": cnt.cast("long"), "total": total.cast("long")}).drop(
+        "_row", "_pc", "_ps", "_lc", "_ls")
 
 
 def row_frame_stats(df: DataFrame, keys: list[str], order: list[str], preceding: int, value: str = "vc",
