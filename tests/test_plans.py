@@ -71,3 +71,15 @@ def test_partition_by_modulo_places_rows(spark):
     from pyspark.sql import functions as F
     placed = df.select("part", F.spark_partition_id().alias("pid")).distinct().collect()
     assert all(r.part == r.pid for r in placed)
+
+
+def test_rows_per_block_setting_changes_blocks_not_results(spark):
+    from tidewater.operators.scan import ROWS_PER_BLOCK_KEY
+    base = data_dir("sf0.001")
+    default = sorted(rows_of_spark(readings.running_sum(spark, base)))
+    spark.conf.set(ROWS_PER_BLOCK_KEY, "64")
+    try:
+        small = readings.running_sum(spark, base)
+        assert sorted(rows_of_spark(small)) == default
+    finally:
+        spark.conf.unset(ROWS_PER_BLOCK_KEY)

@@ -31,8 +31,10 @@ BLOCK = "_blk"
 # Block of rows whose order value is NULL; such rows sort first.
 FIRST_BLOCK = -(2 ** 63)
 
-# Target rows of all keys per block; the block width is derived from it.
+# Target rows of all keys per block; the block width is derived from it.  A
+# session setting (ROWS_PER_BLOCK_KEY) replaces this default without code changes.
 ROWS_PER_BLOCK = 2_000_000
+ROWS_PER_BLOCK_KEY = "spark.tidewater.rowsPerBlock"
 
 
 @dataclass(frozen=True)
@@ -69,8 +71,11 @@ def block_width(df: DataFrame, value: Column, rows_per_block: int = ROWS_PER_BLO
     """Width of equal-width blocks over ``value`` holding about ``rows_per_block`` rows each.
 
     One small aggregate (min, max, count of a single column); its three
-    numbers are all that reach the driver.
+    numbers are all that reach the driver.  When ``rows_per_block`` is the
+    default, the session setting ``spark.tidewater.rowsPerBlock`` applies if set.
     """
+    if rows_per_block == ROWS_PER_BLOCK:
+        rows_per_block = int(df.sparkSession.conf.get(ROWS_PER_BLOCK_KEY, str(ROWS_PER_BLOCK)))
     row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
         return 1
