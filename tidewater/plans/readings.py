@@ -524,9 +524,12 @@ def interval_join_late(spark: SparkSession, base: str, delay_ms: int = 3000,
     watermark is an exclusive running maximum of its own times, and the
     joint watermark is the smaller one once both exist.
     """
-    cols = ["seq", "id", "ts", "pt"]
-    u = (_r(spark, base).select(*cols).withColumn("side", F.lit(0))
-         .unionByName(readings(spark, base, "gauge_checks").select(*cols).withColumn("side", F.lit(1))))
+    cols = ["seq", "id", "ts", "vc", "pt"]
+    # Copies are identical rows, so one de-duplication of the tagged union
+    # serves both sides and both branches of the scan read one shuffle.
+    u = (read_table(spark, base, "water_readings").select(*cols).withColumn("side", F.lit(0))
+         .unionByName(read_table(spark, base, "gauge_checks").select(*cols).withColumn("side", F.lit(1)))
+         .distinct())
     micros = arrival_micros("pt")
     width = _arrival_width(spark, base, rows_per_block)
     s = prefix_scan(u, [], [F.col("pt"), F.col("side"), F.col("seq")], blocks_of(micros, width), [
