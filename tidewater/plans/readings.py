@@ -580,9 +580,10 @@ def dynamic_threshold_alerts(spark: SparkSession, base: str, rows_per_block: int
 
 def sensor_alert_feed(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Threshold alerts and jump alerts merged into one feed, tagged by kind."""
-    th = dynamic_threshold_alerts(spark, base, rows_per_block).select(
+    width = _arrival_width(spark, base, rows_per_block)
+    th = threshold_alerts_for(_r(spark, base), read_table(spark, base, "level_rules"), rows_per_block, width).select(
         "seq", "id", F.lit("threshold").alias("kind"), "vc", F.col("threshold").alias("ref"))
-    jp = _jumps(_r(spark, base), rows_per_block, _arrival_width(spark, base, rows_per_block)).select(
+    jp = _jumps(_r(spark, base), rows_per_block, width).select(
         "seq", "id", F.lit("jump").alias("kind"), "vc", F.col("prev_vc").alias("ref"))
     return th.unionByName(jp)
 
