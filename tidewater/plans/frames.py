@@ -46,3 +46,9 @@ def waveform_channel_stats(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("frame_id").alias("frames"), F.count(F.lit(1)).alias("samples"),
         F.count(F.when(F.isnan("sample"), 1)).alias("nan_samples"),
         F.min(real).alias("min_sample"), F.max(real).alias("max_sample"), F.avg(real).alias("mean_sample"))
+
+
+WAVEFORM_REJECTS_SQL = """SELECT frame_id, channel, width, CAST(octet_length(payload) AS INTEGER) AS bytes,
+  'length not a multiple of width' AS reason
+FROM (SELECT DISTINCT * FROM wave_frames)
+WHERE payload IS NOT NULL AND (width NOT IN (4, 8) OR octet_length(payload) % width <> 0)"""
