@@ -75,7 +75,7 @@ def _norm(v):
         import datetime as _dt
         v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=lambda kv: str(kv[0])))
     if hasattr(v, "asDict"):
         return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, (list, tuple)):

@@ -292,3 +292,8 @@ SELECT n.river, n.day, n.readings, hi.vc AS max_vc, hi.id AS max_id, hi.ts AS ma
        lo.vc AS min_vc, lo.id AS min_id, lo.ts AS min_ts
 FROM n JOIN hi ON n.river IS NOT DISTINCT FROM hi.river AND n.day = hi.day
        JOIN lo ON n.river IS NOT DISTINCT FROM lo.river AND n.day = lo.day"""
+
+VALUE_HISTOGRAM_SQL = _R + """, c AS (SELECT id, vc, count(*) AS n FROM r GROUP BY id, vc)
+SELECT id, map_from_entries(coalesce(list({'k': vc, 'v': n}) FILTER (WHERE vc IS NOT NULL),
+                                     []::STRUCT(k INTEGER, v BIGINT)[])) AS histogram
+FROM c GROUP BY id"""
