@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import cut, table
 
 BLOCK = 4096
+# Query blocks that one task of the grid holds.
+QUERY_BLOCKS = 16
 # Products of 8-bit numbers over so many dimensions are exact in 32-bit floating point.
 EXACT_DIMENSIONS = 1024
 BLOCKS = "size int, ids binary, vectors binary"
@@ -100,9 +102,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, *, id_column: str
     rows = vectors.where(usable & F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("bigint").alias("vec_id"), vector.alias("vector"), is_query.alias("is_query"))
     blocks = rows.select("vec_id", "vector").mapInArrow(_blocks, BLOCKS)
-    # Queries are spread over a few blocks by id, then every candidate block meets every query block of its dimension.
     asked = cut(rows.where("is_query").select("vec_id", "vector").mapInArrow(_blocks, BLOCKS))
-    tiles = blocks.join(asked.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "size")
+    # The product is a grid of tasks: every candidate block meets every query block of its dimension in one of them.
+    across = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    down = asked.count() // QUERY_BLOCKS + 1
+    place, every = (lambda n: F.pmod(F.xxhash64("ids"), F.lit(n))), (lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    blocks = blocks.withColumn("column", place(across)).withColumn("line", every(down).cast("bigint"))
+    asked = asked.withColumn("line", place(down)).withColumn("column", every(across).cast("bigint")).select(
+        "size", "line", "column", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    tiles = blocks.join(asked, ["size", "line", "column"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heaps: dict[int, list[tuple[float, int]]] = defaultdict(list)
