@@ -107,8 +107,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, *, id_column: str
     across = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     down = asked.count() // QUERY_BLOCKS + 1
     place, every = (lambda n: F.pmod(F.xxhash64("ids"), F.lit(n))), (lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    blocks = blocks.withColumn("column", place(across)).withColumn("line", every(down).cast("bigint"))
-    asked = asked.withColumn("line", place(down)).withColumn("column", every(across).cast("bigint")).select(
+    blocks = blocks.withColumn("column", place(across)).withColumn("line", every(down))
+    asked = asked.withColumn("line", place(down)).withColumn("column", every(across)).select(
         "size", "line", "column", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     tiles = blocks.join(asked, ["size", "line", "column"])
 
