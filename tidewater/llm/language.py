@@ -74,10 +74,11 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One summed vector per language of a task's ``(lang, text)`` rows, an element per row."""
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        langs, texts = (column.to_pylist() for column in batch.columns)
-        for lang in set(langs):
-            codes = np.concatenate([trigrams(t) for known, t in zip(langs, texts) if known == lang])
-            sums[lang] = sums.get(lang, 0) + text_vectors([codes])[0]
+        for start in range(0, len(batch), TEXTS_PER_PRODUCT):
+            langs, texts = (column.to_pylist() for column in batch.slice(start, TEXTS_PER_PRODUCT).columns)
+            for lang in set(langs):
+                codes = np.concatenate([trigrams(t) for known, t in zip(langs, texts) if known == lang])
+                sums[lang] = sums.get(lang, 0) + text_vectors([codes])[0]
     for lang, vector in sums.items():
         yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "place": range(DIMENSIONS),
                                           "value": vector.astype(np.int64)},
