@@ -31,7 +31,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 # Control characters at which Python splits words and the vocabulary does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 
 def _byte_letters() -> list[str]:

@@ -21,7 +21,7 @@ from tidewater.llm.shared import table
 DIMENSIONS = 1024
 # Slot 0 stands for everything between words, 1 to 26 for a to z, the rest for other letters.
 SLOTS = 64
-TEXTS_PER_PRODUCT = 512
+TEXTS_PER_PRODUCT = 256
 TRIGRAMS_PER_PRODUCT = 8192
 UNDETERMINED = "und"
 

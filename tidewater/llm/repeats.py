@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import table
 
 CHARS_PER_BLOCK = 3_000_000
-KEYS_PER_RANGE = 4_000_000
+KEYS_PER_RANGE = 1_000_000
 # Odd multipliers of the two 64-bit halves of a window's key.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 ASKED = "step int, part int, block int, keys binary"
