@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def strict_int(field: Column, type_name: str = "int") -> Column:

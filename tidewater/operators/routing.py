@@ -5,52 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when a count proves it has at most this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def right_join_small(big: DataFrame, small: DataFrame, big_key: str, small_key: str) -> DataFrame:
+    """Right outer join of a large table to a dimension table, whatever the size of either.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    The count is one small job whose result is a single number.  A larger
-    table is returned as is and joined by shuffle, where adaptive execution
-    can still split a skewed key.
+    A native right join can neither broadcast its right side nor split a hot key of its left
+    side, so it is made of the matched pairs (an inner join, which can do both) and the
+    small side's rows whose key the large side never has (an anti join against its distinct
+    keys, which are aggregated before the shuffle).
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def _is_small(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
+    return _with_unmatched(big, small, big_key, small_key, "inner")
 
-def right_join_small(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                     max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Right outer join of a large table to a small one, without shuffling the large side.
 
-    A right join cannot broadcast its right side, so it is split into the
-    matched pairs (broadcast inner join) and the small side's rows whose key
-    the large side never has (anti join against the large side's distinct
-    keys, which are aggregated map-side first).
-    """
-    if not _is_small(small, max_rows):
-        return big.join(small, big[big_key] == small[small_key], "right")
-    b = F.broadcast(small)
-    matched = big.join(b, big[big_key] == b[small_key], "inner")
-    keys = big.select(F.col(big_key).alias("_k")).distinct()
-    unmatched = small.join(keys, small[small_key] == keys["_k"], "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+def full_join_small(big: DataFrame, small: DataFrame, big_key: str, small_key: str) -> DataFrame:
+    """Full outer join of a large table and a dimension table: a left join plus the unmatched small rows."""
+    return _with_unmatched(big, small, big_key, small_key, "left")
 
 
-def full_join_small(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Full outer join of a large table and a small one: broadcast left join plus unmatched small rows."""
-    if not _is_small(small, max_rows):
-        return big.join(small, big[big_key] == small[small_key], "full")
-    b = F.broadcast(small)
-    left = big.join(b, big[big_key] == b[small_key], "left")
+def _with_unmatched(big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str) -> DataFrame:
+    joined = big.join(small, big[big_key] == small[small_key], how)
     keys = big.select(F.col(big_key).alias("_k")).distinct()
     unmatched = small.join(keys, small[small_key] == keys["_k"], "left_anti")
-    return left.unionByName(unmatched, allowMissingColumns=True)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def expand_by_key(df: DataFrame, key: str, outputs: dict[str, list[Column]], tie: str = "seq") -> DataFrame:

@@ -70,16 +70,18 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 def block_width(df: DataFrame, value: Column, rows_per_block: int = ROWS_PER_BLOCK) -> int:
     """Width of equal-width blocks over ``value`` holding about ``rows_per_block`` rows each.
 
-    One small aggregate (min, max, count of a single column); its three
-    numbers are all that reach the driver.  When ``rows_per_block`` is the
+    The width follows from the middle nine tenths of the values, so a few that lie far out
+    (a clock in the wrong unit) do not widen the blocks of all others.  One small aggregate;
+    its four numbers are all that reach the driver.  When ``rows_per_block`` is the
     default, the session setting ``spark.tidewater.rowsPerBlock`` applies if set.
     """
     if rows_per_block == ROWS_PER_BLOCK:
         rows_per_block = int(df.sparkSession.conf.get(ROWS_PER_BLOCK_KEY, str(ROWS_PER_BLOCK)))
-    row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"), F.count(value).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    row = df.agg(F.percentile_approx(value, [0.05, 0.95], 1000).alias("middle"), F.count(value).alias("n")).first()
+    if row is None or row["n"] == 0:
         return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
+    low, high = row["middle"]
+    span = (int(high) - int(low) + 1) * 10 // 9
     blocks = max(1, -(-int(row["n"]) // max(1, rows_per_block)))
     return max(1, -(-span // blocks))
 

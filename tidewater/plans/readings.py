@@ -17,11 +17,13 @@ from tidewater.functions.text_forms import reading_line
 from tidewater.operators import lateness, windows
 from tidewater.operators.joins import as_of, interval_join as interval_pairs, window_join as window_pairs
 from tidewater.operators.ranking import most_frequent, running_top_k, top_n
-from tidewater.operators.routing import broadcast_if_small, expand_by_key, full_join_small, right_join_small
+from tidewater.operators.routing import expand_by_key, full_join_small, right_join_small
 from tidewater.operators.scan import (
     ROWS_PER_BLOCK, Scan, arrival_micros, arrival_scan, block_width, blocks_of, numeric_scan, prefix_scan,
 )
-from tidewater.sources.tables import read_table, readings
+from tidewater.session import job_folder
+from tidewater.sinks import deliver_branches
+from tidewater.sources.tables import read_table, readings, table_path
 
 HUB_1 = "WL-HUB-01"
 HUB_2 = "WL-HUB-02"
@@ -430,24 +432,28 @@ def conditional_expand(spark: SparkSession, base: str) -> DataFrame:
     return expand_by_key(_r(spark, base), "id", rules)
 
 
+def _delivered(spark: SparkSession, base: str, df: DataFrame, branch: str, job: str) -> DataFrame:
+    return deliver_branches(df, branch, job_folder(spark, job, table_path(base, "water_readings")))
+
+
 def split_even_odd(spark: SparkSession, base: str) -> DataFrame:
-    """Even and odd branches by independent truncating-remainder filters (negative odd levels pass neither)."""
-    r = _r(spark, base)
-    even = r.where(F.col("vc") % 2 == 0).select(F.lit("even").alias("branch"), "seq", "id", "vc")
-    odd = r.where(F.col("vc") % 2 == 1).select(F.lit("odd").alias("branch"), "seq", "id", "vc")
-    return even.unionByName(odd)
+    """Even and odd levels as two outputs, from one scan (a negative odd level has remainder -1 and is in neither)."""
+    branch = F.when(F.col("vc") % 2 == 0, "even").when(F.col("vc") % 2 == 1, "odd")
+    rows = _r(spark, base).select(branch.alias("branch"), "seq", "id", "vc").where("branch is not null")
+    return _delivered(spark, base, rows, "branch", "split_even_odd")
 
 
 def route_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Every record routed to exactly one output: 'hub1', 'hub2' or 'main'."""
+    """Every record routed to exactly one of three outputs: 'hub1', 'hub2' or 'main'."""
     route = (F.when(F.col("id") == HUB_1, F.lit("hub1")).when(F.col("id") == HUB_2, F.lit("hub2"))
              .otherwise(F.lit("main")))
-    return _r(spark, base).select("seq", "id", route.alias("route"))
+    return _delivered(spark, base, _r(spark, base).select("seq", "id", route.alias("route")), "route", "route_readings")
 
 
 def threshold_alerts(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
-    """Every record, flagged with a warning when its level exceeds the limit."""
-    return _r(spark, base).select("seq", "id", "vc", F.coalesce(F.col("vc") > limit, F.lit(False)).alias("warning"))
+    """Every record, in one output for levels above the limit (warnings) and one for the others."""
+    warning = F.coalesce(F.col("vc") > limit, F.lit(False)).alias("warning")
+    return _delivered(spark, base, _r(spark, base).select("seq", "id", "vc", warning), "warning", "threshold_alerts")
 
 
 def union_all_streams(spark: SparkSession, base: str) -> DataFrame:
@@ -473,14 +479,14 @@ def _registry(spark: SparkSession, base: str) -> DataFrame:
 
 def registry_inner_join(spark: SparkSession, base: str) -> DataFrame:
     """Each record with every registry entry of its sensor; unregistered sensors left out."""
-    reg = broadcast_if_small(_registry(spark, base))
+    reg = _registry(spark, base)
     return _r(spark, base).join(reg, "id", "inner").select(
         "seq", "id", "ts", "vc", "site", "river", "registered_at")
 
 
 def registry_left_join(spark: SparkSession, base: str) -> DataFrame:
     """Each record with its registry entries, or with empty registry fields when there are none."""
-    reg = broadcast_if_small(_registry(spark, base))
+    reg = _registry(spark, base)
     return _r(spark, base).join(reg, "id", "left").select(
         "seq", "id", "ts", "vc", "site", "river", "registered_at")
 

@@ -18,7 +18,7 @@ from tidewater.operators.tasks import map_with_resource
 from tidewater.session import job_folder
 from tidewater.sources.tables import read_table, read_table_stream, table_path
 from tidewater.sources.topics import COORDINATES, distinct_topic_records, parse_reading
-from tidewater.streaming.runner import batch_outputs, read_batch_outputs, run_to_completion, with_trigger
+from tidewater.streaming.runner import batch_outputs, once_per_record, read_batch_outputs, run_to_completion, with_trigger
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -32,7 +32,7 @@ INCREMENT_SCHEMA = StructType([
     StructField("kafka_offset", LongType()), StructField("next_vc", LongType()),
 ])
 
-_INT_FIELD = re.compile(r"^[+-]?[0-9]+$")
+_INT_FIELD = re.compile(r"[+-]?[0-9]+")
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
@@ -50,7 +50,7 @@ class _LevelParser:
 def _third_field_plus_one(parser: _LevelParser, batch: pd.DataFrame) -> pd.DataFrame:
     parts = batch["msg_value"].str.split(",", n=3, regex=False)
     third = parts.map(lambda p: p[2].strip(" ") if isinstance(p, list) and len(p) >= 3 else None)
-    ok = third.map(lambda s: s is not None and parser.pattern.match(s) is not None)
+    ok = third.map(lambda s: s is not None and parser.pattern.fullmatch(s) is not None)
     values = third[ok].map(int)
     in_range = values.between(_INT_MIN, _INT_MAX)
     keep = values[in_range].index
@@ -115,16 +115,14 @@ REJECT_OUT = StructType([
 
 
 def ingest_lines_stream(stream: DataFrame, folder: str, checkpoint: str, interval: str | None = None,
-                        dedupe_delay: str = "1 hour"):
+                        forget_after: str | None = None):
     """Streaming ingest: drop redeliveries, parse, write typed readings and quarantine rejects.
 
-    Redeliveries are identical rows including the append time, so the
-    de-duplication keys include ``kafka_ts`` and its state is bounded by a
-    watermark on it.  Readings and rejects are written per micro-batch, once.
+    Every record counts, however late it comes, unless ``forget_after`` bounds the
+    memory (see :func:`tidewater.streaming.runner.once_per_record`).  Readings and
+    rejects are written per micro-batch, once.
     """
-    deduped = (stream.withWatermark("kafka_ts", dedupe_delay)
-               .dropDuplicates([*COORDINATES, "kafka_ts"]))
-    parsed = parse_reading(deduped)
+    parsed = parse_reading(once_per_record(stream, COORDINATES, "kafka_ts", forget_after))
 
     def good(b: DataFrame) -> DataFrame:
         return b.where(F.col("reject_reason").isNull()).select(*COORDINATES, "id", "ts", "vc")

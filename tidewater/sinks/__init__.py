@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -14,3 +16,13 @@ def console_stream(df: DataFrame, label: str | None = None):
     """A streaming writer that prints each micro-batch, optionally under a label."""
     w = df.writeStream.format("console").option("truncate", "false")
     return w.queryName(label) if label else w
+
+
+def deliver_branches(df: DataFrame, branch: str, folder: str) -> DataFrame:
+    """Write every value of column ``branch`` as an output of its own, in one pass, and read them all back.
+
+    The output of value ``v`` is the folder ``<folder>/run-.../<branch>=v``; each call writes a new run.
+    """
+    run = f"{folder}/run-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(branch).parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run).select(*df.columns)

@@ -104,15 +104,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files as a stream with the fixed schema.
 
-    New files named ``<name>.parquet`` or ``<name>-*.parquet`` dropped into the
-    folder later arrive as new micro-batches.  Keep job outputs out of this
-    folder: its subfolders take part in partition discovery.
+    The table is a file ``<name>.parquet`` or a folder of that name holding part
+    files.  Files added to that folder, and new files or folders named
+    ``<name>*.parquet`` beside it, arrive as new micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    return reader.parquet(f"{base.rstrip('/')}/{name}*.parquet")
 
 
 def distinct_records(df: DataFrame, keys: list[str], identical_copies: bool = True) -> DataFrame:

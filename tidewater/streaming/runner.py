@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -21,19 +21,21 @@ def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWr
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
 
-def run_to_completion(writer: DataStreamWriter, timeout_s: int = 900) -> None:
-    """Start an ``availableNow`` query and wait for it; stop it and fail if it overruns."""
-    q = writer.start()
+def run_to_completion(writer: DataStreamWriter) -> None:
+    """Start an ``availableNow`` query and wait until it has processed all that has arrived.
+
+    However long that takes; a query that fails raises its error here.
+    """
+    wait_for(writer.start())
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Wait for a finite query; stop it if the waiting itself is interrupted."""
     try:
-        finished = q.awaitTermination(timeout_s)
-        if not finished:
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s} s")
+        query.awaitTermination()
     finally:
-        if q.isActive:
-            q.stop()
-    err = q.exception()
-    if err is not None:
-        raise RuntimeError(str(err))
+        if query.isActive:
+            query.stop()
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -48,21 +50,22 @@ def batch_outputs(folder: str, outputs: dict[str, Callable[[DataFrame], DataFram
 
     Every output of batch N goes to ``<folder>/<name>/batch=N`` as Parquet.
     A batch replayed after a failure finds the committed ``_SUCCESS`` marker
-    and skips that output, so nothing is written twice; an attempt that died
-    mid-write left only uncommitted temporary files, which readers ignore.
-    The micro-batch is cached while its outputs are written, so the source
-    is read once for all of them.
+    and skips that output; without the marker it replaces whatever an attempt
+    that died mid-write left there, so every row is there once.  With several
+    outputs the micro-batch is cached while they are written, so the source is
+    read once for all of them.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
+        if len(outputs) > 1:
+            batch.persist()
         try:
             for name, make in outputs.items():
                 path = f"{folder}/{name}/batch={batch_id}"
                 if _fs_exists(spark, f"{path}/_SUCCESS"):
                     continue
-                make(batch).write.mode("append").parquet(path)
+                make(batch).write.mode("overwrite").parquet(path)
         finally:
             batch.unpersist()
 
@@ -83,3 +86,16 @@ def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch_id")
     rest = [c for c in df.columns if c not in keys and c != batch_col]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), batch_col).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+def once_per_record(stream: DataFrame, keys: list[str], time_col: str, forget_after: str | None = None) -> DataFrame:
+    """Drop redelivered records from a stream.
+
+    By default the state store remembers every record key, on disk and spread over the
+    cluster, and nothing but repeats is removed.  With ``forget_after`` it forgets keys so
+    long after their arrival time; records that come later than that are then dropped
+    unseen, so choose it beyond the longest delay of the source.
+    """
+    if forget_after is None:
+        return stream.dropDuplicates(list(keys))
+    return stream.withWatermark(time_col, forget_after).dropDuplicates([*keys, time_col])
