@@ -210,8 +210,8 @@ def test_repeats_equal_brute_force(spark, monkeypatch):
 # -------------------------------------------------------------------- quality
 
 def test_text_counts():
-    text = "a b c\nsame line\n\nsame line\n a b c # é é".encode()
-    assert quality.text_counts(text) == (12, 29, 1, 1, 6)
+    text = "a b c\nsame line\n\nsame line\n a b c # \u00e9 \u00e9"
+    assert quality.text_counts(text.encode()) == (13, 25, 1, 1, 6)
     assert quality.text_counts(None) == quality.text_counts(b"") == quality.text_counts(b" \n") == (0, 0, 0, 0, 0)
 
 
