@@ -7,12 +7,8 @@ rows per group and input split cross the network, even for a hot group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tidewater.operators.scan import ROWS_PER_BLOCK, arrival_micros, block_width, blocks_of
 
@@ -34,73 +30,40 @@ def most_frequent(df: DataFrame, group: list[str], value: str, n: int, rank_col:
     return top_n(counts, group, [F.col(count_col).desc(), F.col(value).asc()], n, rank_col)
 
 
+def _with_running_top(df: DataFrame, order: WindowSpec, value: str, k: int, start: str | None = None) -> DataFrame:
+    """Add the k largest values so far: ``_top1`` to ``_topk`` with the row's own, ``_before1`` to ``_beforek`` without.
+
+    A value that arrives at a place either stays there or moves on to the next
+    one, where the smaller of it and the value held so far arrives.  So each
+    place holds the running maximum of what arrives at it.  ``start`` is the
+    prefix of columns with the values held before the first row.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_in1", F.col(value))
+    for i in range(1, k + 1):
+        before, arriving = F.col(f"_before{i}"), F.col(f"_in{i}")
+        held = F.max(arriving).over(earlier)
+        df = df.withColumn(f"_before{i}", F.greatest(held, F.col(f"{start}{i}")) if start else held)
+        df = df.withColumns({f"_top{i}": F.greatest(before, arriving),
+                             f"_in{i + 1}": F.when(before.isNotNull() & arriving.isNotNull(), F.least(before, arriving))})
+    return df
+
+
 def running_top_k(df: DataFrame, keys: list[str], value: str, k: int, out: str = "topk",
                   time_col: str = "pt", tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK,
                   width: int | None = None) -> DataFrame:
     """Per row, the ``k`` largest non-NULL values of its key so far in arrival order, descending, repeats kept.
 
-    The arrival order is cut into blocks.  Each (key, block) first learns the
-    top k of all its earlier blocks: a ranked limit per (key, block) keeps k
-    values, and a running merge over the (small) per-block lists gives the
-    carry.  Then each (key, block) is sorted inside its task and one pass in
-    pandas carries k values along.  A hot key is spread over its blocks.
+    The arrival order is cut into blocks, so a hot key is spread over its
+    blocks.  A ranked limit keeps k values per (key, block); a running top k
+    over those few rows gives what each block starts with.
     """
     micros = arrival_micros(time_col)
     width = width or block_width(df, micros, rows_per_block)
     d = df.withColumn("_blk", blocks_of(micros, width))
-    per_block = (top_n(d.select(*keys, "_blk", value), [*keys, "_blk"], [F.col(value).desc_nulls_last()], k, "_r")
-                 .groupBy(*keys, "_blk").agg(F.collect_list(value).alias("_top")))
-    carry = _carry_top_k(per_block, keys, k)
-    rows = d.join(carry, on=[*keys, "_blk"], how="left")
-    rows = rows.repartition(*[F.col(c) for c in keys], F.col("_blk")).sortWithinPartitions(
-        *keys, "_blk", time_col, tie)
-    value_type = df.schema[value].dataType
-    schema = StructType([*rows.drop("_carry").schema.fields, StructField(out, ArrayType(value_type))])
-    names = rows.columns
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = None
-        best: list = []
-        for pdf in batches:
-            results = []
-            keys_now = pdf[[*keys, "_blk"]].itertuples(index=False, name=None)
-            for kv, v, c in zip(keys_now, pdf[value], pdf["_carry"]):
-                if kv != group:
-                    group = kv
-                    best = [] if c is None else sorted((int(x) for x in c), reverse=True)[:k]
-                if v is not None and not pd.isna(v):
-                    best = sorted(best + [int(v)], reverse=True)[:k]
-                results.append(list(best))
-            pdf = pdf.drop(columns=["_carry"])
-            pdf[out] = results
-            yield pdf
-
-    return rows.select(*names).mapInPandas(scan, schema).drop("_blk")
-
-
-def _carry_top_k(per_block: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """Per (key, block), the top ``k`` values of all earlier blocks of the key.
-
-    The per-block lists (k values each, one row per block) are sorted by key
-    and block inside their tasks and merged in one pass, so the work grows
-    linearly with the number of blocks.
-    """
-    schema = StructType([*[per_block.schema[c] for c in keys], per_block.schema["_blk"],
-                         StructField("_carry", per_block.schema["_top"].dataType)])
-    ordered = (per_block.repartition(*[F.col(c) for c in keys])
-               .sortWithinPartitions(*keys, "_blk").select(*keys, "_blk", "_top"))
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, best = None, []
-        for pdf in batches:
-            carried = []
-            for kv, top in zip(pdf[keys].itertuples(index=False, name=None), pdf["_top"]):
-                if kv != group:
-                    group, best = kv, []
-                carried.append(list(best))
-                best = sorted(best + [int(x) for x in top], reverse=True)[:k]
-            out = pdf[[*keys, "_blk"]].copy()
-            out["_carry"] = carried
-            yield out
-
-    return ordered.mapInPandas(merge, schema)
+    best = top_n(d.select(*keys, "_blk", value), [*keys, "_blk"], [F.col(value).desc_nulls_last()], k, "_rank")
+    carry = _with_running_top(best, Window.partitionBy(*keys).orderBy("_blk", "_rank"), value, k).where("_rank = 1").select(
+        *keys, "_blk", *[F.col(f"_before{i}").alias(f"_carry{i}") for i in range(1, k + 1)])
+    rows = _with_running_top(d.join(carry, [*keys, "_blk"], "left"),
+                             Window.partitionBy(*keys, "_blk").orderBy(time_col, tie), value, k, "_carry")
+    return rows.select(*df.columns, F.array_compact(F.array(*[f"_top{i}" for i in range(1, k + 1)])).alias(out))
