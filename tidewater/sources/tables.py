@@ -26,6 +26,7 @@ READING = StructType([
 SCHEMAS: dict[str, StructType] = {
     "water_readings": READING,
     "gauge_checks": READING,
+    "surge_readings": READING,
     "level_rules": StructType([
         StructField("rule_seq", LongType()),
         StructField("pt", TimestampType()),
@@ -85,6 +86,7 @@ SCHEMAS: dict[str, StructType] = {
 RECORD_KEYS: dict[str, list[str]] = {
     "water_readings": ["seq"],
     "gauge_checks": ["seq"],
+    "surge_readings": ["seq"],
     "sensor_lines": ["topic", "kafka_partition", "kafka_offset"],
     "wave_frames": ["frame_id"],
 }
