@@ -16,6 +16,7 @@ import heapq
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -32,6 +33,7 @@ PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{
 # Control characters at which Python splits words and the vocabulary does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 CACHED_WORDS = 100_000
+TEXTS_PER_STEP = 256
 
 
 def _byte_letters() -> list[str]:
@@ -145,9 +147,12 @@ def token_ids(text: Column, definition: str) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(definition)  # a few megabytes, whatever the corpus
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        own = encoder(shared.value)
-        return pa.array([own.encode(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = WordEncoder(shared.value)  # goes with the task, so that later work on the same executor has its memory
+        for texts in batches:
+            starts = range(0, max(len(texts), 1), TEXTS_PER_STEP)
+            yield pa.concat_arrays([pa.array([own.encode(t.as_py()) for t in texts[at:at + TEXTS_PER_STEP]],
+                                             pa.list_(pa.int32())) for at in starts])
 
     return encode(text)
 

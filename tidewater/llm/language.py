@@ -22,7 +22,7 @@ DIMENSIONS = 1024
 # Slot 0 stands for everything between words, 1 to 26 for a to z, the rest for other letters.
 SLOTS = 64
 TEXTS_PER_PRODUCT = 256
-TRIGRAMS_PER_PRODUCT = 8192
+TRIGRAMS_PER_PRODUCT = 2048
 UNDETERMINED = "und"
 
 
@@ -120,7 +120,8 @@ def identify(text: Column, profiles: dict[str, np.ndarray]) -> Column:
                       for c, row, best in zip(codes, cosines, cosines.argmax(axis=1).tolist())]
         return pa.array([dict(zip(("lang_pred", "score"), f)) for f in found], kind)
 
-    return predict(text)
+    # Otherwise a filter on the result would make Spark predict twice, in two Python workers per task.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column) -> Column:
