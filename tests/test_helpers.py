@@ -38,6 +38,36 @@ def test_traffic_text_reads_back(spark):
     assert got[2].endswith("traffic=null}")
 
 
+def test_strongest_oscillation_of_made_up_frames(spark, tmp_tables):
+    import cmath
+    import datetime as dt
+    import math
+    import struct
+    from conftest import write_table
+    from tidewater.plans.frames import waveform_dominant_frequency
+    n = 24
+    waves = {
+        1: [5 + 3 * math.sin(2 * math.pi * 4 * i / n) + math.cos(2 * math.pi * 7 * i / n) for i in range(n)],
+        2: [(i * i) % 7 - 1e3 for i in range(n - 1)],
+        3: [2.5] * n,
+        4: [1.0, float("nan"), 2.0],
+        5: [8.0],
+    }
+    now = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
+    rows = [(k, "ch", now, 8, struct.pack(f"<{len(x)}d", *x)) for k, x in waves.items()]
+    rows += [rows[0], (6, "ch", now, 8, b"short"), (7, "ch", now, 8, None), (8, "ch", now, 4, b"")]
+    write_table(tmp_tables, "wave_frames", rows)
+    got = {r.frame_id: (r.samples, r.cycles, r.amplitude) for r in waveform_dominant_frequency(spark, tmp_tables).collect()}
+    assert sorted(got) == [1, 2, 3, 5]
+    assert got[3] == (n, None, 0.0) and got[5] == (1, None, 0.0)
+    for k in (1, 2):
+        x = waves[k]
+        by_hand = [2 / len(x) * abs(sum(v * cmath.exp(-2j * math.pi * c * i / len(x)) for i, v in enumerate(x)))
+                   for c in range(1, len(x) // 2 + 1)]
+        assert got[k][:2] == (len(x), by_hand.index(max(by_hand)) + 1)
+        assert math.isclose(got[k][2], max(by_hand), rel_tol=1e-9)
+
+
 def test_partition_helpers(spark):
     df = spark.range(100).withColumn("k", F.col("id") % 3)
     keyed = by_key(df, "k", 4)

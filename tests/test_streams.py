@@ -98,6 +98,17 @@ def test_relay_delivers_each_record_once_after_restart(spark, tmp_tables):
     assert got == [(0, 0, bytearray(b"k"), "a"), (0, 1, None, None), (1, 0, bytearray(b""), "b")]
 
 
+def test_shard_counts_go_on_after_a_restart(spark, tmp_tables):
+    first = [("t", p, o, at(o), None, "x") for p, o in ((0, 0), (0, 1), (1, 0), (0, 1))]
+    write_table(tmp_tables, "sensor_lines", first)
+    got = sorted(tuple(r) for r in topics.running_count_per_shard(spark, tmp_tables).collect())
+    assert got == [("t", 0, 0, 1), ("t", 0, 1, 2), ("t", 1, 0, 1)]
+    later = [("t", p, o, at(o), None, None) for p, o in ((0, 1), (0, 2), (2, 5), (0, 4))]
+    write_table(tmp_tables, "sensor_lines", later, file_name="sensor_lines-2.parquet")
+    again = sorted(tuple(r) for r in topics.running_count_per_shard(spark, tmp_tables).collect())
+    assert again == sorted([*got, ("t", 0, 2, 3), ("t", 0, 4, 4), ("t", 2, 5, 1)])
+
+
 def test_stream_reader_sees_new_files(spark, tmp_tables):
     write_table(tmp_tables, "water_readings", [_reading(1, 5, 0)])
     write_table(tmp_tables, "water_readings", [_reading(2, 6, 1)], file_name="water_readings-2.parquet")

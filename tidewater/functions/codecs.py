@@ -50,6 +50,40 @@ def with_samples(df: DataFrame, payload: str = "payload", width: str = "width",
     return df.mapInArrow(decode, schema)
 
 
+def strongest_oscillation(samples: np.ndarray) -> tuple[int | None, float]:
+    """Cycles per frame and amplitude of a frame's strongest oscillation; None and 0 when all samples are equal.
+
+    Amplitudes within a relative 1e-9 of the largest count as equal, and the slowest of them wins.
+    """
+    if (samples == samples[0]).all():
+        return None, 0.0
+    scale = np.abs(samples).max()
+    level = samples / scale
+    amplitudes = np.abs(np.fft.rfft(level - level.mean()))[1:] * (2 / len(samples))
+    best = int(np.argmax(amplitudes >= amplitudes.max() * (1 - 1e-9)))
+    return best + 1, float(amplitudes[best] * scale)
+
+
+def oscillation(payload: Column, width: Column) -> Column:
+    """A struct of ``samples``, ``cycles`` and ``amplitude`` per frame; NULL without samples or with one that is not finite."""
+    kind = pa.struct([("samples", pa.int32()), ("cycles", pa.int32()), ("amplitude", pa.float64())])
+
+    @F.arrow_udf("struct<samples:int,cycles:int,amplitude:double>")
+    def analyse(payloads: pa.Array, widths: pa.Array) -> pa.Array:
+        found = []
+        for p, w in zip(payloads.to_pylist(), widths.to_pylist()):
+            samples = decode_frame(p, w)
+            if samples is None or not len(samples) or not np.isfinite(samples).all():
+                found.append(None)
+            else:
+                cycles, amplitude = strongest_oscillation(samples)
+                found.append({"samples": len(samples), "cycles": cycles, "amplitude": amplitude})
+        return pa.array(found, kind)
+
+    # Otherwise a filter on the result would make Spark analyse every frame twice.
+    return analyse.asNondeterministic()(payload, width)
+
+
 def frame_is_valid(payload: Column, width: Column) -> Column:
     """True when the payload splits into whole samples of a known width."""
     return payload.isNotNull() & width.isin(4, 8) & ((F.octet_length(payload) % width) == 0)

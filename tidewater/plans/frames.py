@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.codecs import frame_is_valid, with_samples
+from tidewater.functions.codecs import frame_is_valid, oscillation, with_samples
 from tidewater.sources.tables import read_table
 
 
@@ -48,7 +48,13 @@ def waveform_channel_stats(spark: SparkSession, base: str) -> DataFrame:
         F.min(real).alias("min_sample"), F.max(real).alias("max_sample"), F.avg(real).alias("mean_sample"))
 
 
-WAVEFORM_REJECTS_SQL = """SELECT frame_id, channel, width, CAST(octet_length(payload) AS INTEGER) AS bytes,
+def waveform_dominant_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Per frame of finite samples, the strongest oscillation: cycles per frame and amplitude."""
+    found = _frames(spark, base).select("frame_id", "channel", oscillation(F.col("payload"), F.col("width")).alias("found"))
+    return found.where("found is not null").select("frame_id", "channel", "found.*")
+
+
+WAVEFORM_REJECTS_SQL ="""SELECT frame_id, channel, width, CAST(octet_length(payload) AS INTEGER) AS bytes,
   'length not a multiple of width' AS reason
 FROM (SELECT DISTINCT * FROM wave_frames)
 WHERE payload IS NOT NULL AND (width NOT IN (4, 8) OR octet_length(payload) % width <> 0)"""

@@ -388,10 +388,11 @@ def allowed_lateness_windows(spark: SparkSession, base: str, rows_per_block: int
 
 
 def late_rows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Records that missed their window beyond the allowed lateness, as a side output."""
+    """Records that missed their window beyond the allowed lateness, written to an output of their own."""
     l = lateness.with_window_fate(_labelled(spark, base, 3000, rows_per_block), "ts", 10000, 2000)
-    return l.where(F.col("fate") == "dropped").select("seq", "id", "ts", "vc",
+    late = l.where(F.col("fate") == "dropped").select("seq", "id", "ts", "vc", "fate",
                                                       windows.ms_ts(F.col("_ws")).alias("window_start"))
+    return _delivered(spark, base, late, "fate", "late_rows").drop("fate")
 
 
 def idle_tolerant_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
@@ -544,7 +545,9 @@ def interval_join_late(spark: SparkSession, base: str, delay_ms: int = 3000,
     ])
     wm = F.when(F.col("_ml").isNotNull() & F.col("_mr").isNotNull(),
                 F.least(F.col("_ml"), F.col("_mr")) - F.lit(delay_ms + 1))
-    s = s.withColumn("late", F.coalesce(F.col("ts") < wm, F.lit(False)))
+    s = s.select("side", "seq", "id", "ts", F.coalesce(F.col("ts") < wm, F.lit(False)).alias("late"))
+    # Late and punctual rows are written once; the late outputs and both sides of the join read them from there.
+    s = _delivered(spark, base, s, "late", "interval_join_labels")
     left_late = s.where((F.col("side") == 0) & F.col("late")).select(
         F.lit("left_late").alias("kind"), F.col("seq").alias("left_seq"), F.lit(None).cast("long").alias("right_seq"), "id")
     right_late = s.where((F.col("side") == 1) & F.col("late")).select(
@@ -554,7 +557,7 @@ def interval_join_late(spark: SparkSession, base: str, delay_ms: int = 3000,
                            on_time.where(F.col("side") == 1).select("seq", "id", "ts"), "id", "ts", -2000, 2000)
     pairs = pairs.select(F.lit("pair").alias("kind"), F.col("l_seq").alias("left_seq"),
                          F.col("r_seq").alias("right_seq"), F.col("l_id").alias("id"))
-    return left_late.unionByName(right_late).unionByName(pairs)
+    return _delivered(spark, base, left_late.unionByName(right_late).unionByName(pairs), "kind", "interval_join_late")
 
 
 def thresholds_in_force(rows: DataFrame, rules: DataFrame, rows_per_block: int = ROWS_PER_BLOCK,

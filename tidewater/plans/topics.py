@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, block_width, numeric_scan
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, numeric_scan
 from tidewater.operators.tasks import map_with_resource
 from tidewater.session import job_folder
 from tidewater.sources.tables import read_table, read_table_stream, table_path
@@ -81,13 +81,51 @@ def write_to_topic(df: DataFrame, servers: str, topic: str) -> None:
     df.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
+SHARD = ["topic", "kafka_partition"]
+COUNTED_OUT = StructType([
+    StructField("topic", StringType()), StructField("kafka_partition", IntegerType()),
+    StructField("kafka_offset", LongType()), StructField("seen", LongType()),
+])
+SHARD_COUNTS = StructType([
+    StructField("topic", StringType()), StructField("kafka_partition", IntegerType()),
+    StructField("records", LongType()), StructField("batch_id", LongType()),
+])
+
+
+def count_shards_stream(stream: DataFrame, folder: str, checkpoint: str, interval: str | None = None,
+                        rows_per_block: int = ROWS_PER_BLOCK):
+    """Number every record within its shard, going on from the counts that earlier micro-batches stored.
+
+    A shard's offsets must rise from one micro-batch to the next, as a topic delivers them.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = read_batch_outputs(batch.sparkSession, folder, "counts", SHARD_COUNTS)
+        before = stored.where(F.col("batch_id") < batch_id).groupBy(*SHARD).agg(F.sum("records").alias("before"))
+
+        def counted(b: DataFrame) -> DataFrame:
+            own = numeric_scan(b, SHARD, ["kafka_offset"], [Scan("own", "count", F.lit(1))], rows_per_block=rows_per_block)
+            seen = F.coalesce("before", F.lit(0)) + F.col("own")
+            return own.join(before, SHARD, "left").select(*COORDINATES, seen.alias("seen"))
+
+        def counts(b: DataFrame) -> DataFrame:
+            return b.groupBy(*SHARD).agg(F.count("*").alias("records")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+        batch_outputs(folder, {"counted": counted, "counts": counts})(batch, batch_id)
+
+    records = once_per_record(stream.select(*COORDINATES, "kafka_ts"), COORDINATES, "kafka_ts")
+    return with_trigger(records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), interval)
+
+
 def running_count_per_shard(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """For every record, how many records its shard (topic, partition) has delivered up to its offset."""
-    raw = read_table(spark, base, "sensor_lines").select("kafka_offset")
-    s = numeric_scan(_records(spark, base), ["topic", "kafka_partition"], ["kafka_offset"],
-                     [Scan("seen", "count", F.lit(1))], rows_per_block=rows_per_block,
-                     width=block_width(raw, F.col("kafka_offset"), rows_per_block))
-    return s.select(*COORDINATES, "seen")
+    """For every record, how many records its shard (topic, partition) has delivered up to its offset.
+
+    The counts are kept across runs: a later run counts only what has arrived since.
+    """
+    folder = job_folder(spark, "running_count_per_shard", table_path(base, "sensor_lines"))
+    run_to_completion(count_shards_stream(read_table_stream(spark, base, "sensor_lines"), f"{folder}/out",
+                                          f"{folder}/checkpoint", rows_per_block=rows_per_block))
+    return read_batch_outputs(spark, f"{folder}/out", "counted", COUNTED_OUT)
 
 
 def committed_topic_reader(spark: SparkSession, base: str) -> DataFrame:
