@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, numeric_scan
 from tidewater.operators.tasks import map_with_resource
 from tidewater.session import job_folder
+from tidewater.sinks import deliver_branches
 from tidewater.sources.tables import read_table, read_table_stream, table_path
 from tidewater.sources.topics import COORDINATES, distinct_topic_records, parse_reading
 from tidewater.streaming.runner import batch_outputs, once_per_record, read_batch_outputs, run_to_completion, with_trigger
@@ -69,11 +70,15 @@ def parse_and_increment(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------------------------- encodings
 
 def keyed_topic_records(spark: SparkSession, base: str) -> DataFrame:
-    """Records ready for a keyed topic: key = UTF-8 of the first comma field, value = UTF-8 of the line."""
+    """Records written to a keyed topic: key = UTF-8 of the first comma field, value = UTF-8 of the line.
+
+    The output has a folder per topic; :func:`write_to_topic` sends the same columns to a broker.
+    """
     r = _records(spark, base).where(F.col("msg_value").isNotNull())
-    return r.select(*COORDINATES,
-                    F.encode(F.substring_index("msg_value", ",", 1), "UTF-8").alias("key"),
-                    F.encode("msg_value", "UTF-8").alias("value"))
+    r = r.select(*COORDINATES,
+                 F.encode(F.substring_index("msg_value", ",", 1), "UTF-8").alias("key"),
+                 F.encode("msg_value", "UTF-8").alias("value"))
+    return deliver_branches(r, "topic", job_folder(spark, "keyed_topic_records", table_path(base, "sensor_lines")))
 
 
 def write_to_topic(df: DataFrame, servers: str, topic: str) -> None:
