@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["water_readings", "gauge_checks", "level_rules", "sensor_registry", "sensor_lines", "text_lines",
-          "traffic_records", "visit_log", "wave_frames", "product_ratings", "score_sheets", "surge_readings"]
+          "traffic_records", "visit_log", "wave_frames", "product_ratings", "score_sheets", "surge_readings",
+          "topic_log"]
 
 
 def data_dir(scale: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidewater.operators.scan import Scan, blocks_of, prefix_scan
-from tidewater.plans import readings
+from tidewater.plans import readings, streams
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),   # key, a third or more on one key
@@ -54,7 +54,7 @@ def test_late_rows_and_kept_rows_partition_the_records(spark):
     base = data_dir("sf0.001")
     records = readings.lateness_audit(spark, base).count()
     late = readings.late_rows(spark, base).count()
-    kept = readings.out_of_order_windows(spark, base).agg(F.sum("cnt")).first()[0]
+    kept = streams.out_of_order_windows(spark, base).agg(F.sum("cnt")).first()[0]
     fired = readings.allowed_lateness_windows(spark, base)
     final = fired.groupBy("id", "window_start").agg(F.max("cnt").alias("cnt")).agg(F.sum("cnt")).first()[0]
     assert final + late == records

@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-PLAN_MODULES = ["readings", "text", "visits", "scores", "topics", "frames", "streams"]
+PLAN_MODULES = ["readings", "text", "visits", "scores", "topics", "frames", "streams", "reports", "forecasts"]
 
 
 def find_job(name: str):

@@ -375,12 +375,6 @@ def ordered_stream_windows(spark: SparkSession, base: str, rows_per_block: int =
     return lateness.closed_window_counts(l, ["id"], 10000)
 
 
-def out_of_order_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """10 s window counts per sensor that wait 3 s for out-of-order rows."""
-    l = lateness.with_window_fate(_labelled(spark, base, 3000, rows_per_block), "ts", 10000)
-    return lateness.closed_window_counts(l, ["id"], 10000)
-
-
 def allowed_lateness_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """10 s window counts per sensor, emitted at the watermark and re-emitted per late row within 2 s."""
     l = lateness.with_window_fate(_labelled(spark, base, 3000, rows_per_block), "ts", 10000, 2000)
@@ -395,15 +389,6 @@ def late_rows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLO
     return _delivered(spark, base, late, "fate", "late_rows").drop("fate")
 
 
-def idle_tolerant_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Counts of even and odd levels per 10 s window, closed by the watermark over all partitions."""
-    r = _r(spark, base).where(F.col("vc").isNotNull()).withColumn("parity", F.pmod(F.col("vc"), F.lit(2)).cast("int"))
-    labelled = lateness.with_watermark_labels(r, "ts", 0, rows_per_block=rows_per_block,
-                                              width=_arrival_width(spark, base, rows_per_block))
-    l = lateness.with_window_fate(labelled, "ts", 10000)
-    return lateness.closed_window_counts(l, ["parity"], 10000).select("parity", "window_start", "window_end", "cnt")
-
-
 def event_time_timer(spark: SparkSession, base: str, delay_ms: int = 3000, after_ms: int = 5000) -> DataFrame:
     """Per sensor, one timer at ts + 5 s; fired while the stream runs when the final watermark reaches it."""
     r = _r(spark, base)

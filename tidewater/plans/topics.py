@@ -143,6 +143,28 @@ def committed_topic_reader(spark: SparkSession, base: str) -> DataFrame:
     return _records(spark, base).select(*COORDINATES, "kafka_ts", "msg_key", "msg_value")
 
 
+def committed_log_records(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """The messages of a full topic log that a read-committed reader delivers.
+
+    A message written in a transaction counts if its producer's next marker commits it;
+    others always count.  As with a live broker, delivery stops in each partition at the
+    first message of a transaction that is still open.  Markers are never delivered.
+    """
+    log = distinct_topic_records(read_table(spark, base, "topic_log")).withColumn("_back", -F.col("kafka_offset"))
+    in_transaction = F.col("producer_id").isNotNull()
+    producer = [*SHARD, "producer_id"]
+    ends = log.where("control is not null").groupBy(*producer).agg(F.max("kafka_offset").alias("_last"))
+    unfinished = log.where(in_transaction & F.col("control").isNull()).join(ends, producer, "left").where(
+        F.col("kafka_offset") > F.coalesce("_last", F.lit(-1)))
+    stable = unfinished.groupBy(*SHARD).agg(F.min("kafka_offset").alias("_stop"))
+    # Going backwards, the marker with the smallest offset so far is the next one after a message.
+    marker = F.when(F.col("control").isNotNull(), F.struct("kafka_offset", "control"))
+    resolved = numeric_scan(log.where(in_transaction), producer, ["_back"], [Scan("_end", "min", marker)], rows_per_block)
+    committed = resolved.where("control is null and _end.control = 'COMMIT'").drop("_end")
+    found = committed.unionByName(log.where(~in_transaction & F.col("control").isNull())).join(stable, SHARD, "left")
+    return found.where("_stop is null or kafka_offset < _stop").select(*COORDINATES, "kafka_ts", "producer_id", "msg_value")
+
+
 # --------------------------------------------------------------- stream jobs
 
 READING_OUT = StructType([
@@ -265,4 +287,13 @@ FROM t WHERE NOT (msg_value IS NOT NULL AND len(p) >= 3
 EXACTLY_ONCE_RELAY_SQL = _DISTINCT + """SELECT topic AS src_topic, kafka_partition AS src_partition,
   kafka_offset AS src_offset, msg_key, msg_value FROM d"""
 
+COMMITTED_LOG_RECORDS_SQL = """WITH d AS (SELECT DISTINCT * FROM topic_log),
+t AS (SELECT *, first_value(control IGNORE NULLS) OVER (PARTITION BY topic, kafka_partition, producer_id
+  ORDER BY kafka_offset ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS outcome FROM d),
+s AS (SELECT topic, kafka_partition, min(kafka_offset) AS stop FROM t
+  WHERE producer_id IS NOT NULL AND outcome IS NULL GROUP BY 1, 2)
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, producer_id, msg_value
+FROM t LEFT JOIN s USING (topic, kafka_partition)
+WHERE control IS NULL AND (producer_id IS NULL OR outcome = 'COMMIT') AND (stop IS NULL OR kafka_offset < stop)"""
+
 COMMITTED_TOPIC_READER_SQL = _DISTINCT + "SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_key, msg_value FROM d"

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text_forms import traffic_text
 from tidewater.operators.routing import place_by_partition, with_modulo_partition
-from tidewater.sources.tables import read_table
+from tidewater.session import job_folder
+from tidewater.sinks import deliver_branches
+from tidewater.sources.tables import read_table, table_path
 
 
 def minute_number(ts) -> F.Column:
@@ -40,9 +42,11 @@ def traffic_per_city_minute(spark: SparkSession, base: str) -> DataFrame:
 
 
 def traffic_topic_values(spark: SparkSession, base: str) -> DataFrame:
-    """Each traffic record as one text message value in its fixed text form."""
+    """Each traffic record as one text message in its fixed text form, written to the output topic ``traffic``."""
     t = read_table(spark, base, "traffic_records")
-    return t.select(traffic_text(F.col("user_id"), F.col("city_id"), F.col("traffic_time"), F.col("traffic")).alias("value"))
+    text = traffic_text(F.col("user_id"), F.col("city_id"), F.col("traffic_time"), F.col("traffic"))
+    folder = job_folder(spark, "traffic_topic_values", table_path(base, "traffic_records"))
+    return deliver_branches(t.select(F.lit("traffic").alias("topic"), text.alias("value")), "topic", folder).drop("topic")
 
 
 def partition_by_modulo(spark: SparkSession, base: str, n: int = 8) -> DataFrame:

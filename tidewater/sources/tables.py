@@ -46,6 +46,15 @@ SCHEMAS: dict[str, StructType] = {
         StructField("msg_key", BinaryType()),
         StructField("msg_value", StringType()),
     ]),
+    "topic_log": StructType([
+        StructField("topic", StringType()),
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("kafka_ts", TimestampType()),
+        StructField("producer_id", LongType()),
+        StructField("control", StringType()),
+        StructField("msg_value", StringType()),
+    ]),
     "text_lines": StructType([
         StructField("line_id", LongType()),
         StructField("path", StringType()),
@@ -88,6 +97,7 @@ RECORD_KEYS: dict[str, list[str]] = {
     "gauge_checks": ["seq"],
     "surge_readings": ["seq"],
     "sensor_lines": ["topic", "kafka_partition", "kafka_offset"],
+    "topic_log": ["topic", "kafka_partition", "kafka_offset"],
     "wave_frames": ["frame_id"],
 }
 

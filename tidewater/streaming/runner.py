@@ -80,6 +80,15 @@ def read_batch_outputs(spark: SparkSession, folder: str, name: str, schema: Stru
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The newest finished ``batch=N`` folder (with N below ``before``) of an output that each micro-batch writes whole."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    numbers = [int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found]
+    newest = max((n for n in numbers if before is None or n < before), default=None)
+    return None if newest is None else f"{folder}/batch={newest}"
+
+
 def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch_id") -> DataFrame:
     """From update-mode outputs tagged with their batch id, the latest row of every key."""
     from pyspark.sql import functions as F

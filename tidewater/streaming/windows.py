@@ -5,13 +5,21 @@ when the watermark (maximum event time seen in earlier micro-batches minus
 the delay) passes its end, and its state is then removed.  Rows behind the
 watermark are dropped without a side output; jobs that must keep or report
 them label rows with :mod:`tidewater.streaming.lateness` instead.
+
+:func:`closing_windows_stream` is for streams whose watermark must move with every row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.lateness import with_watermark_labels, with_window_fate
+from tidewater.operators.scan import ROWS_PER_BLOCK
+from tidewater.operators.windows import ms_ts
+from tidewater.streaming.lateness import MAXIMA
+from tidewater.streaming.runner import batch_outputs, latest_version, read_batch_outputs, with_trigger
+
 
 def event_time_window_counts(stream: DataFrame, keys: list[str], ts_ms: str, size: str, delay: str,
                              slide: str | None = None, value: str = "vc") -> DataFrame:
@@ -28,3 +36,53 @@ def session_counts(stream: DataFrame, keys: list[str], ts_ms: str, gap: str, del
     g = et.groupBy(*keys, F.session_window("_et", gap).alias("_s")).agg(
         F.count(F.lit(1)).alias("cnt"), F.sum(F.col(value).cast("long")).alias("total"))
     return g.select(*keys, F.col("_s.start").alias("window_start"), F.col("_s.end").alias("window_end"), "cnt", "total")
+
+
+def closing_windows_stream(stream: DataFrame, keys: str, folder: str, checkpoint: str, size_ms: int, delay_ms: int,
+                           interval: str | None = None, rows_per_block: int = ROWS_PER_BLOCK):
+    """Counts per key and tumbling window of ``ts``, each emitted by the micro-batch in which the watermark passes it.
+
+    ``keys`` are the key columns with their types, such as ``"id string"``.  The watermark
+    follows the newest ``ts`` of all arrivals, so input partitions that send nothing do not
+    hold windows open.  A micro-batch writes the windows that it closes, and those still
+    open, from which the next one goes on.
+    """
+    names = [k.split()[0] for k in keys.split(",")]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        maxima = read_batch_outputs(spark, folder, "maxima", MAXIMA).where(F.col("batch_id") < batch_id)
+        carried = maxima.agg(F.max("max_ts")).first()[0]
+        earlier = latest_version(spark, f"{folder}/windows", batch_id)
+
+        def windows(b: DataFrame) -> DataFrame:
+            rows = with_watermark_labels(b, "ts", delay_ms, rows_per_block=rows_per_block)
+            rows = rows.withColumn("wm", F.greatest("wm", F.lit(carried).cast("long") - (delay_ms + 1)))
+            counts = with_window_fate(rows, "ts", size_ms).where("fate <> 'dropped'").select(
+                *names, "_ws", F.lit(1).cast("long").alias("cnt"), F.col("vc").cast("long").alias("total"))
+            if earlier is not None:
+                counts = counts.unionByName(_windows(spark, keys, earlier).where("not closed").drop("closed"))
+            newest = max((n for n in (carried, b.agg(F.max("ts")).first()[0]) if n is not None), default=0)
+            return counts.groupBy(*names, "_ws").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total")).withColumn(
+                "closed", F.col("_ws") + size_ms <= newest - delay_ms)
+
+        def newest_time(b: DataFrame) -> DataFrame:
+            return b.agg(F.max("ts").alias("max_ts")).select(F.lit(batch_id).cast("long").alias("batch_id"), "max_ts")
+
+        batch_outputs(folder, {"windows": windows, "maxima": newest_time})(batch, batch_id)
+
+    return with_trigger(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), interval)
+
+
+def _windows(spark: SparkSession, keys: str, path: str) -> DataFrame:
+    schema = f"{keys}, _ws bigint, cnt bigint, total bigint, closed boolean"
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+def emitted_windows(spark: SparkSession, keys: str, folder: str, size_ms: int, open_too: bool = False) -> DataFrame:
+    """The windows that :func:`closing_windows_stream` has closed so far; with ``open_too`` also those still open."""
+    found = _windows(spark, keys, f"{folder}/windows").where("closed")
+    if open_too:
+        found = found.unionByName(_windows(spark, keys, latest_version(spark, f"{folder}/windows")).where("not closed"))
+    return found.select(*[k.split()[0] for k in keys.split(",")], ms_ts(F.col("_ws")).alias("window_start"),
+                        ms_ts(F.col("_ws") + size_ms).alias("window_end"), "cnt", "total")
