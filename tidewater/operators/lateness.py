@@ -54,22 +54,12 @@ def lateness_firings(labelled: DataFrame, keys: list[str], value: str = "vc", ti
 
     Firing 0 holds the on-time rows (only when there are some); firing k >= 1
     follows the k-th late-accepted row of the window in arrival order and
-    holds all on-time and late-accepted rows so far.  Late-accepted rows are
-    few (they must arrive within the lateness), so ranking them per window is
-    cheap.
+    holds all on-time and late-accepted rows so far.  One aggregate reduces the
+    on-time rows of a window to one and keeps only late rows apart; a running
+    sum over what is left gives the firings.
     """
-    on_time = (labelled.where(F.col("fate") == "on_time").groupBy(*keys, "_ws")
-               .agg(F.count(F.lit(1)).alias("_c0"), F.sum(F.col(value).cast("long")).alias("_t0")))
-    late = labelled.where(F.col("fate") == "late_accepted")
-    w = Window.partitionBy(*keys, "_ws").orderBy(time_col, tie)
-    late = late.select(*keys, "_ws",
-                       F.row_number().over(w).alias("firing"),
-                       F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cl"),
-                       F.sum(F.col(value).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_tl"))
-    first = on_time.select(*keys, "_ws", F.lit(0).alias("firing"), F.col("_c0").alias("cnt"), F.col("_t0").alias("total"))
-    later = (late.join(on_time, on=[*keys, "_ws"], how="left")
-             .select(*keys, "_ws", F.col("firing").cast("int").alias("firing"),
-                     (F.coalesce(F.col("_c0"), F.lit(0)) + F.col("_cl")).alias("cnt"),
-                     F.coalesce(F.col("_t0") + F.col("_tl"), F.col("_t0"), F.col("_tl")).alias("total")))
-    both = first.unionByName(later)
-    return both.select(*keys, ms_ts(F.col("_ws")).alias("window_start"), "firing", "cnt", "total")
+    arrival = F.when(F.col("fate") == "late_accepted", F.struct(time_col, tie))
+    steps = labelled.where(F.col("fate") != "dropped").groupBy(*keys, "_ws", arrival.alias("_late")).agg(*count_and_total(value))
+    so_far = Window.partitionBy(*keys, "_ws").orderBy(F.asc_nulls_first("_late")).rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select(*keys, ms_ts(F.col("_ws")).alias("window_start"), F.count("_late").over(so_far).cast("int").alias("firing"),
+                        F.sum("cnt").over(so_far).alias("cnt"), F.sum("total").over(so_far).alias("total"))
