@@ -187,6 +187,19 @@ def test_mix_keeps_documents_as_they_are(spark):
     assert mixing.mixed(table.limit(0)).count() == 0
 
 
+def test_a_tiny_source_does_not_shrink_the_mix(spark):
+    cells = [("a", "x", "p", 600_000), ("a", "y", "p", 200_000), ("b", "x", "p", 150_000), ("b", "y", "p", 50_000), ("new", "x", "p", 10)]
+    table = spark.createDataFrame(cells, "source STRING, lang STRING, topic STRING, tokens BIGINT")
+    found = {(r.source, r.lang): r.probability for r in mixing.chances(table, mixing.DEFAULT_TARGETS).collect()}
+    kept = Counter()
+    for source, lang, _, tokens in cells:
+        kept[source] += tokens * found[source, lang]
+        kept[lang] += tokens * found[source, lang]
+    assert found["new", "x"] == pytest.approx(1, rel=1e-3) and max(found.values()) <= 1
+    assert kept["x"] + kept["y"] == pytest.approx(600_000, rel=1e-3)
+    assert kept["a"] / kept["b"] == pytest.approx(4**0.7, rel=1e-3) and kept["x"] / kept["y"] == pytest.approx(3**0.8, rel=1e-3)
+
+
 # -------------------------------------------------------------------- repeats
 
 def test_repeats_equal_brute_force(spark, monkeypatch):

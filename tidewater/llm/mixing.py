@@ -3,8 +3,12 @@
 Documents fall into cells of source, language and topic.  Iterative proportional fitting
 scales the cells' tokens until the totals per source, per language and per topic all
 match their targets.  A cell's factor, divided by the largest one, is the probability
-with which its documents stay, so the expected totals have the target proportions and
-as much text as possible is kept.
+with which its documents stay, so the expected totals have the target proportions.
+
+Where that would keep less than ``LEAST_KEPT`` of the text, because some small cell has far
+less than its target, the total to keep is set to that share.  Values and cells that
+would need more than all of their text then stay whole, and the others are fitted to what
+remains, so no small source, language or topic decides how much of the corpus is kept.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ TOPIC_MARKS = {
 }
 # Targets: a weight per value, or an exponent for the natural shares (below 1 evens them out).
 DEFAULT_TARGETS: dict[str, Mapping[str, float] | float] = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+LEAST_KEPT = 0.6
 MAX_ROUNDS = 50
 TOLERANCE = 1e-4
 
@@ -52,30 +57,71 @@ def _target_shares(cells: DataFrame, name: str, target: Mapping[str, float] | fl
     return totals.select(name, (F.col("weight") / whole).alias(f"{name}_share"))
 
 
-def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> DataFrame:
-    """``cells`` (``DIMENSIONS`` and ``tokens``) with the ``factor`` that fits all targets.
+def _fitted(cells: DataFrame, most: float) -> DataFrame:
+    """``cells`` with factors of at most ``most`` that bring every value's tokens to its ``<name>_goal``.
 
     Each round scales every dimension once; the rounds end when no total is further than
-    ``TOLERANCE`` from its target, or after ``MAX_ROUNDS`` where targets contradict each other.
+    ``TOLERANCE`` from its goal, or after ``MAX_ROUNDS`` where goals contradict each other.
+    Cells that have reached ``most`` leave what is missing to the others of their value.
     """
-    for name in DIMENSIONS:
-        cells = cells.join(_target_shares(cells, name, targets[name]), name)
-    whole = cells.agg(F.sum("tokens")).first()[0] or 1
-    cells = cut(cells.withColumn("factor", F.lit(1.0)))
     for _ in range(MAX_ROUNDS):
         worst = F.lit(0.0)
         for name in DIMENSIONS:
-            now = cells.groupBy(name).agg((F.sum(F.col("tokens") * F.col("factor")) / whole).alias("now"))
-            ratio = F.when(F.col("now") > 0, F.col(f"{name}_share") / F.col("now")).otherwise(0.0)
-            cells = cells.join(now, name).withColumn("factor", F.col("factor") * ratio)
-            worst = F.greatest(worst, F.when(F.col("now") > 0, F.abs(ratio - 1)).otherwise(0.0))
-            cells = cells.withColumn("moved", worst).drop("now")
+            got, goal = F.col("tokens") * F.col("factor"), F.col(f"{name}_goal")
+            now = cells.groupBy(name).agg(
+                F.sum(got).alias("now"), F.sum(F.when(F.col("factor") >= most, got).otherwise(0.0)).alias("full"))
+            more = F.when(F.col("now") > F.col("full"), (goal - F.col("full")) / (F.col("now") - F.col("full"))).otherwise(1.0)
+            ratio = F.when(F.col("now") <= 0, 0.0).when(F.col("now") < goal, more).otherwise(goal / F.col("now"))
+            off = F.when(F.col("now") > 0, F.abs(goal / F.col("now") - 1)).otherwise(0.0)
+            cells = cells.join(now, name).withColumn("factor", F.least(F.lit(most), F.col("factor") * ratio))
+            cells = cells.withColumn("moved", F.greatest(worst, off)).drop("now", "full")
             worst = F.col("moved")
         cells = cut(cells)
         if (cells.agg(F.max("moved")).first()[0] or 0.0) <= TOLERANCE:
             break
         cells = cells.drop("moved")
-    return cells.select(*DIMENSIONS, "factor")
+    return cells.drop("moved")
+
+
+def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float]) -> DataFrame:
+    """``cells`` (``DIMENSIONS`` and ``tokens``) with the ``factor`` that fits all targets."""
+    whole = cells.agg(F.sum("tokens")).first()[0] or 1
+    for name in DIMENSIONS:
+        goals = _target_shares(cells, name, targets[name])
+        cells = cells.join(goals.select(name, (F.col(f"{name}_share") * whole).alias(f"{name}_goal")), name)
+    return _fitted(cut(cells.withColumn("factor", F.lit(1.0))), float("inf")).select(*DIMENSIONS, "tokens", "factor")
+
+
+def _reachable(cells: DataFrame, name: str, kept: float) -> DataFrame:
+    """``(name, <name>_goal)``: goals that sum to ``kept`` tokens, none above what the value has.
+
+    Values short of text get all of theirs; the others share the rest by their targets.
+    """
+    values = cut(cells.groupBy(name).agg(F.sum("tokens").alias("has"), F.sum(F.col("tokens") * F.col("factor")).alias("target")))
+    level = 0.0
+    while True:
+        short = F.col("has") <= F.col("target") * level
+        held, rest = values.agg(F.sum(F.when(short, F.col("has"))), F.sum(F.when(~short, F.col("target")))).first()
+        higher = (kept - (held or 0)) / rest if rest else level
+        if higher <= level * (1 + 1e-9):
+            return values.select(name, F.least("has", F.col("target") * level).alias(f"{name}_goal"))
+        level = higher
+
+
+def chances(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | float],
+            least_kept: float = LEAST_KEPT) -> DataFrame:
+    """The ``probability`` with which documents of each cell stay.
+
+    At least ``least_kept`` of the tokens of all cells with a target above zero are kept.
+    """
+    cells = raked(cells, targets).where("factor > 0")
+    largest, wanted, has = cells.agg(F.max("factor"), F.sum(F.col("tokens") * F.col("factor")), F.sum("tokens")).first()
+    if not has or wanted / largest >= least_kept * has:
+        return cells.select(*DIMENSIONS, (F.col("factor") / (largest or 1.0)).alias("probability"))
+    goals = [_reachable(cells, name, least_kept * has) for name in DIMENSIONS]
+    for name, goal in zip(DIMENSIONS, goals):
+        cells = cells.join(goal, name)
+    return _fitted(cut(cells.withColumn("factor", F.lit(1.0))), 1.0).select(*DIMENSIONS, F.col("factor").alias("probability"))
 
 
 def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float] = DEFAULT_TARGETS, *,
@@ -96,10 +142,7 @@ def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float] =
         F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("bigint").alias("tokens"),
         ((F.xxhash64(F.col(id_column), F.lit(seed)) / 2.0**64) + 0.5).alias("draw"))
     cells = cut(marked.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    factors = stored(raked(cells, targets), "mixing")
-    largest = factors.agg(F.max("factor")).first()[0] or 1.0
-    chances = factors.withColumn("probability", F.col("factor") / largest).drop("factor")
-    return marked.join(chances, list(DIMENSIONS)).where("draw < probability").select(
+    return marked.join(stored(chances(cells, targets), "mixing"), list(DIMENSIONS)).where("draw < probability").select(
         "row", *DIMENSIONS, "tokens", "probability")
 
 
