@@ -50,6 +50,16 @@ def test_main_text_is_the_article_alone():
     assert [main_text.main_text(h) for h in (None, "", "   ", "<nav>x</nav>", "just text", "<p>cut<b")] == ["", "", "", "", "just text", "cut"]
 
 
+def test_ratios_decide_where_markup_disagrees():
+    story = "".join(f"<p>{'Running text of the story. ' * 8}</p>" for _ in range(4))
+    links = "".join(f'<li><a href="/{i}">Link {i}</a></li>' for i in range(8))
+    beside = main_text.main_text(f"<body><article><a href=x>Teaser</a></article><div><ul>{links}</ul></div><div>{story}</div>")
+    assert beside.startswith("Running") and beside.endswith("story.")
+    for unnamed in (f"<ul>{links}</ul>", f"<div><ul>{links}</ul></div>"):
+        inside = main_text.main_text(f"<main><h1>Head</h1>{unnamed}<div>{story}</div><section><p>Short end.</p></section></main>")
+        assert inside.startswith("Head Running") and inside.endswith("story. Short end.")
+
+
 # ------------------------------------------------------------------- licences
 
 def test_licences_in_lines_paragraphs_and_texts():

@@ -5,12 +5,14 @@ block-level tags).  A block's ratio is its text length over the tags it holds; m
 and link lists have low ratios, running text has high ones.  The ratios are smoothed
 with a Gaussian, split into a low and a high cluster, and the regions of the page that
 hold high blocks are its content.  Inside a content region short paragraphs and
-headings stay, whatever their own ratio.
+headings stay, whatever their own ratio.  ``<article>`` and ``<main>`` only add weight:
+their blocks count more, and around high blocks they keep short regions that are not links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,6 +31,9 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
 CONTAINERS = frozenset(("body", "div", "section", "td"))
+LISTS = frozenset(("ul", "ol"))
+# How much more a ratio counts inside an article.
+ARTICLE_WEIGHT = 2.0
 # Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|"
@@ -38,23 +43,30 @@ UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(region, text, tags)`` per block; regions number the page's containers."""
+    """Collects ``(region, text, tags, linked)`` per block; regions number the page's containers.
+
+    ``linked`` is the share of link text; ``articles`` has the outermost article of each region in one.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, str, int]] = []
-        self.articles: set[int] = set()
+        self.blocks: list[tuple[int, str, int, float]] = []
+        self.articles: dict[int, int] = {}
         self._open: list[tuple[str, bool, int]] = [("", False, 0)]
         self._regions = 0
         self._text: list[str] = []
         self._tags = 0
+        self._in_link = False
+        self._linked = 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self._text).split())
+        whole = "".join(self._text)
+        text = " ".join(whole.split())
         if text:
-            self.blocks.append((self._open[-1][2], text, self._tags))
+            self.blocks.append((self._open[-1][2], text, self._tags, self._linked / len(whole)))
             self._tags = 0
         self._text.clear()
+        self._in_link, self._linked = False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -64,6 +76,8 @@ class _Blocks(HTMLParser):
         self._tags += 1
         if tag in VOID:
             return
+        if tag == "a":
+            self._in_link = True
         if tag == "body":
             del self._open[1:]
         _, skipped, region = self._open[-1]
@@ -71,11 +85,11 @@ class _Blocks(HTMLParser):
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         furniture = tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(marks))
         skip = skipped or tag in SKIPPED or furniture or (tag == "header" and not in_article)
-        if tag in ARTICLES or (tag in CONTAINERS and not in_article):
+        if tag in ARTICLES or tag in CONTAINERS or (tag in LISTS and in_article):
             self._regions += 1
+            if tag in ARTICLES or in_article:
+                self.articles[self._regions] = self.articles.get(region, self._regions)
             region = self._regions
-            if tag in ARTICLES:
-                self.articles.add(region)
         elif skip == skipped and (tag in INLINE or tag in ("p", "li")):
             return  # it changes nothing, and its end tag is often missing
         self._open.append((tag, skip, region))
@@ -84,6 +98,8 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self.end_block()
         self._tags += 1
+        if tag == "a":
+            self._in_link = False
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth][0] == tag:
                 self.end_block()
@@ -93,6 +109,7 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][1]:
             self._text.append(data)
+            self._linked += len(data) * self._in_link
 
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -125,12 +142,17 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for _, text, tags in blocks])
+    articles = parser.articles
+    ratios = np.array([len(text) / max(tags, 1) * (ARTICLE_WEIGHT if region in articles else 1.0)
+                       for region, text, tags, _ in blocks])
     chosen = high_cluster(smoothed(ratios, sigma))
-    regions = {region for (region, _, _), high in zip(blocks, chosen) if high}
-    if parser.articles.intersection(region for region, _, _ in blocks):
-        regions = parser.articles  # the page says itself where its articles are
-    return " ".join(text for region, text, _ in blocks if region in regions)
+    regions = {block[0] for block, high in zip(blocks, chosen) if high}
+    around = {articles[region] for region in regions if region in articles}
+    plain: Counter[int] = Counter()
+    for region, text, _, linked in blocks:
+        plain[region] += len(text) * (0.5 - linked)
+    regions |= {region for region, article in articles.items() if article in around and plain[region] > 0}
+    return " ".join(block[1] for block in blocks if block[0] in regions)
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
