@@ -69,6 +69,15 @@ def test_licences_in_lines_paragraphs_and_texts():
     assert [licences.licences_in(t) for t in (None, "", "licence", "The licence fee went up again this year.")] == [[]] * 4
 
 
+def test_licences_inside_longer_lines():
+    found = lambda text: [m["licence"] for m in licences.licences_in(text)]
+    assert found("This project is released under the MIT License.") == ["MIT"]
+    assert found("Copyright 2019 Example Authors. Licensed under the Apache License, Version 2.0. See the file LICENSE "
+                 "for details.") == ["Apache-2.0"]
+    both = " and more words ".join(licences.TEMPLATES[name][-1] for name in ("MIT", "GPL-3.0"))
+    assert found(f"Some words before {both} and some after") == ["GPL-3.0", "MIT"]
+
+
 # ------------------------------------------------------------------- language
 
 def test_languages_of_held_out_texts(spark):

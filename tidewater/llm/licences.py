@@ -3,12 +3,19 @@
 Text is normalised (lower case, words of letters and digits) and compared with licence
 templates by the Dice coefficient of their word bigrams.  Two sets can only be as similar
 as their sizes allow, so a template whose size is out of bounds is never compared.
+
+Lines, paragraphs and the whole text are compared, and for notices inside longer passages
+also windows of each template's length.  A window starts only at a bigram of its template,
+and only where enough of them follow.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import cache
 from itertools import groupby
 
@@ -79,11 +86,27 @@ def dice(a: Counter, b: Counter) -> float:
     return 2 * (a & b).total() / total if total else 0.0
 
 
+@cache
+def _all_templates() -> list[tuple[str, Counter]]:
+    """Every template's licence and bigrams."""
+    return [(name, bigrams(WORD.findall(text.lower()))) for name, texts in TEMPLATES.items() for text in texts]
+
+
+@cache
+def _templates_with() -> dict[tuple[str, str], list[int]]:
+    """The numbers of the templates that hold a bigram."""
+    found = defaultdict(list)
+    for number, (_, pairs) in enumerate(_all_templates()):
+        for pair in pairs:
+            found[pair].append(number)
+    return dict(found)
+
+
 @cache
 def _templates(size: int, least: float) -> list[tuple[str, Counter]]:
     """The templates that a passage of ``size`` bigrams can match: those of similar size."""
-    found = [(name, bigrams(WORD.findall(text.lower()))) for name, texts in TEMPLATES.items() for text in texts]
-    return [(name, pairs) for name, pairs in found if 2 * min(size, pairs.total()) >= least * (size + pairs.total())]
+    return [(name, pairs) for name, pairs in _all_templates()
+            if 2 * min(size, pairs.total()) >= least * (size + pairs.total())]
 
 
 def best_licence(words: list[str], least: float = MIN_DICE) -> tuple[str, float] | None:
@@ -96,14 +119,55 @@ def best_licence(words: list[str], least: float = MIN_DICE) -> tuple[str, float]
     return (name, -score) if -score >= least else None
 
 
+def _windows(words: list[str], places: list[int], least: float) -> Iterator[tuple[float, int, int, str]]:
+    """``(similarity, start, end, licence)`` of the windows that match; ``places`` has the known bigrams."""
+    hits = defaultdict(list)
+    for place in places:
+        for number in _templates_with()[words[place], words[place + 1]]:
+            hits[number].append(place)
+    for number, starts in hits.items():
+        name, template = _all_templates()[number]
+        size = template.total()
+        needed = max(math.ceil(least * size - 1e-9), 1)
+        for start, last in zip(starts, starts[needed - 1:]):
+            if last - start < size:
+                end = min(start + size + 1, len(words))
+                score = dice(bigrams(words[start:end]), template)
+                if score >= least:
+                    yield score, start, end, name
+
+
 def licences_in(text: str | None, least: float = MIN_DICE) -> list[dict]:
-    """Licences stated by a line, a paragraph or the whole text, each with its best similarity, by name."""
+    """Licences that a text or any passage in it states, each with its best similarity, by name.
+
+    Of similar licences that match the same words, only the closest counts.
+    """
     lines = [WORD.findall(line) for line in (text or "").lower().split("\n")]
-    paragraphs = [[w for line in part for w in line] for filled, part in groupby(lines, key=bool) if filled]
+    words = [w for line in lines for w in line]
+    known = _templates_with()
+    places = [place for place, pair in enumerate(zip(words, words[1:])) if pair in known]
+    if not places:
+        return []
+    spans, end = {(0, len(words))}, 0
+    for filled, part in groupby(lines, key=bool):
+        first = end
+        for line in part:
+            spans.add((end, end + len(line)))
+            end += len(line)
+        if filled:
+            spans.add((first, end))
+    matches = list(_windows(words, places, least))
+    for start, end in spans:
+        # Fewer known bigrams than this cannot reach the similarity with any template.
+        if bisect_left(places, end - 1) - bisect_left(places, start) >= least / (2 - least) * (end - start - 1) - 1e-9:
+            if match := best_licence(words[start:end], least):
+                matches.append((match[1], start, end, match[0]))
     found: dict[str, float] = {}
-    for words in (*lines, *paragraphs, [w for line in lines for w in line]):
-        if match := best_licence(words, least):
-            found[match[0]] = max(match[1], found.get(match[0], 0.0))
+    taken = bytearray(len(words))
+    for score, start, end, name in sorted(matches, key=lambda m: (-m[0], m[1] - m[2], m[3], m[1])):
+        if 2 * taken.count(1, start, end) <= end - start:
+            taken[start:end] = b"\1" * (end - start)
+            found[name] = max(score, found.get(name, 0.0))
     return [{"licence": name, "score": score} for name, score in sorted(found.items())]
 
 
