@@ -78,6 +78,20 @@ def test_licences_inside_longer_lines():
     assert found(f"Some words before {both} and some after") == ["GPL-3.0", "MIT"]
 
 
+def test_each_notice_gets_its_own_licence():
+    notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+              "later version.")
+    cases = {"GPL-2.0": ("program", "", "2"), "GPL-3.0": ("program", "", "3"), "LGPL-2.1": ("library", "Lesser ", "2.1"),
+             "LGPL-3.0": ("library", "Lesser ", "3"), "AGPL-3.0": ("program", "Affero ", "3")}
+    texts = [(name, notice.format(*parts)) for name, parts in cases.items()]
+    texts += [(name, text) for name, several in licences.TEMPLATES.items() for text in several]
+    texts += [("BSD-3-Clause", licences.TEMPLATES["BSD-3-Clause"][1].replace("the copyright holder nor", "Example Inc. nor"))]
+    for name, text in texts:
+        for whole in (text, f"Copyright 2019 Example Authors. {text} More words follow."):
+            assert [m["licence"] for m in licences.licences_in(whole)] == [name], whole
+
+
 # ------------------------------------------------------------------- language
 
 def test_languages_of_held_out_texts(spark):
