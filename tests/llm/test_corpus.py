@@ -134,6 +134,14 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_repeated_rows_take_no_neighbours_away(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(40, 8)))]
+    once, often = (spark.createDataFrame(r, "vec_id BIGINT, embedding ARRAY<DOUBLE>").coalesce(1) for r in (rows, rows * 6))
+    found = [sorted(map(tuple, neighbours.nearest(t, F.col("vec_id") % 10 == 0).collect())) for t in (once, often)]
+    assert len(found[0]) == 20 and found[0] == found[1]
+
+
 # ---------------------------------------------------------------- near copies
 
 def test_every_pair_within_four_bits_shares_a_key():

@@ -31,19 +31,22 @@ FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack ``(id, vector)`` rows into blocks of equal dimension."""
-    waiting: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
+    """Pack ``(id, vector)`` rows into blocks of equal dimension; a row is in a block only once.
+
+    Repeats within a block would take the places of other rows among its k best.
+    """
+    waiting: dict[int, dict[tuple[int, bytes], None]] = defaultdict(dict)
 
     def packed(size: int) -> pa.RecordBatch:
         ids, vectors = zip(*waiting.pop(size))
         return pa.RecordBatch.from_pydict(
             {"size": pa.array([size], pa.int32()), "ids": [np.array(ids, np.int64).tobytes()],
-             "vectors": [np.array(vectors, np.float64).tobytes()]})
+             "vectors": [b"".join(vectors)]})
 
     for batch in batches:
         for key, vector in zip(batch.column(0).to_pylist(), batch.column(1)):
-            values = vector.values.to_numpy(zero_copy_only=False)
-            waiting[len(values)].append((key, values))
+            values = vector.values.to_numpy(zero_copy_only=False) + 0.0  # -0.0 becomes 0.0
+            waiting[len(values)][key, values.tobytes()] = None
             if len(waiting[len(values)]) == BLOCK:
                 yield packed(len(values))
     for size in list(waiting):
@@ -93,8 +96,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, *, id_column: str
 
     Ranks start at 1 and ties go to the smaller id; with fewer other rows, all are returned.
     Vectors that are null, empty or zero, or that hold a null or non-finite number, take no
-    part, and only vectors of the query's dimension compare with it.  Repeated ids count as
-    the same row.
+    part, and only vectors of the query's dimension compare with it.  Rows that repeat an id
+    and its vector count as one.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = (F.size(vector) > 0) & F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) \
