@@ -195,6 +195,17 @@ def test_archives_return_every_page(spark, tmp_path):
     assert rows[1].payload_digest == rows[3].payload_digest == archives.payload_digest(b"same")
 
 
+def test_archives_keep_every_payload_of_repeated_and_missing_ids(spark, tmp_path):
+    pages = spark.createDataFrame(
+        [(1, "a", b"same"), (2, "b", b"same"), (2, "b", b"own"), (None, "c", b"same"), (None, "d", b"alone"),
+         (None, "e", b"pair"), (None, "f", b"pair")], "page_id BIGINT, url STRING, payload BINARY")
+    rows = archives.read_archives(archives.write_archives(pages, str(tmp_path))).collect()
+    found = {(r.url, r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in rows}
+    assert len(rows) == 7 and found == {
+        ("a", 1, None, b"same"), ("b", 2, 1, None), ("b", 2, None, b"own"), ("c", None, 1, None), ("d", None, None, b"alone"),
+        ("e", None, None, b"pair"), ("f", None, None, b"pair")}
+
+
 def test_directory_of_a_package_with_64_bit_entries():
     target = io.BytesIO()
     page = {"page_id": 1, "url": "u", "payload": b"text", "refers_to": None}

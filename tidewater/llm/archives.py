@@ -46,7 +46,7 @@ def record(page: dict, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "response" if page["refers_to"] is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page['page_id']}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page['page_id'] is None else page['page_id']}>",
         "WARC-Date": date,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -147,7 +147,8 @@ def parsed(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = next(int(h.split(b":")[1]) for h in http.split(b"\r\n") if h.lower().startswith(b"content-length:"))
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").rstrip(">")) if name in fields else None
+    number = lambda name: fields.get(name, "").removeprefix("<urn:page:").rstrip(">")
+    page = lambda name: int(number(name)) if number(name) else None
     return {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "payload_bytes": length,
             "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "record_type": fields["WARC-Type"],
             "refers_to": page("WARC-Refers-To"), "payload": payload if fields["WARC-Type"] == "response" else None}
@@ -172,14 +173,18 @@ def write_archives(pages: DataFrame, folder: str, *, min_revisit_bytes: int = 0)
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     id is stored and the others refer to it.  A null payload is stored as an empty one.
+    Ids may repeat or be null: a page refers to another only for the payload that both have.
     A task that runs again writes new files, and only those of the run that counted are returned.
     """
     target = _uri(folder)
     payload = F.coalesce("payload", F.lit(b""))
-    marks = cut(pages.select("page_id", F.sha1(payload).alias("sha1"), F.length(payload).alias("bytes")))
+    pages = pages.select("page_id", "url", "payload", F.sha1(payload).alias("sha1"), F.length(payload).alias("bytes"))
+    marks = cut(pages.select("page_id", "sha1", "bytes"))
     first = marks.where(F.col("bytes") >= min_revisit_bytes).groupBy("sha1", "bytes").agg(
         F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    revisits = marks.join(first, ["sha1", "bytes"]).where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = marks.join(first, ["sha1", "bytes"]).where("refers_to is not null and not page_id <=> refers_to").select(
+        F.col("page_id").alias("copy_id"), F.col("sha1").alias("copy_sha1"), F.col("bytes").alias("copy_bytes"),
+        "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(target)
@@ -191,7 +196,8 @@ def write_archives(pages: DataFrame, folder: str, *, min_revisit_bytes: int = 0)
                 write_package(stream, (page for part in ((row,), rows) for page in part))
             yield pa.RecordBatch.from_pydict({"package": [f"{target}/{name}"]})
 
-    joined = pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    same = F.expr("page_id <=> copy_id and sha1 = copy_sha1 and bytes = copy_bytes")
+    joined = pages.join(revisits, same, "left").select("page_id", "url", "payload", "refers_to")
     return cut(joined.mapInArrow(write, "package string"))
 
 
