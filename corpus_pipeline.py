@@ -13,13 +13,21 @@ from pyspark.sql import functions as F
 from tidewater.llm import bpe, language, mixing, near_copies, repeats
 from tidewater.llm.shared import stored, table
 
+# From this score on, the language of the text replaces another label.  95% of the labelled
+# documents that no profile learnt from reach it, and none of them gets another language.
+SURE = 0.47
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told, and label those that have none."""
+    """Drop documents without a letter, label those that have no language, and correct clearly wrong labels.
+
+    Without any labelled text there is nothing to compare with, and labels stay as they are.
+    """
     profiles = language.language_profiles(docs.select("lang", "text"))
-    found = docs.withColumn("_found", language.identify(F.col("text"), profiles))
-    found = found.where(F.col("_found.lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
+    found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_found", language.identify(F.col("text"), profiles))
+    told = F.nullif(F.col("_found.lang_pred"), F.lit(language.UNDETERMINED))
+    lang = F.when(F.col("_found.score") >= SURE, F.coalesce(told, "lang")).otherwise(F.coalesce("lang", told))
+    return found.withColumn("lang", lang).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewater.llm import (archives, bpe, language, licences, links, main_text, mixing, near_copies, neighbours, quality,
                            repeats)
 
@@ -288,3 +289,15 @@ def test_bad_hosts_lose_their_good_documents(spark):
     kept = Counter(rows[r.doc_id][0] for r in quality.quality_verdicts(table).collect() if r.kept)
     assert (kept["good"], kept["bad"], kept["few"], kept[None]) == (37, 0, 1, 1)
     assert quality.quality_verdicts(table.limit(0)).count() == 0
+
+
+# ------------------------------------------------------------------- pipeline
+
+def test_languages_are_told_and_corrected_but_no_text_is_lost(spark):
+    english, german = "the level of the water and the river", "der stand und die fluten des flusses"
+    texts = [(english, "en")] * 9 + [(german, "de")] * 9 + [(german, "en"), (english, None), ("12 ?!", "en"), (None, "en")]
+    table = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING, lang STRING")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, table, "").collect()}
+    assert found == {**{i: "en" if i < 9 else "de" for i in range(18)}, 18: "de", 19: "en"}
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 20
