@@ -31,10 +31,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = near_copies.near_copy_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Ids may be null or repeat: a row is known by a hash of its id and text, and one without an
+    id is kept only where its group has no other.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_copies.near_copy_groups(rows, id_column="_row", carried=["doc_id"])
+    order = F.struct(F.col("carried.doc_id").isNull(), "carried.doc_id", F.col("doc_id").alias("_row"))
+    first = groups.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

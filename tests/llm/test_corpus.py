@@ -301,3 +301,12 @@ def test_languages_are_told_and_corrected_but_no_text_is_lost(spark):
     assert found == {**{i: "en" if i < 9 else "de" for i in range(18)}, 18: "de", 19: "en"}
     unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == 20
+
+
+def test_one_document_of_each_group_whatever_the_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (words(rng, 300) for _ in range(5))
+    rows = [(None, a), (None, b), (5, c), (5, d), (7, e), (6, e), (None, e), (6, e), (None, b)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    found = corpus_pipeline.one_of_each_group(spark, table, "").collect()
+    assert Counter(map(tuple, found)) == Counter([(None, a), (None, b), (5, c), (5, d), (6, e)])

@@ -19,6 +19,7 @@ in all, one of these holds, and each has its keys:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 from itertools import combinations
 
@@ -134,19 +135,23 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                     shingle_words: int = 4) -> DataFrame:
+                     shingle_words: int = 4, carried: Sequence[str] = ()) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (signed) and ``component_id``.
 
+    Columns named in ``carried`` come along in a struct of that name.
+
     ``component_id`` is the smallest id among all documents reachable over links.  Equal
     fingerprints count as one node, so a group of exact copies costs one comparison however
     large it is.  Null and wordless texts have fingerprint 0 and are linked like any other.
     """
+    more = [F.struct(*carried).alias("carried")] if carried else []
     marked = cut(docs.select(F.col(id_column).alias("doc_id"),
-                             fingerprint_column(F.col(text_column), shingle_words).alias("fingerprint")))
+                             fingerprint_column(F.col(text_column), shingle_words).alias("fingerprint"), *more))
     prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     labels = component_labels(fingerprint_links(prints))
     named = cut(prints.join(labels, "node", "left").select("fingerprint", F.coalesce("label", "node").alias("component_id")))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", *(["carried"] if carried else []))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
