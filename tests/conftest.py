@@ -36,8 +36,7 @@ def spark() -> SparkSession:
                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    s.conf.set("spark.tidewater.jobFolder", os.path.join(scratch, "checkpoints"))
     yield s
 
 

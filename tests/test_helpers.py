@@ -127,3 +127,16 @@ def test_topic_reader_options_and_stream_sources(spark):
     assert "kafka.isolation.level" not in kafka_options("b:1", "t", committed=False)
     numbers = rate_numbers(spark, 10)
     assert numbers.isStreaming and numbers.columns == ["id"]
+
+
+def test_a_local_session_without_a_shared_folder_runs_streaming_jobs(tmp_tables):
+    """In a process of its own, as the folder is fixed when a session starts."""
+    import os
+    import subprocess
+    import sys
+    from conftest import data_dir
+    code = ("from tidewater.session import build_session; from tidewater.plans.streams import resumable_word_count;"
+            f"print('words', resumable_word_count(build_session('local[2]', 2), {data_dir('sf0.001')!r}).count())")
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, cwd=tmp_tables,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert "words" in done.stdout, done.stderr[-2000:]

@@ -2,7 +2,8 @@
 
 Jobs never pick a machine-local folder on a cluster.  Everything durable
 (stream checkpoints, lineage cuts, job outputs) lives under the folder the
-cluster names in ``spark.checkpoint.dir``.
+cluster names in ``spark.checkpoint.dir``.  That setting is fixed when a session
+starts; ``spark.tidewater.jobFolder`` names another folder and can change at any time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+JOB_FOLDER_KEY = "spark.tidewater.jobFolder"
 
 # Part of every job folder name; raised when a job's state or output layout changes,
 # so a new version never resumes from an incompatible checkpoint.
@@ -44,16 +46,17 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``.  Only a local session without the
-    setting gets a fresh private folder; a cluster session without it is an
-    error, because a machine-local folder would not survive a lost executor.
+    ``spark.tidewater.jobFolder`` if set, else ``spark.checkpoint.dir``.  Only a local session
+    with neither gets a fresh private folder; a cluster session with neither is an error,
+    because a machine-local folder would not survive a lost executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    root = (spark.conf.get(JOB_FOLDER_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
+            or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None))
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running durable jobs")
         root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        spark.conf.set(JOB_FOLDER_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
