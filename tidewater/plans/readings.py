@@ -582,18 +582,21 @@ def sensor_alert_feed(spark: SparkSession, base: str, rows_per_block: int = ROWS
     return th.unionByName(jp)
 
 
-def _river_of_readings(spark: SparkSession, base: str, rows_per_block: int) -> DataFrame:
+def with_river(rows: DataFrame, registry: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Readings with the river of the registry entry valid at their event time; unregistered ones left out."""
-    reg = _registry(spark, base)
     pick = Window.partitionBy("id", "registered_at").orderBy(F.col("river").asc_nulls_last(),
                                                             F.col("site").asc_nulls_last())
-    reg = reg.withColumn("_k", F.row_number().over(pick)).where(F.col("_k") == 1).select("id", "registered_at", "river")
+    reg = registry.withColumn("_k", F.row_number().over(pick)).where(F.col("_k") == 1).select("id", "registered_at", "river")
     reg = reg.withColumn("_found", F.lit(True))
-    j = as_of(_r(spark, base), reg, ["id"], F.col("ts") * 1000, F.unix_micros("registered_at"), ["river", "_found"],
-              "seq", rows_per_block=rows_per_block, width=_event_width(spark, base, rows_per_block, 1000))
+    j = as_of(rows, reg, ["id"], F.col("ts") * 1000, F.unix_micros("registered_at"), ["river", "_found"],
+              "seq", rows_per_block=rows_per_block, width=width)
     return j.where(F.col("_found")).drop("_found")
 
 
+def _river_of_readings(spark: SparkSession, base: str, rows_per_block: int) -> DataFrame:
+    return with_river(_r(spark, base), _registry(spark, base), rows_per_block, _event_width(spark, base, rows_per_block, 1000))
+
+
 def river_hourly_levels(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Hourly level statistics per river, each record joined to the registry entry valid at its event time."""
     j = _river_of_readings(spark, base, rows_per_block)

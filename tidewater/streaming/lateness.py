@@ -5,7 +5,7 @@ between micro-batches.  To route late rows and re-fire windows, each
 micro-batch is labelled in ``foreachBatch``: the rows' watermark is the
 larger of the carried maximum event time of all earlier batches and the
 running maximum inside the batch (in arrival order), minus the delay and
-1 ms.  Each batch stores its own maximum next to its labelled rows, both
+1 ms.  Each batch stores the maximum so far next to its labelled rows, both
 written once per batch id, so a replayed batch finds the same carry and
 writes nothing twice.  Windows, late outputs and firings are then computed
 from the labelled table with :mod:`tidewater.operators.lateness`.
@@ -18,31 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.operators.lateness import with_watermark_labels
-from tidewater.streaming.runner import batch_outputs, read_batch_outputs, with_trigger
-
-MAXIMA = StructType([StructField("batch_id", LongType()), StructField("max_ts", LongType())])
+from tidewater.streaming.runner import NEWEST, read_batch_outputs, stateful_batches, with_trigger
 
 
 def label_batches(folder: str, ts_ms: str, delay_ms: int, time_col: str = "pt", tie: str = "seq"):
-    """A ``foreachBatch`` function writing ``labelled`` rows (with ``wm``) and per-batch ``maxima``."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = read_batch_outputs(spark, folder, "maxima", MAXIMA).where(F.col("batch_id") < batch_id)
-        carried = earlier.agg(F.max("max_ts")).first()[0]
-
-        def labelled(b: DataFrame) -> DataFrame:
-            inside = with_watermark_labels(b, ts_ms, delay_ms, time_col, tie)
-            if carried is None:
-                return inside
-            return inside.withColumn("wm", F.greatest(F.col("wm"), F.lit(int(carried) - delay_ms - 1)))
-
-        def maxima(b: DataFrame) -> DataFrame:
-            return b.agg(F.max(ts_ms).alias("max_ts")).select(F.lit(batch_id).cast("long").alias("batch_id"), "max_ts")
+    """A ``foreachBatch`` function writing ``labelled`` rows, each with the watermark ``wm`` it met."""
 
-        batch_outputs(folder, {"labelled": labelled, "maxima": maxima})(batch, batch_id)
+    def labelled(batch: DataFrame, batch_id: int, earlier: int | None, newest: int | None) -> dict[str, DataFrame]:
+        rows = with_watermark_labels(batch, ts_ms, delay_ms, time_col, tie)
+        return {"labelled": rows.withColumn("wm", F.greatest("wm", F.lit(earlier).cast("long") - (delay_ms + 1)))}
 
-    return run
+    return stateful_batches(folder, labelled, NEWEST, ts_ms)
 
 
 def label_stream(stream: DataFrame, folder: str, checkpoint: str, ts_ms: str = "ts", delay_ms: int = 3000,

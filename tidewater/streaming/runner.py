@@ -16,6 +16,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# The output in which each micro-batch stores the newest event time so far.
+NEWEST = "newest"
+
+
 def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """``availableNow`` when ``interval`` is None, else a processing-time trigger every ``interval``."""
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
@@ -89,6 +93,40 @@ def latest_version(spark: SparkSession, folder: str, before: int | None = None)
     return None if newest is None else f"{folder}/batch={newest}"
 
 
+def newest_time(spark: SparkSession, folder: str, before: int) -> int | None:
+    """The newest event time (ms) of all micro-batches before one, as the last of them stored it."""
+    version = latest_version(spark, f"{folder}/{NEWEST}", before)
+    return None if version is None else spark.read.schema("max_ts bigint").parquet(version).first()[0]
+
+
+def stateful_batches(folder: str, step: Callable[[DataFrame, int, int | None, int | None], dict[str, DataFrame]],
+                     state: str, ts_ms: str = "ts") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function whose micro-batches go on from what the one before left in the output ``state``.
+
+    ``step`` takes the batch, its id, the newest event time of all earlier batches and the newest
+    of all so far, and returns the outputs.  A batch reads the latest state and time only, so it
+    costs the same however long the stream has run; a batch repeated after a failure starts from
+    the same state again.  Of the states that a run has written, it removes all but the last two.
+    """
+    written: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        earlier = newest_time(spark, folder, batch_id)
+        newest = max((n for n in (earlier, batch.agg({ts_ms: "max"}).first()[0]) if n is not None), default=None)
+        outputs = step(batch, batch_id, earlier, newest)
+        paths = [f"{folder}/{name}/batch={batch_id}" for name in (state, NEWEST)]
+        written.extend(path for path in paths if not _fs_exists(spark, f"{path}/_SUCCESS"))
+        outputs[NEWEST] = spark.createDataFrame([(newest,)], "max_ts bigint")
+        batch_outputs(folder, {name: lambda _, out=out: out for name, out in outputs.items()})(batch, batch_id)
+        while len(written) > 4:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    return write
+
+
 def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch_id") -> DataFrame:
     """From update-mode outputs tagged with their batch id, the latest row of every key."""
     from pyspark.sql import functions as F
