@@ -14,7 +14,7 @@ from conftest import write_table
 from tidewater.functions.hashing import register_string_hash
 from tidewater.functions.tokens import space_tokens
 from tidewater.operators import lateness, windows
-from tidewater.plans import frames, readings, scores, text
+from tidewater.plans import frames, readings, scores, streams, text
 
 T0 = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
 
@@ -163,7 +163,7 @@ def test_recorded_trace_with_three_second_windows(spark):
 def test_threshold_rules_apply_from_arrival(spark, tmp_tables):
     write_table(tmp_tables, "water_readings", sensor_rows([5, 10, 11], gaps=[0, 2, 3]))
     write_table(tmp_tables, "level_rules", [(1, at(1), 10)])
-    got = sorted(collect(readings.dynamic_threshold_alerts(spark, tmp_tables, rows_per_block=1), "seq", "threshold"))
+    got = sorted(collect(streams.dynamic_threshold_alerts(spark, tmp_tables), "seq", "threshold"))
     assert got == [(1, 0), (3, 10)]
 
 

@@ -24,7 +24,8 @@ def _arriving(folder, tables, parts):
 
 
 @pytest.mark.parametrize("job", ["allowed_lateness_stream", "river_peak_bulletins", "check_matches_stream", "window_top_n_stream",
-                                 "recent_levels_stream", "river_record_log", "pv_uv_stream"])
+                                 "recent_levels_stream", "river_record_log", "pv_uv_stream", "count_windows_stream",
+                                 "sliding_count_windows_stream", "remembered_levels_stream", "level_counts_stream"])
 def test_results_after_a_restart_equal_the_whole_table(spark, tmp_tables, job):
     registry = pq.read_table(os.path.join(data_dir("sf0.001"), "sensor_registry.parquet"))
     os.makedirs(tmp_tables, exist_ok=True)

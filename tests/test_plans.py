@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_dir, rows_of_spark
 from tidewater.plans import readings, text, visits
+from tidewater.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -20,7 +21,7 @@ def plan_text(df) -> str:
 
 NATIVE = ["grouped_sum", "running_sum", "running_min_max_by", "jump_alerts", "sensor_changelog", "last_value_ttl",
           "over_time_range", "over_rows", "session_windows", "lateness_audit", "allowed_lateness_windows",
-          "interval_join", "window_join", "dynamic_threshold_alerts", "river_hourly_levels", "window_top_n",
+          "interval_join", "window_join", "river_hourly_levels", "window_top_n",
           "count_windows", "sliding_count_windows", "scalar_hash"]
 
 
@@ -83,3 +84,10 @@ def test_rows_per_block_setting_changes_blocks_not_results(spark):
         assert sorted(rows_of_spark(small)) == default
     finally:
         spark.conf.unset(ROWS_PER_BLOCK_KEY)
+
+
+def test_few_rules_meet_the_readings_without_a_shuffle(spark):
+    base = data_dir("sf0.001")
+    rows, rules = read_table(spark, base, "water_readings"), read_table(spark, base, "level_rules")
+    joined = plan_text(readings.threshold_alerts_for(rows, rules))
+    assert "BroadcastHashJoin" in joined and "SortMergeJoin" not in joined

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import running_top_k, top_n
-from tidewater.operators.scan import ROWS_PER_BLOCK
+from tidewater.operators.scan import ROWS_PER_BLOCK, arrival_scan
 from tidewater.plans.readings import with_river
 from tidewater.session import job_folder
 from tidewater.sources.tables import read_table, read_table_stream, table_path
+from tidewater.streaming.continued import (
+    LAST_ROWS, MEMORY, Outputs, continued_stream, count_windows, remembered_levels, running_counts,
+)
 from tidewater.streaming.released import (
     Context, frequent_values, last_rows, matches, recent_levels, released_results, released_stream, within,
 )
@@ -91,6 +94,44 @@ def recent_levels_stream(spark: SparkSession, base: str, delay_ms: int = PATIENC
     return found.select("seq", "id", "ts", "vc", "cnt", "total", "avg_vc", "row_cnt")
 
 
+# ------------------------------------------------------- going on in arrival order
+
+def _continued(spark: SparkSession, base: str, job: str, kept: str, step: Outputs, output: str, schema: str) -> DataFrame:
+    f = job_folder(spark, job, table_path(base, "water_readings"))
+    run_to_completion(continued_stream(_readings(spark, base), f"{f}/out", f"{f}/checkpoint", kept, step))
+    return read_batch_outputs(spark, f"{f}/out", output, spark.createDataFrame([], schema).schema)
+
+
+WINDOWS = "id string, n bigint, cnt bigint, first_seq bigint, last_seq bigint, total bigint"
+
+
+def count_windows_stream(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per sensor, a result for every five readings as soon as the fifth has arrived."""
+    found = _continued(spark, base, "count_windows_stream", LAST_ROWS, count_windows(5, 5, rows_per_block), "windows", WINDOWS)
+    return found.select("id", (F.col("n") / 5).cast("bigint").alias("grp"), "first_seq", "last_seq", "total")
+
+
+def sliding_count_windows_stream(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per sensor, at every second reading, a result over the last five readings or fewer."""
+    return _continued(spark, base, "sliding_count_windows_stream", LAST_ROWS, count_windows(5, 2, rows_per_block), "windows", WINDOWS)
+
+
+def remembered_levels_stream(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """For every reading, the last level above 10 that its sensor remembers; 5 s without a reading erase it."""
+    return _continued(spark, base, "remembered_levels_stream", MEMORY, remembered_levels(10, 5000, rows_per_block), "levels",
+                      "seq bigint, id string, stored_vc int")
+
+
+def level_counts_stream(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Each sensor's histogram as a log of changes: for every reading with a level, how often the sensor has had it so far."""
+    f = job_folder(spark, "level_counts_stream", table_path(base, "water_readings"))
+    rows = _readings(spark, base).where("vc is not null").select("seq", "id", "vc", "pt")
+    step = running_counts(["id", "vc"], lambda b, scan: arrival_scan(b, ["id", "vc"], [scan], rows_per_block=rows_per_block))
+    run_to_completion(continued_stream(rows, f"{f}/out", f"{f}/checkpoint", "id string, vc int, before bigint", step))
+    schema = spark.createDataFrame([], "seq bigint, id string, vc int, seen bigint").schema
+    return read_batch_outputs(spark, f"{f}/out", "counted", schema)
+
+
 # ------------------------------------------------------------------- records
 
 RECORDS = "seq bigint, river string, id string, vc int, rnk int, out_seq bigint"

@@ -12,6 +12,15 @@ WINDOW_TOP_N_STREAM_SQL = readings_sql.WINDOW_TOP_N_SQL
 RECENT_LEVELS_STREAM_SQL = f"""SELECT t.*, n.avg_vc, n.cnt AS row_cnt
 FROM ({readings_sql.OVER_TIME_RANGE_SQL}) t JOIN ({readings_sql.OVER_ROWS_SQL}) n USING (seq)"""
 
+COUNT_WINDOWS_STREAM_SQL = readings_sql.COUNT_WINDOWS_SQL
+
+SLIDING_COUNT_WINDOWS_STREAM_SQL = readings_sql.SLIDING_COUNT_WINDOWS_SQL
+
+REMEMBERED_LEVELS_STREAM_SQL = readings_sql.LAST_VALUE_TTL_SQL
+
+LEVEL_COUNTS_STREAM_SQL = """SELECT seq, id, vc, row_number() OVER (PARTITION BY id, vc ORDER BY pt, seq) AS seen
+FROM (SELECT DISTINCT * FROM water_readings) WHERE vc IS NOT NULL"""
+
 PV_UV_STREAM_SQL = PV_UV_PER_MINUTE_SQL
 
 CHECK_MATCHES_STREAM_SQL = """WITH l AS (SELECT DISTINCT * FROM water_readings), r AS (SELECT DISTINCT * FROM gauge_checks)

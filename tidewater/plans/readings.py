@@ -9,6 +9,8 @@ redelivered copies are identical rows and count once.  Arrival order is
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from tidewater.operators.scan import (
     ROWS_PER_BLOCK, Scan, arrival_micros, arrival_scan, block_width, blocks_of, numeric_scan, prefix_scan,
 )
 from tidewater.session import job_folder
-from tidewater.sinks import deliver_branches
+from tidewater.sinks import deliver_branches, deliver_outputs
 from tidewater.sources.tables import read_table, readings, table_path
 
 HUB_1 = "WL-HUB-01"
@@ -437,9 +439,14 @@ def route_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
-    """Every record, in one output for levels above the limit (warnings) and one for the others."""
+    """Every record in the main output, and each one above the limit also in an output of warnings.
+
+    Returns the main output, whose column ``warning`` tells which records have one.
+    """
     warning = F.coalesce(F.col("vc") > limit, F.lit(False)).alias("warning")
-    return _delivered(spark, base, _r(spark, base).select("seq", "id", "vc", warning), "warning", "threshold_alerts")
+    outputs = deliver_outputs(_r(spark, base).select("seq", "id", "vc", warning), {"main": F.lit(True), "warnings": F.col("warning")},
+                              job_folder(spark, "threshold_alerts", table_path(base, "water_readings")))
+    return outputs["main"]
 
 
 def union_all_streams(spark: SparkSession, base: str) -> DataFrame:
@@ -545,37 +552,39 @@ def interval_join_late(spark: SparkSession, base: str, delay_ms: int = 3000,
     return _delivered(spark, base, left_late.unionByName(right_late).unionByName(pairs), "kind", "interval_join_late")
 
 
-def thresholds_in_force(rows: DataFrame, rules: DataFrame, rows_per_block: int = ROWS_PER_BLOCK,
-                        width: int | None = None) -> DataFrame:
-    """Add ``threshold``: the rule with the greatest (pt, rule_seq) at or before each row's arrival, else 0."""
-    latest = rules.groupBy("pt").agg(F.max_by("threshold", "rule_seq").alias("threshold"))
-    t = as_of(rows, latest, [], F.unix_micros("pt"), F.unix_micros("pt"), ["threshold"], "seq",
-              rows_per_block=rows_per_block, width=width)
-    return t.withColumn("threshold", F.coalesce(F.col("threshold"), F.lit(0)))
-
+def thresholds_in_force(rows: DataFrame, rules: DataFrame, last: datetime.datetime | None) -> DataFrame:
+    """Add ``threshold``: the rule with the greatest (pt, rule_seq) at or before each row's arrival, else 0.
 
-def threshold_alerts_for(rows: DataFrame, rules: DataFrame, rows_per_block: int = ROWS_PER_BLOCK,
-                         width: int | None = None) -> DataFrame:
-    """Rows whose level exceeds the threshold in force at their arrival: seq, id, vc, threshold."""
-    t = thresholds_in_force(rows, rules, rows_per_block, width)
-    return t.where(F.col("vc") > F.col("threshold")).select("seq", "id", "vc", "threshold")
+    A rule holds until the next one.  Its hours meet the hour of a row, so the few rules can be
+    broadcast and the rows stay where they are.  ``last`` is the latest arrival of any row.
+    """
+    hour = 3600
+    latest = rules.groupBy("pt").agg(F.max_by("threshold", "rule_seq").alias("threshold"))
+    until = F.lead("pt").over(Window.orderBy("pt"))  # over the rules alone
+    latest = latest.select(F.col("pt").alias("_from"), until.alias("_until"), "threshold")
+    end = F.greatest("_from", F.least("_until", F.lit(last).cast("timestamp")))
+    hours = F.sequence(*(F.floor(F.unix_seconds(t) / hour) for t in (F.col("_from"), end)))
+    latest = latest.withColumn("_hour", F.explode(hours))
+    holds = ((F.floor(F.unix_seconds("pt") / hour) == F.col("_hour")) & (F.col("pt") >= F.col("_from"))
+             & (F.col("_until").isNull() | (F.col("pt") < F.col("_until"))))
+    return rows.join(latest, holds, "left").withColumn("threshold", F.coalesce("threshold", F.lit(0))).drop("_from", "_until", "_hour")
 
 
-def _thresholds(spark: SparkSession, base: str, rows_per_block: int) -> DataFrame:
-    return thresholds_in_force(_r(spark, base), read_table(spark, base, "level_rules"), rows_per_block,
-                               _arrival_width(spark, base, rows_per_block))
+def last_arrival(rows: DataFrame) -> datetime.datetime | None:
+    return rows.agg(F.max("pt")).first()[0]
 
 
-def dynamic_threshold_alerts(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Records whose level exceeds the latest broadcast threshold received at or before their arrival (0 before any)."""
-    t = _thresholds(spark, base, rows_per_block)
+def threshold_alerts_for(rows: DataFrame, rules: DataFrame, last: datetime.datetime | None = None) -> DataFrame:
+    """Rows whose level exceeds the threshold in force at their arrival: seq, id, vc, threshold."""
+    t = thresholds_in_force(rows, rules, last or last_arrival(rows))
     return t.where(F.col("vc") > F.col("threshold")).select("seq", "id", "vc", "threshold")
 
 
 def sensor_alert_feed(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Threshold alerts and jump alerts merged into one feed, tagged by kind."""
     width = _arrival_width(spark, base, rows_per_block)
-    th = threshold_alerts_for(_r(spark, base), read_table(spark, base, "level_rules"), rows_per_block, width).select(
+    last = last_arrival(read_table(spark, base, "water_readings"))
+    th = threshold_alerts_for(_r(spark, base), read_table(spark, base, "level_rules"), last).select(
         "seq", "id", F.lit("threshold").alias("kind"), "vc", F.col("threshold").alias("ref"))
     jp = _jumps(_r(spark, base), rows_per_block, width).select(
         "seq", "id", F.lit("jump").alias("kind"), "vc", F.col("prev_vc").alias("ref"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import as_of
 from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width
-from tidewater.plans.readings import thresholds_in_force
+from tidewater.plans.readings import last_arrival, thresholds_in_force
 from tidewater.plans.visits import minute_number
 from tidewater.sources.tables import read_table, readings
 
@@ -41,7 +41,8 @@ def flood_incidents(spark: SparkSession, base: str, rows_per_block: int = ROWS_P
     """
     width = _width(spark, base, "water_readings", F.unix_micros("pt"), rows_per_block)
     usable = readings(spark, base).where((F.col("vc") != FAULT) & F.col("vc").isNotNull())
-    judged = thresholds_in_force(usable, read_table(spark, base, "level_rules"), rows_per_block, width)
+    judged = thresholds_in_force(usable, read_table(spark, base, "level_rules"),
+                                 last_arrival(read_table(spark, base, "water_readings")))
     judged = judged.withColumn("high", F.col("vc") > F.col("threshold"))
     place = F.struct("pt", "seq")
     s = arrival_scan(judged, ["id"], [Scan("_low", "max", F.when(~F.col("high"), place), inclusive=False)], width=width)

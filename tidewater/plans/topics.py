@@ -19,6 +19,7 @@ from tidewater.session import job_folder
 from tidewater.sinks import deliver_branches
 from tidewater.sources.tables import read_table, read_table_stream, table_path
 from tidewater.sources.topics import COORDINATES, distinct_topic_records, parse_reading
+from tidewater.streaming.continued import continued_stream, running_counts
 from tidewater.streaming.runner import batch_outputs, once_per_record, read_batch_outputs, run_to_completion, with_trigger
 
 
@@ -91,35 +92,15 @@ COUNTED_OUT = StructType([
     StructField("topic", StringType()), StructField("kafka_partition", IntegerType()),
     StructField("kafka_offset", LongType()), StructField("seen", LongType()),
 ])
-SHARD_COUNTS = StructType([
-    StructField("topic", StringType()), StructField("kafka_partition", IntegerType()),
-    StructField("records", LongType()), StructField("batch_id", LongType()),
-])
-
-
 def count_shards_stream(stream: DataFrame, folder: str, checkpoint: str, interval: str | None = None,
                         rows_per_block: int = ROWS_PER_BLOCK):
-    """Number every record within its shard, going on from the counts that earlier micro-batches stored.
+    """Number every record within its shard, going on from the counts that the micro-batch before stored.
 
     A shard's offsets must rise from one micro-batch to the next, as a topic delivers them.
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stored = read_batch_outputs(batch.sparkSession, folder, "counts", SHARD_COUNTS)
-        before = stored.where(F.col("batch_id") < batch_id).groupBy(*SHARD).agg(F.sum("records").alias("before"))
-
-        def counted(b: DataFrame) -> DataFrame:
-            own = numeric_scan(b, SHARD, ["kafka_offset"], [Scan("own", "count", F.lit(1))], rows_per_block=rows_per_block)
-            seen = F.coalesce("before", F.lit(0)) + F.col("own")
-            return own.join(before, SHARD, "left").select(*COORDINATES, seen.alias("seen"))
-
-        def counts(b: DataFrame) -> DataFrame:
-            return b.groupBy(*SHARD).agg(F.count("*").alias("records")).withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-        batch_outputs(folder, {"counted": counted, "counts": counts})(batch, batch_id)
-
-    records = once_per_record(stream.select(*COORDINATES, "kafka_ts"), COORDINATES, "kafka_ts")
-    return with_trigger(records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), interval)
+    records = once_per_record(stream.select(*COORDINATES, "kafka_ts"), COORDINATES, "kafka_ts").select(*COORDINATES)
+    step = running_counts(SHARD, lambda rows, scan: numeric_scan(rows, SHARD, ["kafka_offset"], [scan], rows_per_block=rows_per_block))
+    return continued_stream(records, folder, checkpoint, "topic string, kafka_partition int, before bigint", step, interval)
 
 
 def running_count_per_shard(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -100,28 +100,36 @@ def newest_time(spark: SparkSession, folder: str, before: int) -> int | None:
 
 
 def stateful_batches(folder: str, step: Callable[[DataFrame, int, int | None, int | None], dict[str, DataFrame]],
-                     state: str, ts_ms: str = "ts") -> Callable[[DataFrame, int], None]:
+                     state: str, ts_ms: str | None = "ts") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function whose micro-batches go on from what the one before left in the output ``state``.
 
     ``step`` takes the batch, its id, the newest event time of all earlier batches and the newest
     of all so far, and returns the outputs.  A batch reads the latest state and time only, so it
     costs the same however long the stream has run; a batch repeated after a failure starts from
     the same state again.  Of the states that a run has written, it removes all but the last two.
+    Without ``ts_ms``, no time is kept and both are None.  A frame named ``shared`` is no output:
+    it is cached while those that derive from it are written.
     """
-    written: list[str] = []
+    written: list[list[str]] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
-        earlier = newest_time(spark, folder, batch_id)
-        newest = max((n for n in (earlier, batch.agg({ts_ms: "max"}).first()[0]) if n is not None), default=None)
+        earlier = newest = None
+        if ts_ms:
+            earlier = newest_time(spark, folder, batch_id)
+            newest = max((n for n in (earlier, batch.agg({ts_ms: "max"}).first()[0]) if n is not None), default=None)
         outputs = step(batch, batch_id, earlier, newest)
-        paths = [f"{folder}/{name}/batch={batch_id}" for name in (state, NEWEST)]
-        written.extend(path for path in paths if not _fs_exists(spark, f"{path}/_SUCCESS"))
-        outputs[NEWEST] = spark.createDataFrame([(newest,)], "max_ts bigint")
+        shared = outputs.pop("shared", batch).persist()
+        if ts_ms:
+            outputs[NEWEST] = spark.createDataFrame([(newest,)], "max_ts bigint")
+        paths = [f"{folder}/{name}/batch={batch_id}" for name in (state, NEWEST) if name in outputs]
+        if not all(_fs_exists(spark, f"{path}/_SUCCESS") for path in paths):
+            written.append(paths)
         batch_outputs(folder, {name: lambda _, out=out: out for name, out in outputs.items()})(batch, batch_id)
-        while len(written) > 4:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        shared.unpersist()
+        for name in written.pop(0) if len(written) > 2 else []:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     return write

@@ -55,7 +55,7 @@ def _stateful_windows(stream: DataFrame, folder: str, checkpoint: str, kept: str
         rows = with_watermark_labels(batch, "ts", delay_ms, rows_per_block=rows_per_block)
         rows = rows.withColumn("wm", F.greatest("wm", F.lit(earlier).cast("long") - (delay_ms + 1)))
         windows = step(rows, _kept_windows(spark, folder, kept, batch_id), (newest or 0) - delay_ms - 1)
-        return {"published": windows.where("publish").drop("publish", "keep"),
+        return {"shared": windows, "published": windows.where("publish").drop("publish", "keep"),
                 "kept": windows.where("keep").select(*_names(kept))}
 
     write = stateful_batches(folder, outputs, "kept")
