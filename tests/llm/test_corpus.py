@@ -61,6 +61,17 @@ def test_ratios_decide_where_markup_disagrees():
         assert inside.startswith("Head Running") and inside.endswith("story. Short end.")
 
 
+def test_names_of_layouts_do_not_cost_the_article():
+    story = "<p>" + "The river rose slowly through the night and the town waited. " * 6 + "</p>"
+    text = " ".join(["The river rose slowly through the night and the town waited."] * 18)
+    for page in ('<div class="layout no-sidebar">{}</div>', '<main><div class="content has-sidebar">{}</div></main>',
+                 '<div class="widget">{}</div><div class="sidebar">More links</div>'):
+        assert main_text.main_text(page.format(story * 3)) == text
+    head = '<article><div class="entry-header"><h1>Flood at the mill</h1></div>{}</article>'
+    assert main_text.main_text(head.format(story * 3)) == f"Flood at the mill {text}"
+    assert main_text.main_text(f'<article>{story}</article><div class="comments">{story * 9}</div>') == text[:len(text) // 3]
+
+
 # ------------------------------------------------------------------- licences
 
 def test_licences_in_lines_paragraphs_and_texts():
@@ -93,6 +104,37 @@ def test_each_notice_gets_its_own_licence():
             assert [m["licence"] for m in licences.licences_in(whole)] == [name], whole
 
 
+def test_other_versions_and_conditions_are_other_licences():
+    found = lambda text: [m["licence"] for m in licences.licences_in(text)]
+    work = "This work is licensed under a Creative Commons Attribution{} {} License."
+    for part, name in (("", "BY"), ("-NoDerivatives", "BY-ND"), ("-NonCommercial-NoDerivatives", "BY-NC-ND"),
+                       ("-NonCommercial-ShareAlike", "BY-NC-SA"), ("-ShareAlike", "BY-SA"), ("-NonCommercial", "BY-NC")):
+        assert found(work.format(part, "4.0 International")) == [f"CC-{name}-4.0"]
+        assert found(f"Photos: 2.5 MB. Licensed under CC {name} 4.0. Enjoy 1.5 hours.") == [f"CC-{name}-4.0"]
+        assert found(work.format(part, "3.0 Unported")) == []
+    apache, gpl = licences.TEMPLATES["Apache-2.0"], licences.TEMPLATES["GPL-2.0"]
+    assert [found(t.replace("2.0", "1.1")) for t in apache] == [[], []]
+    assert [found(t.replace("version 2", "version 1")) for t in gpl] == [[], [], []]
+
+
+def test_licences_equal_a_comparison_of_all_windows():
+    rng = random.Random(6)
+    notices = [t for texts in licences.TEMPLATES.values() for t in texts if len(t.split()) < 60]
+    for _ in range(60):
+        parts = [rng.choice(notices) if rng.random() < 0.4 else words(rng, rng.randrange(1, 12)) for _ in range(5)]
+        text = " ".join(w for w in " ".join(parts).split() if rng.random() > 0.02)
+        own = licences.WORD.findall(text.lower())
+        want = set()
+        for name, pairs, terms in licences._all_templates():
+            for start in range(len(own)):
+                window = own[start:start + pairs.total() + 1]
+                if licences.dice(licences.bigrams(window), pairs) >= 0.8 and licences.agree(window, terms):
+                    want.add(name)
+        got = {m["licence"] for m in licences.licences_in(text)}
+        # Of similar licences on the same words only the closest counts.
+        assert got <= want and bool(got) == bool(want), text
+
+
 # ------------------------------------------------------------------- language
 
 def test_languages_of_held_out_texts(spark):

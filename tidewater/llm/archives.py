@@ -33,6 +33,8 @@ PACKAGE_BYTES = 256 << 20
 END_OF_DIRECTORY, ZIP64_LOCATOR, ZIP64_END = b"PK\x05\x06", b"PK\x06\x07", b"PK\x06\x06"
 ZIP64_FIELD = 1
 FULL = 0xFFFFFFFF
+# Bytes of a package whose records one task reads together.
+READ_BYTES = 16 << 20
 PLACES = "package string, offset bigint, length bigint"
 
 
@@ -227,9 +229,12 @@ def read_archives(packages: DataFrame) -> DataFrame:
                     rows.append(parsed(file.read_at(place["length"], place["offset"])))
                 yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
-    places = packages.select("package").mapInArrow(locate, PLACES)
-    chunk = F.floor(F.col("offset") / (16 << 20))
-    return places.repartition("package", chunk).sortWithinPartitions("package", "offset").mapInArrow(
+    places = cut(packages.select("package").mapInArrow(locate, PLACES))
+    chunk = F.floor(F.col("offset") / READ_BYTES)
+    # The rows here are small and the records they point to are not, so the bytes decide how many tasks read.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = 2 * max(size // READ_BYTES, packages.sparkSession.sparkContext.defaultParallelism)
+    return places.repartition(tasks, "package", chunk).sortWithinPartitions("package", "offset").mapInArrow(
         read, "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, "
               "refers_to bigint, payload binary")
 

@@ -7,6 +7,9 @@ as their sizes allow, so a template whose size is out of bounds is never compare
 Lines, paragraphs and the whole text are compared, and for notices inside longer passages
 also windows of each template's length.  A window starts only at a bigram of its template,
 and only where enough of them follow.
+
+Some licences differ in a single word, so similarity alone would take one for another.  A
+passage must therefore state the version of the template and the same conditions.
 """
 
 from __future__ import annotations
@@ -71,6 +74,14 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC-BY-NC-ND-4.0": ("Licensed under CC BY-NC-ND 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+                        "License."),
+    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+                        "License."),
+    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
                      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "CC0-1.0": (
@@ -138,6 +149,26 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 LONGEST = 2 * max(len(text.split()) for texts in TEMPLATES.values() for text in texts)
 
 
+# Words that change a licence, and the short forms of some.
+CONDITIONS = {"affero": "affero", "lesser": "lesser", "nc": "nc", "noncommercial": "nc", "nd": "nd", "noderivatives": "nd",
+              "noderivs": "nd", "sa": "sa", "sharealike": "sa"}
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
+
+
+def terms(words: list[str]) -> tuple[set[str], set[str]]:
+    """The conditions and the versions that a passage names; a whole number is a version after that word only."""
+    parts = [part for word in words for part in word.split("-")]
+    versions = {found[1] for before, part in zip(["", *parts], parts)
+                if (found := VERSION.fullmatch(part)) and ("." in part or before in ("version", "v"))}
+    return {CONDITIONS[part] for part in parts if part in CONDITIONS}, versions
+
+
+def agree(words: list[str], template: tuple[set[str], set[str]]) -> bool:
+    """Whether a passage names the template's versions and exactly its conditions."""
+    conditions, versions = terms(words)
+    return conditions == template[0] and versions >= template[1]
+
+
 def bigrams(words: list[str]) -> Counter[tuple[str, str]]:
     """The bigrams of a list of words, repeats counted."""
     return Counter(zip(words, words[1:]))
@@ -150,36 +181,36 @@ def dice(a: Counter, b: Counter) -> float:
 
 
 @cache
-def _all_templates() -> list[tuple[str, Counter]]:
-    """Every template's licence and bigrams."""
-    return [(name, bigrams(WORD.findall(text.lower()))) for name, texts in TEMPLATES.items() for text in texts]
+def _all_templates() -> list[tuple[str, Counter, tuple[set[str], set[str]]]]:
+    """Every template's licence, bigrams and terms."""
+    return [(name, bigrams(words), terms(words)) for name, texts in TEMPLATES.items() for text in texts
+            if (words := WORD.findall(text.lower()))]
 
 
 @cache
 def _templates_with() -> dict[tuple[str, str], list[int]]:
     """The numbers of the templates that hold a bigram."""
     found = defaultdict(list)
-    for number, (_, pairs) in enumerate(_all_templates()):
+    for number, (_, pairs, _) in enumerate(_all_templates()):
         for pair in pairs:
             found[pair].append(number)
     return dict(found)
 
 
 @cache
-def _templates(size: int, least: float) -> list[tuple[str, Counter]]:
+def _templates(size: int, least: float) -> list[tuple[str, Counter, tuple[set[str], set[str]]]]:
     """The templates that a passage of ``size`` bigrams can match: those of similar size."""
-    return [(name, pairs) for name, pairs in _all_templates()
-            if 2 * min(size, pairs.total()) >= least * (size + pairs.total())]
+    return [template for template in _all_templates()
+            if 2 * min(size, template[1].total()) >= least * (size + template[1].total())]
 
 
 def best_licence(words: list[str], least: float = MIN_DICE) -> tuple[str, float] | None:
     """The closest template's licence and its similarity, if that is at least ``least``; ties go by name."""
     candidates = _templates(len(words) - 1, least) if 1 < len(words) <= LONGEST else []
-    if not candidates:
-        return None
-    pairs = bigrams(words)
-    score, name = min((-dice(pairs, template), name) for name, template in candidates)
-    return (name, -score) if -score >= least else None
+    pairs = bigrams(words) if candidates else Counter()
+    close = [(-score, name) for name, template, own in candidates
+             if (score := dice(pairs, template)) >= least and agree(words, own)]
+    return (min(close)[1], -min(close)[0]) if close else None
 
 
 def _windows(words: list[str], places: list[int], least: float) -> Iterator[tuple[float, int, int, str]]:
@@ -189,14 +220,14 @@ def _windows(words: list[str], places: list[int], least: float) -> Iterator[tupl
         for number in _templates_with()[words[place], words[place + 1]]:
             hits[number].append(place)
     for number, starts in hits.items():
-        name, template = _all_templates()[number]
+        name, template, own = _all_templates()[number]
         size = template.total()
         needed = max(math.ceil(least * size - 1e-9), 1)
         for start, last in zip(starts, starts[needed - 1:]):
             if last - start < size:
                 end = min(start + size + 1, len(words))
                 score = dice(bigrams(words[start:end]), template)
-                if score >= least:
+                if score >= least and agree(words[start:end], own):
                     yield score, start, end, name
 
 

@@ -36,24 +36,31 @@ LISTS = frozenset(("ul", "ol"))
 ARTICLE_WEIGHT = 2.0
 # Words in class, id or role that mark page furniture.
 FURNITURE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|"
-    r"header|menu|modal|navbar|nav|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|"
+    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|complementary|contentinfo|cookies?|footer|"
+    r"header|menu|modal|navbar|nav|navigation|newsletter|notices?|popup|promo\w*|related|"
     r"shar(?:e|ing)|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.IGNORECASE)
+COMMENTS = re.compile(r"(?<![a-z])(?:comments?|disqus|replies|respond)(?![a-z])", re.IGNORECASE)
+# Names that speak of furniture without being it: layouts with or without a part, and headings of the text itself.
+LAYOUT = re.compile(r"\b(?:no|not|has|with|without)[-_]|[-_](?:no|has|with|without)[-_]|"
+                    r"\b(?:article|content|entry|post|story)[-_]+header\b", re.IGNORECASE)
 UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(region, text, tags, linked)`` per block; regions number the page's containers.
+    """Collects ``(region, text, tags, linked, aside)`` per block; regions number the page's containers.
 
-    ``linked`` is the share of link text; ``articles`` has the outermost article of each region in one.
+    ``linked`` is the share of link text, and ``aside`` the number of the outermost element
+    around the block that is named like page furniture, or 0; ``articles`` has the outermost
+    article of each region in one.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, str, int, float]] = []
+        self.blocks: list[tuple[int, str, int, float, int]] = []
         self.articles: dict[int, int] = {}
-        self._open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self._open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
         self._regions = 0
+        self._asides = 0
         self._text: list[str] = []
         self._tags = 0
         self._in_link = False
@@ -63,7 +70,7 @@ class _Blocks(HTMLParser):
         whole = "".join(self._text)
         text = " ".join(whole.split())
         if text:
-            self.blocks.append((self._open[-1][2], text, self._tags, self._linked / len(whole)))
+            self.blocks.append((self._open[-1][2], text, self._tags, self._linked / len(whole), self._open[-1][3]))
             self._tags = 0
         self._text.clear()
         self._in_link, self._linked = False, 0
@@ -80,19 +87,24 @@ class _Blocks(HTMLParser):
             self._in_link = True
         if tag == "body":
             del self._open[1:]
-        _, skipped, region = self._open[-1]
+        _, skipped, region, aside = self._open[-1]
         in_article = region in self.articles
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        furniture = tag not in ("html", "body", "article", "main") and bool(FURNITURE.search(marks))
-        skip = skipped or tag in SKIPPED or furniture or (tag == "header" and not in_article)
+        names = [n for k, v in attrs if v and k in ("class", "id", "role") for n in v.split() if not LAYOUT.search(n)]
+        marks = " ".join(names) if tag not in ("html", "body", "article", "main") else ""
+        furniture = bool(FURNITURE.search(marks))
+        skip = (skipped or tag in SKIPPED or (tag == "header" and not in_article) or bool(COMMENTS.search(marks))
+                or (furniture and tag in INLINE))
+        if furniture and not skip and not aside:
+            self._asides += 1
+            aside = self._asides
         if tag in ARTICLES or tag in CONTAINERS or (tag in LISTS and in_article):
             self._regions += 1
             if tag in ARTICLES or in_article:
                 self.articles[self._regions] = self.articles.get(region, self._regions)
             region = self._regions
-        elif skip == skipped and (tag in INLINE or tag in ("p", "li")):
+        elif skip == skipped and aside == self._open[-1][3] and (tag in INLINE or tag in ("p", "li")):
             return  # it changes nothing, and its end tag is often missing
-        self._open.append((tag, skip, region))
+        self._open.append((tag, skip, region, aside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -133,13 +145,27 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
     return upper
 
 
+def _without_asides(blocks: list[tuple[int, str, int, float, int]]) -> list[tuple[int, str, int, float]]:
+    """Drop furniture, unless one such element holds most of the page's text: then its name misleads."""
+    sizes: Counter[int] = Counter()
+    for _, text, _, _, aside in blocks:
+        sizes[aside] += len(text)
+    kept, waiting = [], 0
+    for region, text, tags, linked, aside in blocks:
+        waiting += tags
+        if not aside or 2 * sizes[aside] > sizes.total():
+            kept.append((region, text, waiting, linked))
+            waiting = 0
+    return kept
+
+
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The page's article as one line of text; empty for None and for pages without any."""
     parser = _Blocks()
     parser.feed(UNFINISHED_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = _without_asides(parser.blocks)
     if not blocks:
         return ""
     articles = parser.articles
