@@ -25,12 +25,13 @@ def _arriving(folder, tables, parts):
 
 @pytest.mark.parametrize("job", ["allowed_lateness_stream", "river_peak_bulletins", "check_matches_stream", "window_top_n_stream",
                                  "recent_levels_stream", "river_record_log", "pv_uv_stream", "count_windows_stream",
-                                 "sliding_count_windows_stream", "remembered_levels_stream", "level_counts_stream"])
+                                 "sliding_count_windows_stream", "remembered_levels_stream", "level_counts_stream", "visitor_retention"])
 def test_results_after_a_restart_equal_the_whole_table(spark, tmp_tables, job):
     registry = pq.read_table(os.path.join(data_dir("sf0.001"), "sensor_registry.parquet"))
     os.makedirs(tmp_tables, exist_ok=True)
     pq.write_table(registry, os.path.join(tmp_tables, "sensor_registry.parquet"))
-    run, tables = getattr(live, job), {"pv_uv_stream": ["visit_log"], "check_matches_stream": ["water_readings", "gauge_checks"]}.get(job, ["water_readings"])
+    run, tables = getattr(live, job), {"pv_uv_stream": ["visit_log"], "visitor_retention": ["visit_log"],
+                                        "check_matches_stream": ["water_readings", "gauge_checks"]}.get(job, ["water_readings"])
     _arriving(tmp_tables, tables, [0, 1])
     run(spark, tmp_tables).count()
     _arriving(tmp_tables, tables, [2])

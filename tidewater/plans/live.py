@@ -204,3 +204,31 @@ def pv_uv_stream(spark: SparkSession, base: str) -> DataFrame:
     return latest.groupBy("dim", "minute").agg(
         F.sum("pv").alias("pv"), F.sum("sum_price").alias("sum_price"), F.max("max_price").alias("max_price"),
         F.min("min_price").alias("min_price"), F.count("user_id").alias("uv"))
+
+
+def attendance_stream(visits: DataFrame, folder: str, checkpoint: str, period_s: int, interval: str | None = None):
+    """Write down once that a visitor came in a period; further visits in it add nothing, late ones still count."""
+    period = F.floor(F.unix_micros("row_time") / (period_s * 1_000_000)).cast("bigint")
+    came = visits.select("user_id", period.alias("period")).dropDuplicates(["user_id", "period"])
+    return with_trigger(came.writeStream.foreachBatch(batch_outputs(folder, {"came": lambda b: b})).option(
+        "checkpointLocation", checkpoint), interval)
+
+
+def retention(came: DataFrame) -> DataFrame:
+    """Visitors grouped by their first period, and how many of each group come in every period.
+
+    Takes one row per visitor and period.
+    """
+    first = came.groupBy("user_id").agg(F.min("period").alias("cohort"))
+    groups = came.join(first, "user_id").groupBy("cohort", "period").agg(F.count("*").alias("visitors"))
+    # All visitors of a cohort come in its own period.
+    sizes = groups.where("period = cohort").select("cohort", F.col("visitors").alias("cohort_size"))
+    return groups.join(sizes, "cohort").select("cohort", "period", "visitors", "cohort_size",
+                                               (F.col("visitors") / F.col("cohort_size")).alias("share"))
+
+
+def visitor_retention(spark: SparkSession, base: str, period_s: int = 600) -> DataFrame:
+    """How many of the visitors who first came in the same ten minutes come back in every later ten minutes."""
+    f = job_folder(spark, f"visitor_retention-{period_s}", table_path(base, "visit_log"))
+    run_to_completion(attendance_stream(read_table_stream(spark, base, "visit_log"), f"{f}/out", f"{f}/checkpoint", period_s))
+    return retention(read_batch_outputs(spark, f"{f}/out", "came", spark.createDataFrame([], "user_id bigint, period bigint").schema))

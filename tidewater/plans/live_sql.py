@@ -48,3 +48,8 @@ RIVER_RECORD_LOG_SQL = _RIVERS + """, p AS (
   SELECT r.seq, r.river, r.id, r.vc, count(e.seq) FILTER (e.vc >= r.vc) AS above, list(e.seq ORDER BY e.vc DESC, e.pt, e.seq)[3] AS third
   FROM r LEFT JOIN r e ON r.river IS NOT DISTINCT FROM e.river AND (e.pt, e.seq) < (r.pt, r.seq) GROUP BY ALL)
 SELECT seq, river, id, vc, CAST(above + 1 AS INTEGER) AS rnk, third AS out_seq FROM p WHERE above < 3"""
+
+VISITOR_RETENTION_SQL = """WITH v AS (SELECT DISTINCT user_id, CAST(floor(epoch_us(row_time) / 600000000) AS BIGINT) AS period FROM visit_log),
+c AS (SELECT *, min(period) OVER (PARTITION BY user_id) AS cohort FROM v),
+g AS (SELECT cohort, period, count(*) AS visitors FROM c GROUP BY 1, 2)
+SELECT *, max(visitors) OVER (PARTITION BY cohort) AS cohort_size, visitors / max(visitors) OVER (PARTITION BY cohort) AS share FROM g"""

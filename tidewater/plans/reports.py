@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import as_of
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width
+from tidewater.operators.lateness import with_watermark_labels
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
+from tidewater.operators.windows import tumbling_start
 from tidewater.plans.readings import last_arrival, thresholds_in_force
 from tidewater.plans.visits import minute_number
 from tidewater.sources.tables import read_table, readings
@@ -113,6 +115,28 @@ def audience_growth(spark: SparkSession, base: str) -> DataFrame:
     return per_minute.withColumn("visitors_so_far", so_far)
 
 
+def watermark_delay_plan(spark: SparkSession, base: str, targets: tuple[int, ...] = (900, 950, 990, 999, 1000),
+                         size_ms: int = 10_000, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """How long windows must wait for late readings: per target (of 1000 readings), the shortest delay that keeps it.
+
+    Each reading needs a delay of its own: as far as event time had passed its window's end when
+    it arrived.  Counting readings by the delay they need gives every target's answer at once.
+    Without readings, no delay is needed.
+    """
+    width = _width(spark, base, "water_readings", F.unix_micros("pt"), rows_per_block)
+    met = with_watermark_labels(readings(spark, base), "ts", 0, width=width)
+    needed = F.greatest(F.col("wm") + 2 - (tumbling_start("ts", size_ms) + size_ms), F.lit(0))
+    delays = met.groupBy(F.coalesce(needed, F.lit(0)).alias("delay_ms")).agg(F.count("*").alias("n"))
+    kept = numeric_scan(delays, [], ["delay_ms"], [Scan("kept", "sum", F.col("n"))], width=size_ms)
+    total = delays.agg(F.sum("n")).scalar()
+    enough = kept.withColumn("total", total).agg(*[
+        F.min(F.when(F.col("kept") * 1000 >= F.col("total") * t, F.struct("delay_ms", (F.col("total") - F.col("kept")).alias("lost")))
+              ).alias(str(t)) for t in targets])
+    plan = F.array(*[F.struct(F.lit(t).alias("target"), F.coalesce(F.col(f"{t}.delay_ms"), F.lit(0)).alias("delay_ms"),
+                              F.coalesce(F.col(f"{t}.lost"), F.lit(0)).alias("lost")) for t in targets])
+    return enough.select(F.inline(plan))
+
+
 HOT_SENSOR_RUNNING_SUM_SQL = """SELECT seq, id, vc,
   CAST(sum(vc) OVER (PARTITION BY id ORDER BY pt, seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_total
 FROM (SELECT DISTINCT * FROM surge_readings)"""
@@ -146,3 +170,10 @@ f AS (SELECT *, min(minute) OVER (PARTITION BY dim, user_id) AS earliest FROM v)
 m AS (SELECT dim, minute, count(*) FILTER (minute = earliest) AS new_visitors,
   count(*) FILTER (minute > earliest) AS returning_visitors FROM f GROUP BY dim, minute)
 SELECT *, CAST(sum(new_visitors) OVER (PARTITION BY dim ORDER BY minute) AS BIGINT) AS visitors_so_far FROM m"""
+
+WATERMARK_DELAY_PLAN_SQL = """WITH m AS (SELECT ts, max(ts) OVER (ORDER BY pt, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM (SELECT DISTINCT * FROM water_readings)),
+n AS (SELECT greatest(coalesce(newest - CAST(floor(ts / 10000) + 1 AS BIGINT) * 10000 + 1, 0), 0) AS delay, count(*) AS n FROM m GROUP BY 1),
+k AS (SELECT delay, sum(n) OVER (ORDER BY delay) AS kept, sum(n) OVER () AS total FROM n)
+SELECT target, min(delay) AS delay_ms, CAST(max(total - kept) AS BIGINT) AS lost
+FROM k JOIN (SELECT unnest([900, 950, 990, 999, 1000]) AS target) ON kept * 1000 >= total * target GROUP BY target"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, numeric_scan
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, block_width, numeric_scan
 from tidewater.operators.tasks import map_with_resource
 from tidewater.session import job_folder
 from tidewater.sinks import deliver_branches
@@ -131,21 +131,58 @@ def committed_log_records(spark: SparkSession, base: str, rows_per_block: int =
     others always count.  As with a live broker, delivery stops in each partition at the
     first message of a transaction that is still open.  Markers are never delivered.
     """
-    log = distinct_topic_records(read_table(spark, base, "topic_log")).withColumn("_back", -F.col("kafka_offset"))
+    log = distinct_topic_records(read_table(spark, base, "topic_log"))
     in_transaction = F.col("producer_id").isNotNull()
     producer = [*SHARD, "producer_id"]
     ends = log.where("control is not null").groupBy(*producer).agg(F.max("kafka_offset").alias("_last"))
     unfinished = log.where(in_transaction & F.col("control").isNull()).join(ends, producer, "left").where(
         F.col("kafka_offset") > F.coalesce("_last", F.lit(-1)))
     stable = unfinished.groupBy(*SHARD).agg(F.min("kafka_offset").alias("_stop"))
-    # Going backwards, the marker with the smallest offset so far is the next one after a message.
-    marker = F.when(F.col("control").isNotNull(), F.struct("kafka_offset", "control"))
-    resolved = numeric_scan(log.where(in_transaction), producer, ["_back"], [Scan("_end", "min", marker)], rows_per_block)
-    committed = resolved.where("control is null and _end.control = 'COMMIT'").drop("_end")
+    committed = _with_end(log, _offset_width(spark, base, rows_per_block)).where("_end.control = 'COMMIT'").drop("_end")
     found = committed.unionByName(log.where(~in_transaction & F.col("control").isNull())).join(stable, SHARD, "left")
     return found.where("_stop is null or kafka_offset < _stop").select(*COORDINATES, "kafka_ts", "producer_id", "msg_value")
 
 
+def _offset_width(spark: SparkSession, base: str, rows_per_block: int) -> int:
+    return block_width(read_table(spark, base, "topic_log"), F.col("kafka_offset"), rows_per_block)
+
+
+def _with_end(log: DataFrame, width: int) -> DataFrame:
+    """The messages written in transactions, each with the marker that ends its transaction (``_end``, NULL while open).
+
+    Going backwards, the marker with the smallest offset so far is the next one after a message.
+    """
+    marker = F.when(F.col("control").isNotNull(), F.struct("kafka_offset", "control", "kafka_ts"))
+    backwards = log.where("producer_id is not null").withColumn("_back", -F.col("kafka_offset"))
+    return numeric_scan(backwards, [*SHARD, "producer_id"], ["_back"], [Scan("_end", "min", marker)], width=width).where(
+        "control is null").drop("_back")
+
+
+def topic_transactions(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Every transaction of a topic log with its outcome, and what each open one keeps from committed readers.
+
+    ``held_back`` counts the finished messages behind the start of an open transaction.  The
+    transactions take part in one backward count over each partition's finished messages, so
+    neither a busy partition nor many open transactions gather in one task.
+    """
+    log = distinct_topic_records(read_table(spark, base, "topic_log"))
+    width = _offset_width(spark, base, rows_per_block)
+    messages = _with_end(log, width)
+    transactions = messages.groupBy(*SHARD, "producer_id", "_end").agg(
+        F.min("kafka_offset").alias("first_offset"), F.count("*").alias("messages"),
+        F.min_by("kafka_ts", "kafka_offset").alias("started"))
+    finished = messages.where("_end.control = 'COMMIT'").select(*COORDINATES).unionByName(
+        log.where("producer_id is null and control is null").select(*COORDINATES))
+    both = transactions.withColumn("_back", -F.col("first_offset")).unionByName(
+        finished.select(*SHARD, (-F.col("kafka_offset")).alias("_back")), allowMissingColumns=True)
+    behind = Scan("_behind", "count", F.when(F.col("first_offset").isNull(), 1), inclusive=False)
+    counted = numeric_scan(both, SHARD, ["_back"], [behind], width=width).where("first_offset is not null")
+    is_open = F.col("_end").isNull()
+    state = F.when(is_open, "open").when(F.col("_end.control") == "COMMIT", "committed").otherwise("aborted")
+    return counted.select(*SHARD, "first_offset", "producer_id", state.alias("state"), "messages", "started",
+                          F.col("_end.kafka_ts").alias("ended"), F.when(is_open, F.col("_behind")).otherwise(0).alias("held_back"))
+
+
 # --------------------------------------------------------------- stream jobs
 
 READING_OUT = StructType([
@@ -278,3 +315,20 @@ FROM t LEFT JOIN s USING (topic, kafka_partition)
 WHERE control IS NULL AND (producer_id IS NULL OR outcome = 'COMMIT') AND (stop IS NULL OR kafka_offset < stop)"""
 
 COMMITTED_TOPIC_READER_SQL = _DISTINCT + "SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_key, msg_value FROM d"
+
+TOPIC_TRANSACTIONS_SQL = """WITH l AS (SELECT DISTINCT * FROM topic_log),
+m AS (SELECT *, count(control) OVER (PARTITION BY topic, kafka_partition, producer_id ORDER BY kafka_offset) AS run FROM l),
+t AS (SELECT topic, kafka_partition, producer_id, run, min(kafka_offset) AS first_offset, count(*) AS messages,
+  arg_min(kafka_ts, kafka_offset) AS started
+  FROM m WHERE control IS NULL AND producer_id IS NOT NULL GROUP BY topic, kafka_partition, producer_id, run),
+e AS (SELECT t.*, m.control, m.kafka_ts AS ended FROM t LEFT JOIN m ON m.control IS NOT NULL AND m.topic = t.topic
+  AND m.kafka_partition = t.kafka_partition AND m.producer_id = t.producer_id AND m.run = t.run + 1),
+f AS (SELECT topic, kafka_partition, kafka_offset FROM m WHERE control IS NULL AND producer_id IS NULL
+  UNION ALL SELECT m.topic, m.kafka_partition, m.kafka_offset FROM m JOIN e USING (topic, kafka_partition, producer_id, run)
+  WHERE m.control IS NULL AND e.control = 'COMMIT'),
+h AS (SELECT e.topic, e.kafka_partition, e.first_offset, count(*) AS held FROM e JOIN f ON f.topic = e.topic
+  AND f.kafka_partition = e.kafka_partition AND f.kafka_offset > e.first_offset WHERE e.control IS NULL GROUP BY ALL)
+SELECT topic, kafka_partition, first_offset, producer_id,
+  CASE control WHEN 'COMMIT' THEN 'committed' WHEN 'ABORT' THEN 'aborted' ELSE 'open' END AS state,
+  messages, started, ended, coalesce(held, 0) AS held_back
+FROM e LEFT JOIN h USING (topic, kafka_partition, first_offset)"""

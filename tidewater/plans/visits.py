@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text_forms import traffic_text
 from tidewater.operators.routing import place_by_partition, with_modulo_partition
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, block_width, numeric_scan
 from tidewater.session import job_folder
 from tidewater.sinks import deliver_branches
 from tidewater.sources.tables import read_table, table_path
@@ -41,6 +42,23 @@ def traffic_per_city_minute(spark: SparkSession, base: str) -> DataFrame:
         F.sum(usable).alias("total_traffic"))
 
 
+def city_flows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per hour and pair of cities: how many moves users made, how many users, and the mean time between their records.
+
+    A move is a record in another city than the user's record before it.  Records are reduced
+    to distinct times and cities first; a device that reports without pause is split by time.
+    """
+    t = read_table(spark, base, "traffic_records").where("city_id is not null")
+    width = block_width(t, F.col("traffic_time"), rows_per_block)
+    before = Scan("before", "max", F.struct("traffic_time", "city_id"), inclusive=False)
+    places = t.select("user_id", "traffic_time", "city_id").distinct()
+    moves = numeric_scan(places, ["user_id"], ["traffic_time", "city_id"], [before], width=width).where("before.city_id <> city_id")
+    return moves.groupBy(F.floor(F.col("traffic_time") / 3_600_000).cast("long").alias("hour"),
+                         F.col("before.city_id").alias("from_city"), F.col("city_id").alias("to_city")).agg(
+        F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"),
+        F.avg(F.col("traffic_time") - F.col("before.traffic_time")).alias("mean_gap_ms"))
+
+
 def traffic_topic_values(spark: SparkSession, base: str) -> DataFrame:
     """Each traffic record as one text message in its fixed text form, written to the output topic ``traffic``."""
     t = read_table(spark, base, "traffic_records")
@@ -66,3 +84,10 @@ FROM traffic_records GROUP BY 1, 2"""
 
 PARTITION_BY_MODULO_SQL = """SELECT user_id, city_id, traffic_time, traffic, CAST(((user_id % 8) + 8) % 8 AS INTEGER) AS part
 FROM traffic_records"""
+
+CITY_FLOWS_SQL = """WITH p AS (SELECT DISTINCT user_id, traffic_time, city_id FROM traffic_records WHERE city_id IS NOT NULL),
+m AS (SELECT *, lag(city_id) OVER w AS from_city, traffic_time - lag(traffic_time) OVER w AS gap FROM p
+  WINDOW w AS (PARTITION BY user_id ORDER BY traffic_time, city_id))
+SELECT CAST(floor(traffic_time / 3600000) AS BIGINT) AS hour, from_city, city_id AS to_city, count(*) AS moves,
+  count(DISTINCT user_id) AS users, avg(gap) AS mean_gap_ms
+FROM m WHERE from_city <> city_id GROUP BY 1, 2, 3"""
