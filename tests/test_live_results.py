@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,17 +24,45 @@ def _arriving(folder, tables, parts):
                         file_name=f"{name}-{part}.parquet")
 
 
+TABLES = {"check_matches_stream": ["water_readings", "gauge_checks"], "pv_uv_stream": ["visit_log"], "visitor_retention": ["visit_log"],
+          "spend_leaderboard": ["visit_log"]}
+
+
+def _check_after_two_runs(spark, folder, job, first, second):
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(pq.read_table(os.path.join(data_dir("sf0.001"), "sensor_registry.parquet")), os.path.join(folder, "sensor_registry.parquet"))
+    run, tables = getattr(live, job), TABLES.get(job, ["water_readings"])
+    _arriving(folder, tables, first)
+    run(spark, folder).count()
+    _arriving(folder, tables, second)
+    want = rows_of_duck(duck(data_dir("sf0.001")), getattr(live_sql, f"{job.upper()}_SQL"))
+    assert_same_rows(rows_of_spark(run(spark, folder)), want, job)
+
+
 @pytest.mark.parametrize("job", ["allowed_lateness_stream", "river_peak_bulletins", "check_matches_stream", "window_top_n_stream",
                                  "recent_levels_stream", "river_record_log", "pv_uv_stream", "count_windows_stream",
-                                 "sliding_count_windows_stream", "remembered_levels_stream", "level_counts_stream", "visitor_retention"])
+                                 "sliding_count_windows_stream", "remembered_levels_stream", "level_counts_stream", "visitor_retention",
+                                 "cleaned_levels", "spend_leaderboard"])
 def test_results_after_a_restart_equal_the_whole_table(spark, tmp_tables, job):
-    registry = pq.read_table(os.path.join(data_dir("sf0.001"), "sensor_registry.parquet"))
-    os.makedirs(tmp_tables, exist_ok=True)
-    pq.write_table(registry, os.path.join(tmp_tables, "sensor_registry.parquet"))
-    run, tables = getattr(live, job), {"pv_uv_stream": ["visit_log"], "visitor_retention": ["visit_log"],
-                                        "check_matches_stream": ["water_readings", "gauge_checks"]}.get(job, ["water_readings"])
-    _arriving(tmp_tables, tables, [0, 1])
-    run(spark, tmp_tables).count()
-    _arriving(tmp_tables, tables, [2])
-    want = rows_of_duck(duck(data_dir("sf0.001")), getattr(live_sql, f"{job.upper()}_SQL"))
-    assert_same_rows(rows_of_spark(run(spark, tmp_tables)), want, job)
+    _check_after_two_runs(spark, tmp_tables, job, [0, 1], [2])
+
+
+@pytest.mark.parametrize("job", ["pv_uv_stream", "visitor_retention", "cleaned_levels", "spend_leaderboard"])
+def test_rows_that_come_last_but_happened_first_revise_the_results(spark, tmp_tables, job):
+    _check_after_two_runs(spark, tmp_tables, job, [1, 2], [0])
+
+
+def test_a_board_is_published_when_its_period_is_over_and_corrected_later(spark, tmp_tables):
+    def at(minute):
+        return datetime(2024, 5, 1, 10, minute, tzinfo=timezone.utc)
+
+    def boards():
+        found = live.spend_leaderboard(spark, tmp_tables, waiting_too=False).orderBy("period", "rnk").collect()
+        return [(r.rnk, r.user_id, r.spent, r.previous_rnk) for r in found]
+
+    write_table(tmp_tables, "visit_log", [("a", 1, 5, at(1)), ("a", 2, 7, at(2))], "visit_log-0.parquet")
+    assert boards() == []
+    write_table(tmp_tables, "visit_log", [("a", 1, 3, at(12))], "visit_log-1.parquet")
+    assert boards() == [(1, 2, 7, None), (2, 1, 5, None)]
+    write_table(tmp_tables, "visit_log", [("a", 1, 4, at(3)), ("a", 2, 1, at(25))], "visit_log-2.parquet")
+    assert boards() == [(1, 1, 9, None), (2, 2, 7, None), (1, 1, 3, 1)]

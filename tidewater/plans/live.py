@@ -13,8 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.cleaning import with_clean_level
 from tidewater.operators.ranking import running_top_k, top_n
-from tidewater.operators.scan import ROWS_PER_BLOCK, arrival_scan
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
 from tidewater.plans.readings import with_river
 from tidewater.session import job_folder
 from tidewater.sources.tables import read_table, read_table_stream, table_path
@@ -24,6 +25,7 @@ from tidewater.streaming.continued import (
 from tidewater.streaming.released import (
     Context, frequent_values, last_rows, matches, recent_levels, released_results, released_stream, within,
 )
+from tidewater.streaming.revised import revised_results, revised_stream
 from tidewater.streaming.runner import (
     batch_outputs, latest_per_key, latest_version, once_per_record, read_batch_outputs, run_to_completion, stateful_batches,
     with_trigger,
@@ -232,3 +234,55 @@ def visitor_retention(spark: SparkSession, base: str, period_s: int = 600) -> Da
     f = job_folder(spark, f"visitor_retention-{period_s}", table_path(base, "visit_log"))
     run_to_completion(attendance_stream(read_table_stream(spark, base, "visit_log"), f"{f}/out", f"{f}/checkpoint", period_s))
     return retention(read_batch_outputs(spark, f"{f}/out", "came", spark.createDataFrame([], "user_id bigint, period bigint").schema))
+
+
+# --------------------------------------------------- results that late rows revise
+
+def cleaned_levels(spark: SparkSession, base: str, period_ms: int = 600_000) -> DataFrame:
+    """Every reading with its status (missing, fault, spike or ok) and a usable level, from the readings around it."""
+    f = job_folder(spark, f"cleaned_levels-{period_ms}", table_path(base, "water_readings"))
+
+    def stored(batch: DataFrame) -> DataFrame:
+        return batch.select("seq", "id", "ts", "vc", F.floor(F.col("ts") / period_ms).cast("bigint").alias("period"))
+
+    def results(rows: DataFrame) -> DataFrame:
+        return with_clean_level(rows, "id").withColumn("final_at", F.col("ts"))
+
+    run_to_completion(revised_stream(_readings(spark, base), f"{f}/out", f"{f}/checkpoint", stored, results))
+    return revised_results(spark, f"{f}/out", "seq bigint, id string, ts bigint, vc int, status string, level double",
+                           waiting_too=True).drop("period")
+
+
+def leaders(n: int, period_ms: int, rows_per_block: int = ROWS_PER_BLOCK) -> Callable[[DataFrame], DataFrame]:
+    """Per dimension and period, the ``n`` visitors who spent most, each with the rank held in the period before."""
+
+    def results(spent: DataFrame) -> DataFrame:
+        # The group is never null, unlike the dimension.
+        totals = spent.groupBy(F.coalesce(F.concat(F.lit("="), "dim"), F.lit("")).alias("group"), "dim", "period", "user_id").agg(
+            F.sum("spent").alias("spent")).withColumn("less", -F.col("spent"))
+        width = block_width(spent, F.col("spent"), rows_per_block)
+        ranked = numeric_scan(totals, ["group", "period"], ["less", "user_id"], [Scan("rnk", "count", F.lit(1))], width=width)
+        ranked = ranked.withColumn("rnk", F.col("rnk").cast("int"))
+        previous = ranked.select("group", (F.col("period") + 1).alias("period"), "user_id", F.col("rnk").alias("previous_rnk"))
+        return ranked.where(F.col("rnk") <= n).join(previous, ["group", "period", "user_id"], "left").select(
+            "dim", "period", "rnk", "user_id", "spent", "previous_rnk", ((F.col("period") + 1) * period_ms - 1).alias("final_at"))
+
+    return results
+
+
+def spend_leaderboard(spark: SparkSession, base: str, n: int = 10, period_ms: int = 600_000, waiting_too: bool = True,
+                      rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Per dimension and ten minutes, the visitors who spent most and where each stood in the ten minutes before.
+
+    A board counts as published once its period is over; ``waiting_too`` adds those of periods still open.
+    """
+    f = job_folder(spark, f"spend_leaderboard-{n}-{period_ms}", table_path(base, "visit_log"))
+    visits = read_table_stream(spark, base, "visit_log").where("price is not null").withColumn("ts", F.unix_millis("row_time"))
+
+    def stored(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("dim", F.floor(F.col("ts") / period_ms).cast("bigint").alias("period"), "user_id").agg(
+            F.sum("price").alias("spent"))
+
+    run_to_completion(revised_stream(visits, f"{f}/out", f"{f}/checkpoint", stored, leaders(n, period_ms, rows_per_block)))
+    return revised_results(spark, f"{f}/out", "dim string, rnk int, user_id bigint, spent bigint, previous_rnk int", waiting_too).select(
+        "dim", "period", "rnk", "user_id", "spent", "previous_rnk")

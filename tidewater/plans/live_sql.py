@@ -53,3 +53,18 @@ VISITOR_RETENTION_SQL = """WITH v AS (SELECT DISTINCT user_id, CAST(floor(epoch_
 c AS (SELECT *, min(period) OVER (PARTITION BY user_id) AS cohort FROM v),
 g AS (SELECT cohort, period, count(*) AS visitors FROM c GROUP BY 1, 2)
 SELECT *, max(visitors) OVER (PARTITION BY cohort) AS cohort_size, visitors / max(visitors) OVER (PARTITION BY cohort) AS share FROM g"""
+
+CLEANED_LEVELS_SQL = """WITH r AS (SELECT DISTINCT seq, id, ts, vc, vc IS NOT NULL AND vc <> -1 AS usable FROM water_readings),
+k AS (SELECT *, count(*) FILTER (usable) OVER (PARTITION BY id ORDER BY ts, seq) AS n FROM r),
+p AS (SELECT seq, id, ts, unnest(CASE WHEN usable THEN [n - 3, n - 2, n - 1, n + 1, n + 2, n + 3]
+  ELSE [n - 2, n - 1, n, n + 1, n + 2, n + 3] END) AS n FROM k),
+m AS (SELECT p.seq, median(k.vc) AS m FROM p JOIN k ON k.usable AND k.id = p.id AND k.n = p.n AND abs(k.ts - p.ts) <= 60000 GROUP BY p.seq),
+s AS (SELECT r.*, m, CASE WHEN vc IS NULL THEN 'missing' WHEN vc = -1 THEN 'fault' WHEN abs(vc - m) > 10 THEN 'spike' ELSE 'ok' END AS status
+  FROM r LEFT JOIN m USING (seq))
+SELECT seq, id, ts, vc, status, CAST(CASE status WHEN 'ok' THEN vc ELSE m END AS DOUBLE) AS level FROM s"""
+
+SPEND_LEADERBOARD_SQL = """WITH t AS (SELECT dim, CAST(floor(epoch_us(row_time) / 600000000) AS BIGINT) AS period, user_id,
+  CAST(sum(price) AS BIGINT) AS spent FROM visit_log WHERE price IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY dim, period ORDER BY spent DESC, user_id) AS INTEGER) AS rnk FROM t)
+SELECT r.dim, r.period, r.rnk, r.user_id, r.spent, p.rnk AS previous_rnk
+FROM r LEFT JOIN r AS p ON p.dim IS NOT DISTINCT FROM r.dim AND p.period = r.period - 1 AND p.user_id = r.user_id WHERE r.rnk <= 10"""

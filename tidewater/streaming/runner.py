@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 # The output in which each micro-batch stores the newest event time so far.
@@ -49,9 +49,12 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def batch_outputs(folder: str, outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
+def batch_outputs(folder: str, outputs: dict[str, Callable[[DataFrame], DataFrame]],
+                  folders: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each named output of a micro-batch once.
 
+    ``folders`` names outputs that get a folder for each value of a column.
+
     Every output of batch N goes to ``<folder>/<name>/batch=N`` as Parquet.
     A batch replayed after a failure finds the committed ``_SUCCESS`` marker
     and skips that output; without the marker it replaces whatever an attempt
@@ -69,7 +72,7 @@ def batch_outputs(folder: str, outputs: dict[str, Callable[[DataFrame], DataFram
                 path = f"{folder}/{name}/batch={batch_id}"
                 if _fs_exists(spark, f"{path}/_SUCCESS"):
                     continue
-                make(batch).write.mode("overwrite").parquet(path)
+                make(batch).write.mode("overwrite").partitionBy(*[c for o, c in (folders or {}).items() if o == name]).parquet(path)
         finally:
             batch.unpersist()
 
@@ -84,6 +87,12 @@ def read_batch_outputs(spark: SparkSession, folder: str, name: str, schema: Stru
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
+def read_numbered_outputs(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_batch_outputs`, with the number of each row's micro-batch as ``batch``; filters on it skip files."""
+    path, numbered = f"{folder}/{name}", StructType([*schema.fields, StructField("batch", LongType())])
+    return spark.read.schema(numbered).parquet(path) if _fs_exists(spark, path) else spark.createDataFrame([], numbered)
+
+
 def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
     """The newest finished ``batch=N`` folder (with N below ``before``) of an output that each micro-batch writes whole."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch=*/_SUCCESS")
@@ -100,7 +109,8 @@ def newest_time(spark: SparkSession, folder: str, before: int) -> int | None:
 
 
 def stateful_batches(folder: str, step: Callable[[DataFrame, int, int | None, int | None], dict[str, DataFrame]],
-                     state: str, ts_ms: str | None = "ts") -> Callable[[DataFrame, int], None]:
+                     state: str | None, ts_ms: str | None = "ts",
+                     folders: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function whose micro-batches go on from what the one before left in the output ``state``.
 
     ``step`` takes the batch, its id, the newest event time of all earlier batches and the newest
@@ -108,7 +118,7 @@ def stateful_batches(folder: str, step: Callable[[DataFrame, int, int | None, in
     costs the same however long the stream has run; a batch repeated after a failure starts from
     the same state again.  Of the states that a run has written, it removes all but the last two.
     Without ``ts_ms``, no time is kept and both are None.  A frame named ``shared`` is no output:
-    it is cached while those that derive from it are written.
+    it is cached while those that derive from it are written.  ``folders`` is as in :func:`batch_outputs`.
     """
     written: list[list[str]] = []
 
@@ -126,7 +136,7 @@ def stateful_batches(folder: str, step: Callable[[DataFrame, int, int | None, in
         paths = [f"{folder}/{name}/batch={batch_id}" for name in (state, NEWEST) if name in outputs]
         if not all(_fs_exists(spark, f"{path}/_SUCCESS") for path in paths):
             written.append(paths)
-        batch_outputs(folder, {name: lambda _, out=out: out for name, out in outputs.items()})(batch, batch_id)
+        batch_outputs(folder, {name: lambda _, out=out: out for name, out in outputs.items()}, folders)(batch, batch_id)
         shared.unpersist()
         for name in written.pop(0) if len(written) > 2 else []:
             path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
