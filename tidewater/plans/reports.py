@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.correlation import correlations
 from tidewater.operators.joins import as_of
 from tidewater.operators.lateness import with_watermark_labels
+from tidewater.operators.ranking import top_n
 from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
 from tidewater.operators.windows import tumbling_start
 from tidewater.plans.readings import last_arrival, thresholds_in_force
@@ -137,6 +139,21 @@ def watermark_delay_plan(spark: SparkSession, base: str, targets: tuple[int, ...
     return enough.select(F.inline(plan))
 
 
+def stand_in_sensors(spark: SparkSession, base: str, least_minutes: int = 30) -> DataFrame:
+    """For every sensor, the one on its river whose level moves most alike, to stand in during an outage.
+
+    Levels are compared minute by minute.  Of partners that are equally alike, the one with the smallest id counts.
+    """
+    newest = [F.desc("registered_at"), F.asc_nulls_last("river")]
+    rivers = top_n(read_table(spark, base, "sensor_registry"), ["id"], newest, 1).where("river is not null").select("id", "river")
+    usable = readings(spark, base).where(F.col("vc").between(0, MAX_LEVEL))
+    levels = usable.groupBy("id", F.floor(F.col("ts") / 60000).cast("long").alias("minute")).agg(F.avg("vc").alias("level"))
+    pairs = correlations(levels.join(rivers, "id"), "river", "id", "minute", "level", least_minutes)
+    alike = pairs.withColumn("_best", F.max("r").over(Window.partitionBy("id"))).where("r >= _best - 1e-9")
+    return top_n(alike, ["id"], [F.asc("other")], 1).select(
+        "id", "river", F.col("other").alias("stand_in"), "r", F.col("n").alias("minutes"), "mean_diff")
+
+
 HOT_SENSOR_RUNNING_SUM_SQL = """SELECT seq, id, vc,
   CAST(sum(vc) OVER (PARTITION BY id ORDER BY pt, seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_total
 FROM (SELECT DISTINCT * FROM surge_readings)"""
@@ -177,3 +194,14 @@ n AS (SELECT greatest(coalesce(newest - CAST(floor(ts / 10000) + 1 AS BIGINT) *
 k AS (SELECT delay, sum(n) OVER (ORDER BY delay) AS kept, sum(n) OVER () AS total FROM n)
 SELECT target, min(delay) AS delay_ms, CAST(max(total - kept) AS BIGINT) AS lost
 FROM k JOIN (SELECT unnest([900, 950, 990, 999, 1000]) AS target) ON kept * 1000 >= total * target GROUP BY target"""
+
+STAND_IN_SENSORS_SQL = """WITH g AS (SELECT id, river FROM sensor_registry
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY registered_at DESC, river NULLS LAST) = 1),
+l AS (SELECT id, river, floor(ts / 60000) AS minute, avg(vc) AS level FROM (SELECT DISTINCT * FROM water_readings) JOIN g USING (id)
+  WHERE vc BETWEEN 0 AND 1000 AND river IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.id, a.river, b.id AS stand_in, corr(a.level, b.level) AS r, count(*) AS minutes, avg(a.level - b.level) AS mean_diff
+  FROM l AS a JOIN l AS b ON a.river = b.river AND a.minute = b.minute AND a.id <> b.id GROUP BY ALL
+  HAVING count(*) >= 30 AND min(a.level) < max(a.level) AND min(b.level) < max(b.level)),
+m AS (SELECT *, max(r) OVER (PARTITION BY id) AS best FROM p)
+SELECT id, river, stand_in, r, minutes, mean_diff FROM m WHERE r >= best - 1e-9
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY stand_in) = 1"""
