@@ -128,8 +128,9 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     """
     keys = F.arrow_udf(_match_key_columns, "struct<published:array<bigint>,sought:array<bigint>>")
     # Every fingerprint grows into dozens of keys: a set number of tasks makes them, however small the input is.
+    # By fingerprint alone the rows are placed already, and Spark would leave this step out.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = cut(prints.repartition(tasks, "fingerprint").withColumn("keys", keys("fingerprint")))
+    keyed = cut(prints.repartition(tasks, "fingerprint", "node").withColumn("keys", keys("fingerprint")))
     published = keyed.select(F.col("fingerprint").alias("f"), F.col("node").alias("a"), F.explode("keys.published").alias("key"))
     sought = keyed.select(F.col("fingerprint").alias("g"), F.col("node").alias("b"), F.explode("keys.sought").alias("key"))
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= MAX_DISTANCE)
