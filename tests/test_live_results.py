@@ -25,7 +25,7 @@ def _arriving(folder, tables, parts):
 
 
 TABLES = {"check_matches_stream": ["water_readings", "gauge_checks"], "pv_uv_stream": ["visit_log"], "visitor_retention": ["visit_log"],
-          "spend_leaderboard": ["visit_log"]}
+          "spend_leaderboard": ["visit_log"], "unconfirmed_checks": ["water_readings", "gauge_checks"]}
 
 
 def _check_after_two_runs(spark, folder, job, first, second):
@@ -42,12 +42,12 @@ def _check_after_two_runs(spark, folder, job, first, second):
 @pytest.mark.parametrize("job", ["allowed_lateness_stream", "river_peak_bulletins", "check_matches_stream", "window_top_n_stream",
                                  "recent_levels_stream", "river_record_log", "pv_uv_stream", "count_windows_stream",
                                  "sliding_count_windows_stream", "remembered_levels_stream", "level_counts_stream", "visitor_retention",
-                                 "cleaned_levels", "spend_leaderboard"])
+                                 "cleaned_levels", "spend_leaderboard", "unconfirmed_checks"])
 def test_results_after_a_restart_equal_the_whole_table(spark, tmp_tables, job):
     _check_after_two_runs(spark, tmp_tables, job, [0, 1], [2])
 
 
-@pytest.mark.parametrize("job", ["pv_uv_stream", "visitor_retention", "cleaned_levels", "spend_leaderboard"])
+@pytest.mark.parametrize("job", ["pv_uv_stream", "visitor_retention", "cleaned_levels", "spend_leaderboard", "unconfirmed_checks"])
 def test_rows_that_come_last_but_happened_first_revise_the_results(spark, tmp_tables, job):
     _check_after_two_runs(spark, tmp_tables, job, [1, 2], [0])
 
@@ -66,3 +66,22 @@ def test_a_board_is_published_when_its_period_is_over_and_corrected_later(spark,
     assert boards() == [(1, 2, 7, None), (2, 1, 5, None)]
     write_table(tmp_tables, "visit_log", [("a", 1, 4, at(3)), ("a", 2, 1, at(25))], "visit_log-2.parquet")
     assert boards() == [(1, 1, 9, None), (2, 2, 7, None), (1, 1, 3, 1)]
+
+
+def test_a_silent_check_is_reported_when_its_time_has_passed_and_withdrawn_by_a_late_reading(spark, tmp_tables):
+    at = datetime(2024, 5, 1, 10, tzinfo=timezone.utc)
+    hour = 3_600_000
+
+    def reports():
+        found = live.unconfirmed_checks(spark, tmp_tables, waiting_too=False, rows_per_block=2).orderBy("seq").collect()
+        return [(r.seq, r.last_ts, r.site) for r in found]
+
+    write_table(tmp_tables, "sensor_registry", [("a", "old", "r", at), ("a", None, "r", at.replace(hour=11)), ("a", "weir", "r", at.replace(hour=11))])
+    write_table(tmp_tables, "gauge_checks", [(1, "a", 9 * hour, 5, at), (1, "a", 9 * hour, 5, at), (2, "a", 9 * hour + 50_000, None, at),
+                                             (3, "b", 9 * hour, 5, at)], "gauge_checks-0.parquet")
+    write_table(tmp_tables, "water_readings", [(1, "a", 2 * hour, 5, at), (2, "a", 9 * hour + 60_000, None, at)], "water_readings-0.parquet")
+    assert reports() == []  # the reading confirms both checks of a; that of b may still be confirmed
+    write_table(tmp_tables, "gauge_checks", [(4, "a", 7 * hour, 5, at), (5, "a", 12 * hour, 5, at)], "gauge_checks-1.parquet")
+    assert reports() == [(3, None, None), (4, 2 * hour, "weir")]
+    write_table(tmp_tables, "water_readings", [(3, "b", 9 * hour - 60_000, 1, at), (4, "a", 7 * hour - 60_001, 1, at)], "water_readings-1.parquet")
+    assert reports() == [(4, 7 * hour - 60_001, "weir")]

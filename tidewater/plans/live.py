@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.cleaning import with_clean_level
 from tidewater.operators.ranking import running_top_k, top_n
 from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
+from tidewater.operators.silence import heard_spans, silent_checks, with_last_reading
 from tidewater.plans.readings import with_river
 from tidewater.session import job_folder
 from tidewater.sources.tables import read_table, read_table_stream, table_path
@@ -286,3 +287,28 @@ def spend_leaderboard(spark: SparkSession, base: str, n: int = 10, period_ms: in
     run_to_completion(revised_stream(visits, f"{f}/out", f"{f}/checkpoint", stored, leaders(n, period_ms, rows_per_block)))
     return revised_results(spark, f"{f}/out", "dim string, rnk int, user_id bigint, spent bigint, previous_rnk int", waiting_too).select(
         "dim", "period", "rnk", "user_id", "spent", "previous_rnk")
+
+
+def unconfirmed_checks(spark: SparkSession, base: str, reach_ms: int = 60_000, waiting_too: bool = True,
+                       rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Gauge checks during which the sensor was silent: its last reading before each, and the site to visit.
+
+    A check is reported once event time is ``reach_ms`` past it, and no longer when a late reading
+    confirms it.  ``waiting_too`` adds the checks that are unconfirmed so far.
+    """
+    f = job_folder(spark, f"unconfirmed_checks-{reach_ms}", table_path(base, "water_readings"), table_path(base, "gauge_checks"))
+    nothing = F.lit(None)
+    readings = read_table_stream(spark, base, "water_readings", max_files_per_trigger=1).select(
+        nothing.cast("bigint").alias("seq"), "id", "ts", nothing.cast("int").alias("vc"))
+    checks = read_table_stream(spark, base, "gauge_checks", max_files_per_trigger=1).select("seq", "id", "ts", "vc")
+
+    def results(spans: DataFrame) -> DataFrame:
+        wait = F.when(F.col("seq").isNotNull(), reach_ms + 1).otherwise(0)
+        return silent_checks(spans, reach_ms).withColumn("final_at", F.col("ts") + wait)
+
+    run_to_completion(revised_stream(readings.unionByName(checks), f"{f}/out", f"{f}/checkpoint",
+                                     lambda batch: heard_spans(batch, reach_ms, 60 * reach_ms), results))
+    found = revised_results(spark, f"{f}/out", "seq bigint, id string, ts bigint, vc int, last_ts bigint", waiting_too)
+    latest = F.min(F.struct((-F.unix_micros("registered_at")).alias("age"), F.col("site").isNull().alias("unnamed"), "site"))
+    sites = read_table(spark, base, "sensor_registry").groupBy("id").agg(latest["site"].alias("site"))
+    return with_last_reading(found, rows_per_block).join(sites, "id", "left").select("seq", "id", "ts", "vc", "last_ts", "site")

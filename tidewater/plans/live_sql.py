@@ -68,3 +68,10 @@ SPEND_LEADERBOARD_SQL = """WITH t AS (SELECT dim, CAST(floor(epoch_us(row_time)
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY dim, period ORDER BY spent DESC, user_id) AS INTEGER) AS rnk FROM t)
 SELECT r.dim, r.period, r.rnk, r.user_id, r.spent, p.rnk AS previous_rnk
 FROM r LEFT JOIN r AS p ON p.dim IS NOT DISTINCT FROM r.dim AND p.period = r.period - 1 AND p.user_id = r.user_id WHERE r.rnk <= 10"""
+
+UNCONFIRMED_CHECKS_SQL = """WITH r AS (SELECT DISTINCT id, ts FROM water_readings), c AS (SELECT DISTINCT seq, id, ts, vc FROM gauge_checks),
+s AS (SELECT id, site FROM sensor_registry QUALIFY row_number() OVER (PARTITION BY id ORDER BY registered_at DESC, site NULLS LAST) = 1),
+b AS (SELECT c.*, r.ts AS last_ts FROM c ASOF LEFT JOIN r ON c.id = r.id AND c.ts > r.ts),
+a AS (SELECT b.*, r.ts AS next_ts FROM b ASOF LEFT JOIN r ON b.id = r.id AND b.ts <= r.ts)
+SELECT seq, a.id, ts, vc, last_ts, site FROM a LEFT JOIN s ON a.id = s.id
+WHERE coalesce(ts - last_ts > 60000, true) AND coalesce(next_ts - ts > 60000, true)"""
