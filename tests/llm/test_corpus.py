@@ -9,12 +9,15 @@ import gzip
 import io
 import os
 import random
+import re
 import zipfile
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -210,6 +213,31 @@ def test_near_copy_groups_and_components(spark):
     assert near_copies.near_copy_groups(docs(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_fingerprints_and_groups_equal_brute_force(spark):
+    rng = random.Random(12)
+    signs = ["A", "b", "É", "é", " ", "\t", "\x0b", "\n", "\u00a0", "\x1c"]
+    texts = [None, "", " \n"] + ["".join(rng.choices(signs, k=rng.randrange(1, 60))) for _ in range(60)]
+    for _ in range(12):  # families whose texts drift apart word by word
+        text = words(rng, 250).split()
+        for _ in range(10):
+            texts.append(" ".join(text))
+            text[rng.randrange(250)] = "new"
+    want = []
+    for text in texts:
+        own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(own[i:i + 4]) for i in range(max(len(own) - 3, min(len(own), 1)))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want.append(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if (want[a] ^ want[b]).bit_count() <= 4 and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    rows = {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in near_copies.near_copy_groups(docs(spark, texts)).collect()}
+    assert rows == dict(enumerate(zip(want, group)))
+    assert 20 < len(set(group)) < len(texts) - 20
+
+
 # --------------------------------------------------------------------- tokens
 
 def test_tokens_equal_the_tokenizer_library():
@@ -282,6 +310,22 @@ def test_mix_keeps_documents_as_they_are(spark):
     assert mixing.mixed(table.limit(0)).count() == 0
 
 
+def test_documents_are_sampled_by_their_cells_probability(spark):
+    rng = random.Random(13)
+    rows = [(None if i % 3 == 0 else i, words(rng, 20), "en", "big" if i % 10 else "small") for i in range(9000)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    targets = {"source": {"big": 4, "small": 1}, "lang": 1.0, "topic": 1.0}
+    found = mixing.mixed(table, targets).select("row.doc_id", "row.text", "source", "tokens", "probability").collect()
+    chance = {r.source: r.probability for r in found}
+    # 8,100 and 900 documents are to come out as 4 to 1, but at least 60% of the text stays: all of the small source, the rest of the big.
+    assert chance == {"small": pytest.approx(1.0), "big": pytest.approx(4500 / 8100, rel=1e-3)}
+    for with_id in (True, False):
+        kept = Counter(r.source for r in found if (r.doc_id is not None) == with_id)
+        all_of = Counter(source for i, _, _, source in rows if (i is not None) == with_id)
+        assert kept["small"] == all_of["small"] and kept["big"] / all_of["big"] == pytest.approx(chance["big"], abs=0.04)
+    assert sorted(r.text for r in found) == sorted(r["row"].text for r in mixing.mixed(table, targets).select("row").collect())
+
+
 def test_a_tiny_source_does_not_shrink_the_mix(spark):
     cells = [("a", "x", "p", 600_000), ("a", "y", "p", 200_000), ("b", "x", "p", 150_000), ("b", "y", "p", 50_000), ("new", "x", "p", 10)]
     table = spark.createDataFrame(cells, "source STRING, lang STRING, topic STRING, tokens BIGINT")
@@ -323,6 +367,18 @@ def test_text_counts():
     assert quality.text_counts(None) == quality.text_counts(b"") == quality.text_counts(b" \n") == (0, 0, 0, 0, 0)
 
 
+def test_text_counts_equal_brute_force():
+    rng = random.Random(14)
+    for _ in range(400):
+        text = "".join(rng.choices(["a", "b", "é", "#", "<", "|", " ", " ", "\n", "\t", "\r", "\x0c", "\u2003", "😀"], k=rng.randrange(90)))
+        own = re.findall(r"[^\x20\x09-\x0D]+", text)
+        seen = Counter(tuple(own[i:i + 3]) for i in range(len(own) - 2))
+        repeated = {i + k for i in range(len(own) - 2) if seen[tuple(own[i:i + 3])] > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want = (len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert quality.text_counts(text.encode()) == want, text
+
+
 def test_bad_hosts_lose_their_good_documents(spark):
     rng = random.Random(8)
     rows = [(h, words(rng, 80 if good else 5)) for h, bad in (("good", 3), ("bad", 38)) for good in [False] * bad + [True] * (40 - bad)]
@@ -352,3 +408,32 @@ def test_one_document_of_each_group_whatever_the_ids(spark):
     table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
     found = corpus_pipeline.one_of_each_group(spark, table, "").collect()
     assert Counter(map(tuple, found)) == Counter([(None, a), (None, b), (5, c), (5, d), (6, e)])
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    rng = random.Random(15)
+    passage = words(rng, 60)
+    texts = [f"{words(rng, 80)} {passage}", f"{passage} {words(rng, 80)}", words(rng, 90), passage]
+    kind = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, found STRING, row STRING"
+    table = spark.createDataFrame([(i, t, "en", "s", len(t), f"f{i}", f"r{i}") for i, t in enumerate(texts)], kind)
+    for stage, left in ((corpus_pipeline.known_language, 4), (corpus_pipeline.one_of_each_group, 4), (corpus_pipeline.without_repeats, 3),
+                        (corpus_pipeline.target_mix, 4)):
+        rows = stage(spark, table, "").collect()
+        assert len(rows) == left and all((r.found, r.row) == (f"f{r.doc_id}", f"r{r.doc_id}") for r in rows)
+        assert all(r.n_chars == len(r.text) and (stage is corpus_pipeline.without_repeats) == (r.text != texts[r.doc_id])
+                   for r in rows if r.doc_id < 2)
+
+
+def test_the_whole_pipeline(spark, tmp_path):
+    rng = random.Random(16)
+    passage, copy = words(rng, 50), words(rng, 900)
+    texts = [f"{words(rng, 70)} {passage} {words(rng, 70)}" for _ in range(30)] + [copy, copy, f"{copy} end", "12 345", None, ""]
+    docs(spark, texts).select("doc_id", "text", "lang", "source", "n_chars").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    own = bpe.encoder(bpe.read_definition())
+    assert set(found) == set(range(31))  # one cell, so the mix keeps all that the other stages keep
+    for i, r in found.items():
+        assert r.text == " ".join(texts[i].replace(passage, " ").split())
+        assert own.encode(r.text) == r.ids and len(r.ids) == r.n_tokens and r.n_chars == len(r.text)
+    docs(spark, ["x"]).limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0

@@ -130,8 +130,8 @@ def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float] =
     """A sample of ``docs`` with the target mix: ``row`` (the document as it was), its cell, ``tokens`` and ``probability``.
 
     Tokens are the words of the text.  Null sources and languages form a value of their own,
-    the empty string.  A document's fate follows from its id and the seed, so a second run
-    keeps the same ones and repeated rows share it.  Texts without a word weigh nothing and
+    the empty string.  A document's fate follows from its id and the seed (from its text if it
+    has no id), so a second run keeps the same ones and repeated rows share it.  Texts without a word weigh nothing and
     share the fate of their cell.
     """
     text = F.col(text_column)
@@ -140,7 +140,7 @@ def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | float] =
         F.coalesce(F.col(source_column).cast("string"), F.lit("")).alias("source"),
         F.coalesce(F.col(lang_column).cast("string"), F.lit("")).alias("lang"), topic_of(text).alias("topic"),
         F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("bigint").alias("tokens"),
-        ((F.xxhash64(F.col(id_column), F.lit(seed)) / 2.0**64) + 0.5).alias("draw"))
+        ((F.xxhash64(F.col(id_column), F.lit(seed), F.when(F.col(id_column).isNull(), text)) / 2.0**64) + 0.5).alias("draw"))
     cells = cut(marked.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
     return marked.join(stored(chances(cells, targets), "mixing"), list(DIMENSIONS)).where("draw < probability").select(
         "row", *DIMENSIONS, "tokens", "probability")

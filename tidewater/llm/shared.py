@@ -30,3 +30,11 @@ def cut(df: DataFrame) -> DataFrame:
     """``df`` through a reliable checkpoint, so that a lost executor never repeats what came before."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
