@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, language, mixing, near_copies, repeats
-from tidewater.llm.shared import stored, table
+from tidewater.llm.shared import stored, table, unused
 
 # From this score on, the language of the text replaces another label.  95% of the labelled
 # documents that no profile learnt from reach it, and none of them gets another language.
@@ -24,9 +24,10 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Without any labelled text there is nothing to compare with, and labels stay as they are.
     """
     profiles = language.language_profiles(docs.select("lang", "text"))
-    found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_found", language.identify(F.col("text"), profiles))
-    told = F.nullif(F.col("_found.lang_pred"), F.lit(language.UNDETERMINED))
-    lang = F.when(F.col("_found.score") >= SURE, F.coalesce(told, "lang")).otherwise(F.coalesce("lang", told))
+    name = unused(docs, "found")
+    found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn(name, language.identify(F.col("text"), profiles))
+    told = F.nullif(F.col(f"{name}.lang_pred"), F.lit(language.UNDETERMINED))
+    lang = F.when(F.col(f"{name}.score") >= SURE, F.coalesce(told, "lang")).otherwise(F.coalesce("lang", told))
     return found.withColumn("lang", lang).select(*docs.columns)
 
 
@@ -36,11 +37,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Ids may be null or repeat: a row is known by a hash of its id and text, and one without an
     id is kept only where its group has no other.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_copies.near_copy_groups(rows, id_column="_row", carried=["doc_id"])
-    order = F.struct(F.col("carried.doc_id").isNull(), "carried.doc_id", F.col("doc_id").alias("_row"))
-    first = groups.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row")
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
+    name = unused(docs, "row")
+    rows = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    groups = near_copies.near_copy_groups(rows, id_column=name, carried=["doc_id"])
+    order = F.struct(F.col("carried.doc_id").isNull(), "carried.doc_id", F.col("doc_id").alias("row"))
+    first = groups.groupBy("component_id").agg(F.min(order)["row"].alias(name)).select(name)
+    return rows.join(first, name, "left_semi").dropDuplicates([name, "doc_id"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +59,7 @@ def target_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids of every text."""
+    """Add the token ids of every text as ``ids`` and their number as ``n_tokens``, in place of columns with these names."""
     ids = bpe.token_ids(F.col("text"), bpe.read_definition())
     return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
 
