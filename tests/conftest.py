@@ -37,6 +37,8 @@ def spark() -> SparkSession:
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     s.conf.set("spark.tidewater.jobFolder", os.path.join(scratch, "checkpoints"))
+    # One file per micro-batch, so that streams go on over several of them.
+    s.conf.set("spark.tidewater.bytesPerTrigger", "1")
     yield s
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime, timezone
 
@@ -27,6 +28,11 @@ def _arriving(folder, tables, parts):
 TABLES = {"check_matches_stream": ["water_readings", "gauge_checks"], "pv_uv_stream": ["visit_log"], "visitor_retention": ["visit_log"],
           "spend_leaderboard": ["visit_log"], "unconfirmed_checks": ["water_readings", "gauge_checks"]}
 
+# Jobs whose micro-batches are bounded by size, not by a number of files.
+TAKEN_TOGETHER = [
+    "unconfirmed_checks",
+]
+
 
 def _check_after_two_runs(spark, folder, job, first, second):
     os.makedirs(folder, exist_ok=True)
@@ -47,6 +53,20 @@ def test_results_after_a_restart_equal_the_whole_table(spark, tmp_tables, job):
     _check_after_two_runs(spark, tmp_tables, job, [0, 1], [2])
 
 
+@pytest.mark.parametrize("job", TAKEN_TOGETHER)
+def test_small_files_are_taken_together(spark, tmp_tables, tmp_path_factory, job):
+    jobs = str(tmp_path_factory.mktemp("jobs"))
+    before = {key: spark.conf.get(key) for key in ("spark.tidewater.bytesPerTrigger", "spark.tidewater.jobFolder")}
+    spark.conf.unset("spark.tidewater.bytesPerTrigger")
+    spark.conf.set("spark.tidewater.jobFolder", jobs)
+    try:
+        _check_after_two_runs(spark, tmp_tables, job, [0, 1, 2], [])
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(glob.glob(f"{jobs}/tidewater/*/*/*/checkpoint/commits/[0-9]*")) == 1
+
+
 @pytest.mark.parametrize("job", ["pv_uv_stream", "visitor_retention", "cleaned_levels", "spend_leaderboard", "unconfirmed_checks"])
 def test_rows_that_come_last_but_happened_first_revise_the_results(spark, tmp_tables, job):
     _check_after_two_runs(spark, tmp_tables, job, [1, 2], [0])

@@ -19,7 +19,7 @@ from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_w
 from tidewater.operators.silence import heard_spans, silent_checks, with_last_reading
 from tidewater.plans.readings import with_river
 from tidewater.session import job_folder
-from tidewater.sources.tables import read_table, read_table_stream, table_path
+from tidewater.sources.tables import read_table, read_table_by_size, read_table_stream, table_path
 from tidewater.streaming.continued import (
     LAST_ROWS, MEMORY, Outputs, continued_stream, count_windows, remembered_levels, running_counts,
 )
@@ -39,7 +39,7 @@ PATIENCE_MS = 3_600_000
 
 def _readings(spark: SparkSession, base: str, name: str = "water_readings") -> DataFrame:
     """A reading table's files as a stream, in arrival order, each record once."""
-    return once_per_record(read_table_stream(spark, base, name, max_files_per_trigger=1), ["seq"], "pt")
+    return once_per_record(read_table_by_size(spark, base, name), ["seq"], "pt")
 
 
 # ------------------------------------------------------------ corrected windows
@@ -75,7 +75,7 @@ def _released(spark: SparkSession, base: str, job: str, rows: DataFrame, results
 
 def check_matches_stream(spark: SparkSession, base: str, how: str = "full", reach_ms: int = 2000, delay_ms: int = PATIENCE_MS) -> DataFrame:
     """Readings and gauge checks of a sensor at most 2 s apart, and those of either side without a partner."""
-    sides = [read_table_stream(spark, base, name, max_files_per_trigger=1).withColumn("side", F.lit(side))
+    sides = [read_table_by_size(spark, base, name).withColumn("side", F.lit(side))
              for side, name in enumerate(("water_readings", "gauge_checks"))]
     rows = once_per_record(sides[0].unionByName(sides[1]), ["side", "seq"], "pt")
     results = matches("id", reach_ms, how)
@@ -298,9 +298,9 @@ def unconfirmed_checks(spark: SparkSession, base: str, reach_ms: int = 60_000, w
     """
     f = job_folder(spark, f"unconfirmed_checks-{reach_ms}", table_path(base, "water_readings"), table_path(base, "gauge_checks"))
     nothing = F.lit(None)
-    readings = read_table_stream(spark, base, "water_readings", max_files_per_trigger=1).select(
+    readings = read_table_by_size(spark, base, "water_readings").select(
         nothing.cast("bigint").alias("seq"), "id", "ts", nothing.cast("int").alias("vc"))
-    checks = read_table_stream(spark, base, "gauge_checks", max_files_per_trigger=1).select("seq", "id", "ts", "vc")
+    checks = read_table_by_size(spark, base, "gauge_checks").select("seq", "id", "ts", "vc")
 
     def results(spans: DataFrame) -> DataFrame:
         wait = F.when(F.col("seq").isNotNull(), reach_ms + 1).otherwise(0)
