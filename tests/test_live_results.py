@@ -31,6 +31,7 @@ TABLES = {"check_matches_stream": ["water_readings", "gauge_checks"], "pv_uv_str
 # Jobs whose micro-batches are bounded by size, not by a number of files.
 TAKEN_TOGETHER = [
     "unconfirmed_checks",
+    "window_top_n_stream",
 ]
 
 
