@@ -32,6 +32,7 @@ TABLES = {"check_matches_stream": ["water_readings", "gauge_checks"], "pv_uv_str
 TAKEN_TOGETHER = [
     "unconfirmed_checks",
     "window_top_n_stream",
+    "allowed_lateness_stream",
 ]
 
 
