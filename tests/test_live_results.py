@@ -33,6 +33,7 @@ TAKEN_TOGETHER = [
     "unconfirmed_checks",
     "window_top_n_stream",
     "allowed_lateness_stream",
+    "check_matches_stream",
 ]
 
 
