@@ -34,6 +34,7 @@ TAKEN_TOGETHER = [
     "window_top_n_stream",
     "allowed_lateness_stream",
     "check_matches_stream",
+    "count_windows_stream",
 ]
 
 

@@ -69,7 +69,7 @@ def count_windows(size: int, slide: int, rows_per_block: int = ROWS_PER_BLOCK) -
         windows = rows.withColumn("end", F.explode(F.transform(ends, lambda end: end * slide))).groupBy("id", "end").agg(
             F.count("*").alias("cnt"), F.min_by("seq", "n").alias("first_seq"), F.max_by("seq", "n").alias("last_seq"),
             F.sum(F.col("vc").cast("bigint")).alias("total"), F.max("n").alias("last"), F.max_by("new", "n").alias("new"))
-        return {"windows": windows.where("new and last = end").select(
+        return {"shared": rows, "windows": windows.where("new and last = end").select(
                     "id", F.col("end").cast("bigint").alias("n"), "cnt", "first_seq", "last_seq", "total"),
                 "kept": top_n(rows, ["id"], [F.desc("n")], max(size - 1, 1), "_rank").select("id", "n", "seq", "vc")}
 
@@ -96,7 +96,7 @@ def remembered_levels(limit: int, ttl_ms: int, rows_per_block: int = ROWS_PER_BL
         latest = rows.select("id", F.struct(F.col("_us").alias("us"), F.lit(1).alias("new"), "seq", after.alias("stored")).alias("last"))
         latest = latest.unionByName(kept.select("id", F.struct(F.col("last_us").alias("us"), F.lit(0).alias("new"), F.lit(0).cast(
             "bigint").alias("seq"), "stored").alias("last"))).groupBy("id").agg(F.max("last").alias("last"))
-        return {"levels": rows.select("seq", "id", "stored_vc"),
+        return {"shared": rows, "levels": rows.select("seq", "id", "stored_vc"),
                 "kept": latest.select("id", F.col("last.us").alias("last_us"), "last.stored")}
 
     return step
