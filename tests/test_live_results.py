@@ -35,6 +35,7 @@ TAKEN_TOGETHER = [
     "allowed_lateness_stream",
     "check_matches_stream",
     "count_windows_stream",
+    "level_counts_stream",
 ]
 
 
