@@ -36,6 +36,7 @@ TAKEN_TOGETHER = [
     "check_matches_stream",
     "count_windows_stream",
     "level_counts_stream",
+    "recent_levels_stream",
 ]
 
 
