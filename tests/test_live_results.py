@@ -37,6 +37,7 @@ TAKEN_TOGETHER = [
     "count_windows_stream",
     "level_counts_stream",
     "recent_levels_stream",
+    "remembered_levels_stream",
 ]
 
 
