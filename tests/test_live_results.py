@@ -38,6 +38,7 @@ TAKEN_TOGETHER = [
     "level_counts_stream",
     "recent_levels_stream",
     "remembered_levels_stream",
+    "river_peak_bulletins",
 ]
 
 
