@@ -39,6 +39,7 @@ TAKEN_TOGETHER = [
     "recent_levels_stream",
     "remembered_levels_stream",
     "river_peak_bulletins",
+    "river_record_log",
 ]
 
 
