@@ -40,6 +40,7 @@ TAKEN_TOGETHER = [
     "remembered_levels_stream",
     "river_peak_bulletins",
     "river_record_log",
+    "sliding_count_windows_stream",
 ]
 
 
