@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from tidewater.llm import similar
+from tidewater.llm.links import LEAST_TASKS, component_labels
 
 
 def _variants(rng, words, edits):
@@ -47,6 +48,20 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(_shingles(t)) for t in texts]
 
 
+def test_links_of_a_small_table_stay_in_few_tasks(spark):
+    links = spark.range(200).selectExpr("id + 1 as a", "id as b")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        labels = component_labels(links)
+        assert labels.rdd.getNumPartitions() <= LEAST_TASKS + 60
+        assert {r.label for r in labels.collect()} == {0} and labels.count() == 201
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_repeated_and_missing_ids(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(7, text), (7, text), (7, "quite another text"), (None, text + " end"), (None, "alone here"), (3, "")]

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.shared import cut
 
+# A step runs in one task for so many links, and in LEAST_TASKS at least.  Each of its shuffles
+# leaves files for every task, which for few links take far more disk than the links.
+LINKS_PER_TASK = 200_000
+LEAST_TASKS = 12
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
+
+def _star(edges: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Move links to the smallest neighbour.  ``edges`` are ``(a, b)`` with ``a > b``, each once."""
     known = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
     # Minimum first and join after: a node with very many links is combined before the shuffle.
@@ -23,7 +28,8 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     moved = moved.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     if not larger:
         moved = moved.unionByName(least.select("a", F.col("m").alias("b")))
-    return moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    moved = moved.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return moved.coalesce(tasks).distinct().coalesce(tasks)
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -40,4 +46,5 @@ def component_labels(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
         state = tuple(sums)
-        edges = cut(_star(_star(edges, larger=True), larger=False))
+        tasks = max(LEAST_TASKS, sums[0] // LINKS_PER_TASK + 1)
+        edges = cut(_star(_star(edges.coalesce(tasks), True, tasks), False, tasks))
