@@ -74,3 +74,11 @@ def test_forecast_beats_the_last_level_and_ignores_what_comes_later(spark, tmp_t
     later = (2, "one", int(forecasts.CUT.timestamp()) * 1000, 900, forecasts.CUT)
     write_table(tmp_tables, "water_readings", [row, later])
     assert {r.forecast for r in forecasts.level_forecast(spark, tmp_tables).collect()} == {40.0}
+
+
+def test_forecast_shuffles_minutes_and_no_waves(spark, tmp_tables):
+    write_table(tmp_tables, "water_readings", [_reading(1, 1)])
+    plan = forecasts.level_forecast(spark, tmp_tables)._jdf.queryExecution().executedPlan().toString()
+    # Everything above the step that tries the waves (the first generator) comes earlier in the plan's text.
+    after_waves = plan[:plan.rindex("Generate explode(")]
+    assert "Exchange" not in after_waves

@@ -25,12 +25,13 @@ def level_forecast(spark: SparkSession, base: str, cut: dt.datetime = CUT, minut
 
     Each sensor gets its mean level plus the one wave that explains most of its readings,
     fitted by least squares.  Readings are reduced to a mean per sensor and minute first,
-    and a fit needs only sums, so a busy sensor costs no more than a quiet one.
+    and a fit needs only sums, so a busy sensor costs no more than a quiet one.  A sensor's minutes
+    are brought together before the waves are tried on them, so no wave's terms are shuffled.
     """
     known = readings(spark, base).where(F.col("vc").between(0, MAX_LEVEL) & (F.col("pt") < F.lit(cut)))
     start = int(cut.timestamp()) // 60
     per_minute = known.groupBy("id", F.floor(F.col("ts") / 60000).alias("_minute")).agg(
-        (F.avg("ts") / 60000 - start).alias("t"), F.avg("vc").alias("level"))
+        (F.avg("ts") / 60000 - start).alias("t"), F.avg("vc").alias("level")).repartition("id")
 
     def angle(time):
         return time * F.col("wave") * (2 * math.pi / WAVE_SPAN)
