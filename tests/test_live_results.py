@@ -34,6 +34,7 @@ TAKEN_TOGETHER = [
     "window_top_n_stream",
     "allowed_lateness_stream",
     "check_matches_stream",
+    "cleaned_levels",
     "count_windows_stream",
     "level_counts_stream",
     "recent_levels_stream",

@@ -9,6 +9,7 @@ import datetime as dt
 
 from conftest import data_dir, write_table
 from pyspark.sql import functions as F
+from tidewater.operators.cleaning import with_clean_level
 from tidewater.plans import forecasts, streams, topics
 from tidewater.sources.tables import read_table_stream, readings
 from tidewater.streaming.runner import run_to_completion
@@ -82,3 +83,10 @@ def test_forecast_shuffles_minutes_and_no_waves(spark, tmp_tables):
     # Everything above the step that tries the waves (the first generator) comes earlier in the plan's text.
     after_waves = plan[:plan.rindex("Generate explode(")]
     assert "Exchange" not in after_waves
+
+
+def test_levels_near_the_largest_integer_have_a_median(spark):
+    rows = [_reading(i, i, level=2**31 - i) for i in (1, 2, 3)]
+    frame = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, vc int, pt timestamp")
+    found = with_clean_level(frame, "id").orderBy("seq").collect()
+    assert [(r.status, r.level) for r in found] == [("ok", float(2**31 - i)) for i in (1, 2, 3)]
