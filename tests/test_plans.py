@@ -91,3 +91,10 @@ def test_few_rules_meet_the_readings_without_a_shuffle(spark):
     rows, rules = read_table(spark, base, "water_readings"), read_table(spark, base, "level_rules")
     joined = plan_text(readings.threshold_alerts_for(rows, rules))
     assert "BroadcastHashJoin" in joined and "SortMergeJoin" not in joined
+
+
+def test_a_small_registry_meets_the_readings_without_a_shuffle(spark):
+    base = data_dir("sf0.001")
+    rows, registry = read_table(spark, base, "water_readings"), read_table(spark, base, "sensor_registry")
+    joined = plan_text(readings.with_river(rows, registry))
+    assert "BroadcastHashJoin" in joined and "SortMergeJoin" not in joined

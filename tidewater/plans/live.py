@@ -57,7 +57,7 @@ def river_peak_bulletins(spark: SparkSession, base: str, rows_per_block: int = R
     f = job_folder(spark, "river_peak_bulletins", table_path(base, "water_readings"), table_path(base, "sensor_registry"))
 
     def rivers(rows: DataFrame) -> DataFrame:
-        return with_river(rows.where("vc between 0 and 1000"), read_table(spark, base, "sensor_registry"), rows_per_block)
+        return with_river(rows.where("vc between 0 and 1000"), read_table(spark, base, "sensor_registry"))
 
     run_to_completion(peak_revisions_stream(_readings(spark, base), "river string", f"{f}/out", f"{f}/checkpoint", 10_000, 3000, rivers,
                                             rows_per_block=rows_per_block))
@@ -174,7 +174,7 @@ def river_record_log(spark: SparkSession, base: str, rows_per_block: int = ROWS_
     f = job_folder(spark, "river_record_log", table_path(base, "water_readings"), table_path(base, "sensor_registry"))
 
     def rivers(rows: DataFrame) -> DataFrame:
-        return with_river(rows.where("vc between 0 and 1000"), read_table(spark, base, "sensor_registry"), rows_per_block)
+        return with_river(rows.where("vc between 0 and 1000"), read_table(spark, base, "sensor_registry"))
 
     run_to_completion(record_log_stream(_readings(spark, base), f"{f}/out", f"{f}/checkpoint", rivers, rows_per_block=rows_per_block))
     changes = read_batch_outputs(spark, f"{f}/out", "changes", spark.createDataFrame([], RECORDS).schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.hashing import register_string_hash
 from tidewater.functions.text_forms import reading_line
 from tidewater.operators import lateness, windows
-from tidewater.operators.joins import as_of, interval_join as interval_pairs, window_join as window_pairs
+from tidewater.operators.joins import interval_join as interval_pairs, window_join as window_pairs
 from tidewater.operators.ranking import most_frequent, running_top_k, top_n
 from tidewater.operators.routing import expand_by_key, full_join_small, right_join_small
 from tidewater.operators.scan import (
@@ -591,24 +591,29 @@ def sensor_alert_feed(spark: SparkSession, base: str, rows_per_block: int = ROWS
     return th.unionByName(jp)
 
 
-def with_river(rows: DataFrame, registry: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
-    """Readings with the river of the registry entry valid at their event time; unregistered ones left out."""
+def with_river(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Readings with the river of the registry entry valid at their event time; unregistered ones left out.
+
+    An entry is valid until the sensor's next one.  The registry is small beside the readings,
+    so Spark can join it without moving them.
+    """
     pick = Window.partitionBy("id", "registered_at").orderBy(F.col("river").asc_nulls_last(),
                                                             F.col("site").asc_nulls_last())
     reg = registry.withColumn("_k", F.row_number().over(pick)).where(F.col("_k") == 1).select("id", "registered_at", "river")
-    reg = reg.withColumn("_found", F.lit(True))
-    j = as_of(rows, reg, ["id"], F.col("ts") * 1000, F.unix_micros("registered_at"), ["river", "_found"],
-              "seq", rows_per_block=rows_per_block, width=width)
-    return j.where(F.col("_found")).drop("_found")
+    following = F.lead("registered_at").over(Window.partitionBy("id").orderBy("registered_at"))
+    reg = reg.select("id", "river", F.unix_micros("registered_at").alias("_from"), F.unix_micros(following).alias("_until"))
+    at = F.col("ts") * 1000
+    valid = (at >= F.col("_from")) & (F.col("_until").isNull() | (at < F.col("_until")))
+    return rows.join(reg, "id").where(valid).select(*rows.columns, "river")
 
 
-def _river_of_readings(spark: SparkSession, base: str, rows_per_block: int) -> DataFrame:
-    return with_river(_r(spark, base), _registry(spark, base), rows_per_block, _event_width(spark, base, rows_per_block, 1000))
+def _river_of_readings(spark: SparkSession, base: str) -> DataFrame:
+    return with_river(_r(spark, base), _registry(spark, base))
 
 
-def river_hourly_levels(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def river_hourly_levels(spark: SparkSession, base: str) -> DataFrame:
     """Hourly level statistics per river, each record joined to the registry entry valid at its event time."""
-    j = _river_of_readings(spark, base, rows_per_block)
+    j = _river_of_readings(spark, base)
     hour = windows.ms_ts(F.floor(F.col("ts") / 3600000).cast("long") * 3600000)
     return j.groupBy("river", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"), F.count_distinct("id").alias("sensors"),
@@ -643,14 +648,14 @@ def sensor_outages(spark: SparkSession, base: str, gap_seconds: int = 60,
         F.floor(gap_us / 1000).cast("long").alias("gap_ms"))
 
 
-def river_daily_extremes(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def river_daily_extremes(spark: SparkSession, base: str) -> DataFrame:
     """Per river and UTC day, the highest and lowest level with the sensor and event time that reached them.
 
     Readings join the registry entry valid at their event time (as in
     :func:`river_hourly_levels`); ties go to the smaller seq.  Extremes are
     struct maxima and minima, combined map-side.
     """
-    j = _river_of_readings(spark, base, rows_per_block).where(F.col("vc").isNotNull())
+    j = _river_of_readings(spark, base).where(F.col("vc").isNotNull())
     day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400_000).cast("int"))
     hi = F.max(F.struct(F.col("vc"), (-F.col("seq")).alias("q"), F.col("id"), F.col("ts")))
     lo = F.min(F.struct(F.col("vc"), F.col("seq").alias("q"), F.col("id"), F.col("ts")))
