@@ -281,3 +281,11 @@ def test_threshold_stream_picks_up_new_rules(spark, tmp_tables):
     batch = readings.threshold_alerts_for(spark.read.parquet(os.path.join(data, "water_readings*.parquet")),
                                           rules)
     assert sorted((r.seq, r.threshold) for r in batch.collect()) == got
+
+
+def test_a_first_micro_batch_is_not_joined_with_an_empty_table(spark, tmp_path):
+    from tidewater.streaming.continued import MEMORY, _kept
+    kept = _kept(spark, str(tmp_path), MEMORY, 0)
+    joined = spark.range(5).selectExpr("string(id) id").join(kept, "id", "left")
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == 5 and joined.columns == ["id", "last_us", "stored"]

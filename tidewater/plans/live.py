@@ -28,8 +28,8 @@ from tidewater.streaming.released import (
 )
 from tidewater.streaming.revised import revised_results, revised_stream
 from tidewater.streaming.runner import (
-    batch_outputs, latest_per_key, latest_version, once_per_record, read_batch_outputs, run_to_completion, stateful_batches,
-    with_trigger,
+    batch_outputs, latest_per_key, latest_version, no_rows, once_per_record, read_batch_outputs, run_to_completion,
+    stateful_batches, with_trigger,
 )
 from tidewater.streaming.windows import firing_windows_stream, peak_revisions, peak_revisions_stream, window_firings
 
@@ -156,7 +156,7 @@ def record_log_stream(stream: DataFrame, folder: str, checkpoint: str, with_grou
         best = F.struct("vc", (-F.unix_micros("pt")).alias("pt"), (-F.col("seq")).alias("order"), "seq", "id")
         rows = with_group(batch).select("river", F.coalesce(F.concat(F.lit("="), "river"), F.lit("")).alias("group"),
                                         best.alias("best"), "pt", "seq")
-        kept = spark.createDataFrame([], KEPT_RECORDS) if version is None else spark.read.schema(KEPT_RECORDS).parquet(version)
+        kept = no_rows(spark, KEPT_RECORDS) if version is None else spark.read.schema(KEPT_RECORDS).parquet(version)
         rows = rows.withColumn("new", F.lit(True)).unionByName(kept.withColumn("new", F.lit(False)))
         ranked = running_top_k(rows, ["group"], "best", n + 1, "top", rows_per_block=rows_per_block)
         place = F.array_position("top", F.col("best")).cast("int")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.ranking import top_n
 from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan
 from tidewater.operators.windows import session_starts
-from tidewater.streaming.runner import latest_version, stateful_batches, with_trigger
+from tidewater.streaming.runner import latest_version, no_rows, stateful_batches, with_trigger
 
 Outputs = Callable[[DataFrame, DataFrame], dict[str, DataFrame]]
 
@@ -34,7 +34,7 @@ def continued_stream(stream: DataFrame, folder: str, checkpoint: str, kept: str,
 
 def _kept(spark: SparkSession, folder: str, kept: str, batch_id: int) -> DataFrame:
     version = latest_version(spark, f"{folder}/kept", batch_id)
-    return spark.createDataFrame([], kept) if version is None else spark.read.schema(kept).parquet(version)
+    return no_rows(spark, kept) if version is None else spark.read.schema(kept).parquet(version)
 
 
 def running_counts(keys: list[str], numbered: Callable[[DataFrame, Scan], DataFrame]) -> Outputs:

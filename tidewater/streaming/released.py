@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tidewater.operators.joins import interval_join
 from tidewater.operators.ranking import most_frequent
 from tidewater.operators.windows import range_frame_totals, row_frame_stats, with_sliding
-from tidewater.streaming.runner import latest_version, newest_time, stateful_batches, with_trigger
+from tidewater.streaming.runner import latest_version, newest_time, no_rows, stateful_batches, with_trigger
 
 # The column that tells from which event time (ms) on a result is final.
 FINAL_AT = "final_at"
@@ -68,7 +68,7 @@ def released_stream(stream: DataFrame, folder: str, checkpoint: str, results: Ca
 
 def _waiting(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
     version = latest_version(spark, f"{folder}/waiting", before)
-    return spark.createDataFrame([], schema) if version is None else spark.read.schema(schema).parquet(version)
+    return no_rows(spark, schema) if version is None else spark.read.schema(schema).parquet(version)
 
 
 def released_results(spark: SparkSession, folder: str, results: Callable[[DataFrame], DataFrame], schema: StructType,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.lateness import with_watermark_labels, with_window_fate
 from tidewater.operators.scan import ROWS_PER_BLOCK
 from tidewater.operators.windows import ms_ts
-from tidewater.streaming.runner import latest_version, stateful_batches, with_trigger
+from tidewater.streaming.runner import latest_version, no_rows, stateful_batches, with_trigger
 
 
 def event_time_window_counts(stream: DataFrame, keys: list[str], ts_ms: str, size: str, delay: str,
@@ -68,7 +68,7 @@ def _names(columns: str) -> list[str]:
 
 def _kept_windows(spark: SparkSession, folder: str, kept: str, before: int | None = None) -> DataFrame:
     version = latest_version(spark, f"{folder}/kept", before)
-    return spark.createDataFrame([], kept) if version is None else spark.read.schema(kept).parquet(version)
+    return no_rows(spark, kept) if version is None else spark.read.schema(kept).parquet(version)
 
 
 def _published(spark: SparkSession, folder: str, columns: str) -> DataFrame:
