@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -78,6 +79,28 @@ def test_small_files_are_taken_together(spark, tmp_tables, tmp_path_factory, job
     assert len(glob.glob(f"{jobs}/tidewater/*/*/*/checkpoint/commits/[0-9]*")) == 1
 
 
+# Jobs that drop repeated records by a small table of record numbers, not one state store entry for each.
+COUNTED_ONCE = [
+    "window_top_n_stream",
+]
+
+
+@pytest.mark.parametrize("job", COUNTED_ONCE)
+def test_records_that_are_sent_again_later_count_once(spark, tmp_tables, tmp_path_factory, job):
+    before, jobs = spark.conf.get("spark.tidewater.jobFolder"), str(tmp_path_factory.mktemp("jobs"))
+    _arriving(tmp_tables, ["water_readings"], [1])
+    again = shutil.move(os.path.join(tmp_tables, "water_readings-1.parquet"), os.path.join(tmp_tables, "again"))
+    spark.conf.set("spark.tidewater.jobFolder", jobs)
+    try:
+        _arriving(tmp_tables, TABLES.get(job, ["water_readings"]), [0, 1, 2])
+        getattr(live, job)(spark, tmp_tables).count()
+        shutil.copy(again, os.path.join(tmp_tables, "water_readings-again.parquet"))
+        _check_after_two_runs(spark, tmp_tables, job, [], [])
+    finally:
+        spark.conf.set("spark.tidewater.jobFolder", before)
+    assert not glob.glob(f"{jobs}/tidewater/*/*/*/checkpoint/state/*")
+
+
 @pytest.mark.parametrize("job", ["pv_uv_stream", "visitor_retention", "cleaned_levels", "spend_leaderboard", "unconfirmed_checks"])
 def test_rows_that_come_last_but_happened_first_revise_the_results(spark, tmp_tables, job):
     _check_after_two_runs(spark, tmp_tables, job, [1, 2], [0])

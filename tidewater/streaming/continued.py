@@ -22,13 +22,17 @@ from tidewater.streaming.runner import latest_version, no_rows, stateful_batches
 Outputs = Callable[[DataFrame, DataFrame], dict[str, DataFrame]]
 
 
-def continued_stream(stream: DataFrame, folder: str, checkpoint: str, kept: str, step: Outputs, interval: str | None = None):
-    """``step`` takes a micro-batch and the table ``kept`` (a schema) and returns the outputs, the next ``kept`` among them."""
+def continued_stream(stream: DataFrame, folder: str, checkpoint: str, kept: str, step: Outputs, interval: str | None = None,
+                     once: list[str] | None = None):
+    """``step`` takes a micro-batch and the table ``kept`` (a schema) and returns the outputs, the next ``kept`` among them.
+
+    ``once`` is as in :func:`stateful_batches`.
+    """
 
     def outputs(batch: DataFrame, batch_id: int, earlier: int | None, newest: int | None) -> dict[str, DataFrame]:
         return step(batch, _kept(batch.sparkSession, folder, kept, batch_id))
 
-    write = stateful_batches(folder, outputs, "kept", ts_ms=None)
+    write = stateful_batches(folder, outputs, "kept", ts_ms=None, once=once)
     return with_trigger(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), interval)
 
 

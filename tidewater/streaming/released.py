@@ -46,10 +46,12 @@ def last_rows(key: str, count: int, context_ms: int) -> Context:
 
 
 def released_stream(stream: DataFrame, folder: str, checkpoint: str, results: Callable[[DataFrame], DataFrame],
-                    context: Context, delay_ms: int, interval: str | None = None):
+                    context: Context, delay_ms: int, interval: str | None = None, once: list[str] | None = None):
     """Publish ``results`` of the rows (``ts`` in ms) as event time passes them, each once.
 
     ``results`` is an operator on a table of rows; its rows have a column ``final_at``.
+    No row later than that may change a result, so only rows up to the time that is over are looked at.
+    ``once`` is as in :func:`stateful_batches`.
     """
     schema = stream.schema
 
@@ -58,11 +60,11 @@ def released_stream(stream: DataFrame, folder: str, checkpoint: str, results: Ca
         until = (newest or 0) - delay_ms
         in_time = F.lit(True) if done is None else F.col("ts") > done
         rows = batch.where(in_time).unionByName(_waiting(batch.sparkSession, folder, schema, batch_id))
-        final = results(rows).where(F.col(FINAL_AT) <= until)
+        final = results(rows.where(F.col("ts") <= until)).where(F.col(FINAL_AT) <= until)
         return {"published": final if done is None else final.where(F.col(FINAL_AT) > done),
                 "waiting": context(rows, until), "late": batch.where(~in_time)}
 
-    write = stateful_batches(folder, outputs, "waiting")
+    write = stateful_batches(folder, outputs, "waiting", once=once)
     return with_trigger(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), interval)
 
 

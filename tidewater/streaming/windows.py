@@ -42,7 +42,7 @@ def session_counts(stream: DataFrame, keys: list[str], ts_ms: str, gap: str, del
 
 
 def _stateful_windows(stream: DataFrame, folder: str, checkpoint: str, kept: str, delay_ms: int, interval: str | None,
-                      rows_per_block: int, step: Callable[[DataFrame, DataFrame, int], DataFrame]):
+                      rows_per_block: int, step: Callable[[DataFrame, DataFrame, int], DataFrame], once: list[str] | None = None):
     """Windows with exact watermarks that live on from one micro-batch to the next.
 
     ``step`` takes the rows, each with the watermark ``wm`` it met, the windows that earlier
@@ -58,7 +58,7 @@ def _stateful_windows(stream: DataFrame, folder: str, checkpoint: str, kept: str
         return {"shared": windows, "published": windows.where("publish").drop("publish", "keep"),
                 "kept": windows.where("keep").select(*_names(kept))}
 
-    write = stateful_batches(folder, outputs, "kept")
+    write = stateful_batches(folder, outputs, "kept", once=once)
     return with_trigger(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), interval)
 
 
@@ -112,11 +112,13 @@ FIRINGS = f"{COUNTS}, firing int"
 
 
 def firing_windows_stream(stream: DataFrame, keys: str, folder: str, checkpoint: str, size_ms: int, delay_ms: int,
-                          lateness_ms: int, interval: str | None = None, rows_per_block: int = ROWS_PER_BLOCK):
+                          lateness_ms: int, interval: str | None = None, rows_per_block: int = ROWS_PER_BLOCK,
+                          once: list[str] | None = None):
     """Counts per key and window, published at the watermark and again for every row up to ``lateness_ms`` late.
 
     A window stays in the state after its first result until no late row can be accepted.
     Firing 0 holds the rows that were on time; firing k the k-th late row and all before it.
+    ``once`` is as in :func:`stateful_batches`.
     """
     names = _names(keys)
 
@@ -136,7 +138,7 @@ def firing_windows_stream(stream: DataFrame, keys: str, folder: str, checkpoint:
             (last_time <= watermark).alias("fired"), (fresh & (last_time <= watermark)).alias("publish"),
             (F.lead(F.lit(True)).over(order).isNull() & (watermark < last_time + lateness_ms)).alias("keep"))
 
-    return _stateful_windows(stream, folder, checkpoint, f"{keys}, {FIRINGS}, fired boolean", delay_ms, interval, rows_per_block, step)
+    return _stateful_windows(stream, folder, checkpoint, f"{keys}, {FIRINGS}, fired boolean", delay_ms, interval, rows_per_block, step, once)
 
 
 def window_firings(spark: SparkSession, keys: str, folder: str, open_too: bool = False) -> DataFrame:
@@ -153,12 +155,12 @@ PEAKS = "_ws bigint, peak int, revision int"
 
 def peak_revisions_stream(stream: DataFrame, key: str, folder: str, checkpoint: str, size_ms: int, delay_ms: int,
                           with_key: Callable[[DataFrame], DataFrame], interval: str | None = None,
-                          rows_per_block: int = ROWS_PER_BLOCK):
+                          rows_per_block: int = ROWS_PER_BLOCK, once: list[str] | None = None):
     """The highest level per key and window when the watermark passes it, and a revision for every late row above it.
 
     ``with_key`` adds the key column (``key`` gives its name and type) to rows that already
     have their watermark, and may drop rows.  Rows count however late they are, so one small
-    row per window stays in the state for good.
+    row per window stays in the state for good.  ``once`` is as in :func:`stateful_batches`.
     """
     name = _names(key)[0]
 
@@ -177,7 +179,7 @@ def peak_revisions_stream(stream: DataFrame, key: str, folder: str, checkpoint:
         revision = F.coalesce(F.max("revision").over(so_far), F.lit(0)) + F.count(F.when(F.col("publish"), 1)).over(so_far)
         return steps.select(name, "_ws", F.max("peak").over(so_far).alias("peak"), revision.cast("int").alias("revision"), "publish", "keep")
 
-    return _stateful_windows(stream, folder, checkpoint, f"{key}, {PEAKS}", delay_ms, interval, rows_per_block, step)
+    return _stateful_windows(stream, folder, checkpoint, f"{key}, {PEAKS}", delay_ms, interval, rows_per_block, step, once)
 
 
 def peak_revisions(spark: SparkSession, key: str, folder: str, open_too: bool = False) -> DataFrame:
