@@ -102,7 +102,7 @@ def window_top_n_stream(spark: SparkSession, base: str, n: int = 2, delay_ms: in
 
 def recent_levels_stream(spark: SparkSession, base: str, delay_ms: int = PATIENCE_MS) -> DataFrame:
     """For every reading, its sensor's level count and sum over the last 10 s, and mean and count over the last six readings."""
-    found = _released(spark, base, "recent_levels_stream", _readings(spark, base), recent_levels("id", 10_000, 5),
+    found = _released(spark, base, "recent_levels_stream", _arrivals(spark, base), recent_levels("id", 10_000, 5),
                       last_rows("id", 5, 10_000), delay_ms)
     return found.select("seq", "id", "ts", "vc", "cnt", "total", "avg_vc", "row_cnt")
 
