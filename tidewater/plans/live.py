@@ -111,7 +111,7 @@ def recent_levels_stream(spark: SparkSession, base: str, delay_ms: int = PATIENC
 
 def _continued(spark: SparkSession, base: str, job: str, kept: str, step: Outputs, output: str, schema: str) -> DataFrame:
     f = job_folder(spark, job, table_path(base, "water_readings"))
-    run_to_completion(continued_stream(_readings(spark, base), f"{f}/out", f"{f}/checkpoint", kept, step, once=RECORD))
+    run_to_completion(continued_stream(_arrivals(spark, base), f"{f}/out", f"{f}/checkpoint", kept, step, once=RECORD))
     return read_batch_outputs(spark, f"{f}/out", output, spark.createDataFrame([], schema).schema)
 
 
