@@ -56,7 +56,7 @@ def _arrivals(spark: SparkSession, base: str) -> DataFrame:
 def allowed_lateness_stream(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """10 s window counts per sensor, published at the watermark and again for each row up to 2 s late."""
     f = job_folder(spark, "allowed_lateness_stream", table_path(base, "water_readings"))
-    run_to_completion(firing_windows_stream(_readings(spark, base), "id string", f"{f}/out", f"{f}/checkpoint", 10_000, 3000, 2000,
+    run_to_completion(firing_windows_stream(_arrivals(spark, base), "id string", f"{f}/out", f"{f}/checkpoint", 10_000, 3000, 2000,
                                             rows_per_block=rows_per_block, once=RECORD))
     return window_firings(spark, "id string", f"{f}/out", open_too=True)
 
@@ -68,7 +68,7 @@ def river_peak_bulletins(spark: SparkSession, base: str, rows_per_block: int = R
     def rivers(rows: DataFrame) -> DataFrame:
         return with_river(rows.where("vc between 0 and 1000"), read_table(spark, base, "sensor_registry"))
 
-    run_to_completion(peak_revisions_stream(_readings(spark, base), "river string", f"{f}/out", f"{f}/checkpoint", 10_000, 3000, rivers,
+    run_to_completion(peak_revisions_stream(_arrivals(spark, base), "river string", f"{f}/out", f"{f}/checkpoint", 10_000, 3000, rivers,
                                             rows_per_block=rows_per_block, once=RECORD))
     return peak_revisions(spark, "river string", f"{f}/out", open_too=True)
 
