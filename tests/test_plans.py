@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from conftest import data_dir, rows_of_spark
 from tidewater.plans import readings, text, visits
+from tidewater.sources import tables
 from tidewater.sources.tables import read_table
 
 
@@ -98,3 +100,21 @@ def test_a_small_registry_meets_the_readings_without_a_shuffle(spark):
     rows, registry = read_table(spark, base, "water_readings"), read_table(spark, base, "sensor_registry")
     joined = plan_text(readings.with_river(rows, registry))
     assert "BroadcastHashJoin" in joined and "SortMergeJoin" not in joined
+
+
+# Jobs whose rows go to more tasks when the table is larger.
+SPREAD = [
+    "sliding_window_sums",
+]
+
+
+@pytest.mark.parametrize("name", SPREAD)
+def test_a_larger_table_goes_to_more_tasks(spark, monkeypatch, name):
+    base = data_dir("sf0.001")
+    want = sorted(rows_of_spark(getattr(readings, name)(spark, base)), key=str)
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 2000)
+    tasks = tables.shuffle_tasks(spark, base, "water_readings")
+    df = getattr(readings, name)(spark, base)
+    spread = re.findall(rf"hashpartitioning\((\w+)#[^)]*, {tasks}\), REPARTITION_BY_NUM", plan_text(df))
+    assert tasks > 8 and {"seq", "id"} <= set(spread)
+    assert sorted(rows_of_spark(df), key=str) == want

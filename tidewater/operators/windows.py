@@ -69,21 +69,27 @@ def count_and_total(value: str = "vc") -> list[Column]:
     return [F.count(F.lit(1)).alias("cnt"), F.sum(F.col(value).cast("long")).alias("total")]
 
 
+def _expanded_counts(rows: DataFrame, keys: list[str], value: str, tasks: int | None) -> DataFrame:
+    """Count and sum per window of rows that are in several windows each, in ``tasks`` tasks if given."""
+    rows = rows.select(*keys, "window_start", "window_end", value)
+    if tasks:
+        rows = rows.repartition(tasks, *keys, "window_start")
+    return rows.groupBy(*keys, "window_start", "window_end").agg(*count_and_total(value))
+
+
 def tumbling_counts(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int, value: str = "vc") -> DataFrame:
     w = with_tumbling(df, ts_ms, size_ms)
     return w.groupBy(*keys, "window_start", "window_end").agg(*count_and_total(value))
 
 
 def sliding_counts(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int, slide_ms: int,
-                   value: str = "vc") -> DataFrame:
-    w = with_sliding(df, ts_ms, size_ms, slide_ms)
-    return w.groupBy(*keys, "window_start", "window_end").agg(*count_and_total(value))
+                   value: str = "vc", tasks: int | None = None) -> DataFrame:
+    return _expanded_counts(with_sliding(df, ts_ms, size_ms, slide_ms), keys, value, tasks)
 
 
 def cumulating_counts(df: DataFrame, keys: list[str], ts_ms: str, step_ms: int, size_ms: int,
-                      value: str = "vc") -> DataFrame:
-    w = with_cumulating(df, ts_ms, step_ms, size_ms)
-    return w.groupBy(*keys, "window_start", "window_end").agg(*count_and_total(value))
+                      value: str = "vc", tasks: int | None = None) -> DataFrame:
+    return _expanded_counts(with_cumulating(df, ts_ms, step_ms, size_ms), keys, value, tasks)
 
 
 def window_rollup(df: DataFrame, key: str, ts_ms: str, size_ms: int, value: str = "vc") -> DataFrame:

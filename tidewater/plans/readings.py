@@ -25,7 +25,7 @@ from tidewater.operators.scan import (
 )
 from tidewater.session import job_folder
 from tidewater.sinks import deliver_branches, deliver_outputs
-from tidewater.sources.tables import read_table, readings, table_path
+from tidewater.sources.tables import read_table, readings, shuffle_tasks, table_path
 
 HUB_1 = "WL-HUB-01"
 HUB_2 = "WL-HUB-02"
@@ -298,7 +298,8 @@ def tumbling_window_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def sliding_window_sums(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, records and level sum over 10 s windows sliding by 5 s."""
-    return windows.sliding_counts(_r(spark, base), ["id"], "ts", 10000, 5000).select(
+    return windows.sliding_counts(_r(spark, base), ["id"], "ts", 10000, 5000,
+                                  tasks=shuffle_tasks(spark, base, "water_readings")).select(
         "id", "window_start", "window_end", "cnt", "total")
 
 
