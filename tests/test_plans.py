@@ -105,6 +105,7 @@ def test_a_small_registry_meets_the_readings_without_a_shuffle(spark):
 # Jobs whose rows go to more tasks when the table is larger.
 SPREAD = [
     "sliding_window_sums",
+    "cumulate_windows",
 ]
 
 

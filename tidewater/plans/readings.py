@@ -318,7 +318,8 @@ def dynamic_session_windows(spark: SparkSession, base: str, rows_per_block: int
 
 def cumulate_windows(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, windows sharing one start every 6 s and growing by 2 s up to 6 s."""
-    return windows.cumulating_counts(_r(spark, base), ["id"], "ts", 2000, 6000).select(
+    return windows.cumulating_counts(_r(spark, base), ["id"], "ts", 2000, 6000,
+                                     tasks=shuffle_tasks(spark, base, "water_readings")).select(
         "id", "window_start", "window_end", "cnt", "total")
 
 
