@@ -106,6 +106,9 @@ def test_a_small_registry_meets_the_readings_without_a_shuffle(spark):
 SPREAD = [
     "sliding_window_sums",
     "cumulate_windows",
+    "last_value_ttl",
+    "session_windows",
+    "dynamic_session_windows",
 ]
 
 

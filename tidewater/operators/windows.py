@@ -114,7 +114,7 @@ def window_rollup(df: DataFrame, key: str, ts_ms: str, size_ms: int, value: str
 
 def session_starts(df: DataFrame, keys: list[str], start: str, reach: str, gap: int, tie: str = "seq",
                    rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None,
-                   earlier_max: dict[str, Column] | None = None) -> DataFrame:
+                   earlier_max: dict[str, Column] | None = None, tasks: int | None = None) -> DataFrame:
     """Add ``_start``: the start of the session each row belongs to.
 
     Per key, rows sorted by (``start``, ``tie``); a row opens a new session
@@ -127,11 +127,12 @@ def session_starts(df: DataFrame, keys: list[str], start: str, reach: str, gap:
     reach, latest local opening, block maxima) is carried over the earlier
     blocks of the key to decide which local openings survive and which
     session a block's first rows continue.  A hot key is split over its blocks.
+    ``tasks`` is the number of tasks that share the blocks, if not the session's.
     """
     extra = earlier_max or {}
     width = width or block_width(df, F.col(start), rows_per_block)
     d = (df.withColumn(BLOCK, F.coalesce(blocks_of(F.col(start), width), F.lit(FIRST_BLOCK)))
-         .repartition(*keys, BLOCK))
+         .repartition(*([tasks] if tasks else []), *keys, BLOCK))
     w = Window.partitionBy(*keys, BLOCK).orderBy(start, tie)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumns({"_lr": F.max(reach).over(before),
@@ -161,13 +162,14 @@ def session_starts(df: DataFrame, keys: list[str], start: str, reach: str, gap:
 
 
 def sessions(df: DataFrame, keys: list[str], start: str, reach: str, gap_ms: int, value: str = "vc",
-             tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+             tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None,
+             tasks: int | None = None) -> DataFrame:
     """Per key, sessions [first start, largest reach + gap) of :func:`session_starts`, with count and sum.
 
     With reach = start this is a gap session; with reach = the row's own end
     and gap 0 it merges spans that overlap or touch.
     """
-    rows = session_starts(df, keys, start, reach, gap_ms, tie, rows_per_block, width)
+    rows = session_starts(df, keys, start, reach, gap_ms, tie, rows_per_block, width, tasks=tasks)
     return (rows.groupBy(*keys, "_start")
             .agg(F.max(reach).alias("_reach"), *count_and_total(value))
             .select(*keys, ms_ts(F.col("_start")).alias("window_start"),
@@ -175,15 +177,17 @@ def sessions(df: DataFrame, keys: list[str], start: str, reach: str, gap_ms: int
 
 
 def gap_sessions(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, value: str = "vc",
-                 tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+                 tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None,
+                 tasks: int | None = None) -> DataFrame:
     """Per key, sessions that end after a gap of more than ``gap_ms`` in time: [first ts, last ts + gap)."""
-    return sessions(df, keys, ts_ms, ts_ms, gap_ms, value, tie, rows_per_block, width)
+    return sessions(df, keys, ts_ms, ts_ms, gap_ms, value, tie, rows_per_block, width, tasks)
 
 
 def span_sessions(df: DataFrame, keys: list[str], start_ms: str, end_ms: str, value: str = "vc",
-                  tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+                  tie: str = "seq", rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None,
+                  tasks: int | None = None) -> DataFrame:
     """Per key, merge spans [start, end) that overlap or touch, directly or through a chain."""
-    return sessions(df, keys, start_ms, end_ms, 0, value, tie, rows_per_block, width)
+    return sessions(df, keys, start_ms, end_ms, 0, value, tie, rows_per_block, width, tasks)
 
 
 def numbered_in_arrival(df: DataFrame, keys: list[str], time_col: str = "pt", tie: str = "seq",

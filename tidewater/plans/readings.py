@@ -218,7 +218,7 @@ def last_value_ttl(spark: SparkSession, base: str, ttl_seconds: int = 5,
     big = F.when(F.col("vc") > 10, F.struct(F.col("_us").alias("us"), F.col("seq"), F.col("vc")))
     s = windows.session_starts(r, ["id"], "_us", "_us", ttl_seconds * 1_000_000 - 1, "seq",
                                rows_per_block=rows_per_block, width=_arrival_width(spark, base, rows_per_block),
-                               earlier_max={"_big": big})
+                               earlier_max={"_big": big}, tasks=shuffle_tasks(spark, base, "water_readings"))
     stored = F.when(F.col("_big.us") >= F.col("_start"), F.col("_big.vc"))
     return s.select("seq", "id", stored.alias("stored_vc"))
 
@@ -306,14 +306,16 @@ def sliding_window_sums(spark: SparkSession, base: str) -> DataFrame:
 def session_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per sensor, sessions of records that end after a gap of more than 5 s in event time."""
     return windows.gap_sessions(_r(spark, base), ["id"], "ts", 5000, rows_per_block=rows_per_block,
-                                width=_event_width(spark, base, rows_per_block))
+                                width=_event_width(spark, base, rows_per_block),
+                                tasks=shuffle_tasks(spark, base, "water_readings"))
 
 
 def dynamic_session_windows(spark: SparkSession, base: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per sensor, sessions where each record with a positive level covers [ts, ts + level * 10 ms)."""
     r = _r(spark, base).where(F.col("vc") > 0).withColumn("_end", F.col("ts") + _vc_long() * 10)
     return windows.span_sessions(r, ["id"], "ts", "_end", rows_per_block=rows_per_block,
-                                 width=_event_width(spark, base, rows_per_block))
+                                 width=_event_width(spark, base, rows_per_block),
+                                 tasks=shuffle_tasks(spark, base, "water_readings"))
 
 
 def cumulate_windows(spark: SparkSession, base: str) -> DataFrame:
