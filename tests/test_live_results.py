@@ -10,7 +10,11 @@ from datetime import datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark, write_table
+from pyspark.sql import functions as F
 from tidewater.plans import live, live_sql
+from tidewater.sources.tables import read_table_by_size
+from tidewater.streaming.continued import continued_stream
+from tidewater.streaming.runner import FIT_CACHED_TASKS, run_to_completion
 
 CUTS = {"water_readings": ["pt", "seq"], "gauge_checks": ["pt", "seq"], "visit_log": ["row_time"]}
 
@@ -65,6 +69,30 @@ def test_results_after_a_restart_equal_the_whole_table(spark, tmp_tables, job):
     _check_after_two_runs(spark, tmp_tables, job, [0, 1], [2])
 
 
+@pytest.mark.parametrize("job", ["count_windows_stream", "sliding_count_windows_stream"])
+@pytest.mark.parametrize("rows_per_block", [3, 400])
+def test_count_windows_reach_over_blocks_and_micro_batches(spark, tmp_tables, job, rows_per_block):
+    spark.conf.set("spark.tidewater.rowsPerBlock", rows_per_block)
+    try:
+        _check_after_two_runs(spark, tmp_tables, job, [0, 1], [2])
+    finally:
+        spark.conf.unset("spark.tidewater.rowsPerBlock")
+
+
+def test_a_small_micro_batch_is_cached_by_few_tasks(spark, tmp_tables):
+    _arriving(tmp_tables, ["water_readings"], [0])
+    used, before = [], spark.conf.get(FIT_CACHED_TASKS)
+
+    def step(batch, kept):
+        used.append(batch.select(F.spark_partition_id()).distinct().count())
+        return {"kept": kept}
+
+    run_to_completion(continued_stream(read_table_by_size(spark, tmp_tables, "water_readings"), f"{tmp_tables}/out", f"{tmp_tables}/checkpoint",
+                                       "seq bigint", step, once=["seq"]))
+    assert used == [1]
+    assert spark.conf.get(FIT_CACHED_TASKS) == before
+
+
 @pytest.mark.parametrize("job", TAKEN_TOGETHER)
 def test_small_files_are_taken_together(spark, tmp_tables, tmp_path_factory, job):
     jobs = str(tmp_path_factory.mktemp("jobs"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import top_n
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan
+from tidewater.operators.scan import BLOCK, FIRST_BLOCK, ROWS_PER_BLOCK, Scan, arrival_micros, block_width, blocks_of
 from tidewater.operators.windows import session_starts
 from tidewater.streaming.runner import latest_version, no_rows, stateful_batches, with_trigger
 
@@ -61,21 +61,39 @@ LAST_ROWS = "id string, n bigint, seq bigint, vc int"
 
 
 def count_windows(size: int, slide: int, rows_per_block: int = ROWS_PER_BLOCK) -> Outputs:
-    """Per sensor, at every ``slide``-th reading, count, ends and sum of the last ``size`` readings or fewer."""
+    """Per sensor, at every ``slide``-th reading, count, ends and sum of the last ``size`` readings or fewer.
+
+    Readings are sorted once per sensor and block of arrival time, and a window is a frame of rows there.  Only
+    the first readings of a block have windows that reach back further; the last ones of all blocks complete those.
+    """
+    reach = max(size - 1, 1)
+
+    def first_and_total(order: WindowSpec) -> list[Column]:
+        window = order.rowsBetween(1 - size, Window.currentRow)
+        return [F.first("seq").over(window).alias("first_seq"), F.sum(F.col("vc").cast("bigint")).over(window).alias("total")]
+
+    def results(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("n") % slide == 0).select(
+            "id", "n", F.least("n", F.lit(size)).cast("bigint").alias("cnt"), "first_seq", F.col("seq").alias("last_seq"), "total")
 
     def step(batch: DataFrame, kept: DataFrame) -> dict[str, DataFrame]:
-        before = kept.groupBy("id").agg(F.max("n").alias("before"))
-        own = arrival_scan(batch, ["id"], [Scan("_own", "count", F.lit(1))], rows_per_block=rows_per_block)
-        rows = own.join(before, "id", "left").select(
-            "id", (F.coalesce("before", F.lit(0)) + F.col("_own")).alias("n"), "seq", "vc", F.lit(True).alias("new"))
-        rows = rows.unionByName(kept.withColumn("new", F.lit(False)))
-        ends = F.sequence(F.ceil(F.col("n") / slide), F.floor((F.col("n") + size - 1) / slide))
-        windows = rows.withColumn("end", F.explode(F.transform(ends, lambda end: end * slide))).groupBy("id", "end").agg(
-            F.count("*").alias("cnt"), F.min_by("seq", "n").alias("first_seq"), F.max_by("seq", "n").alias("last_seq"),
-            F.sum(F.col("vc").cast("bigint")).alias("total"), F.max("n").alias("last"), F.max_by("new", "n").alias("new"))
-        return {"shared": rows, "windows": windows.where("new and last = end").select(
-                    "id", F.col("end").cast("bigint").alias("n"), "cnt", "first_seq", "last_seq", "total"),
-                "kept": top_n(rows, ["id"], [F.desc("n")], max(size - 1, 1), "_rank").select("id", "n", "seq", "vc")}
+        block = blocks_of(arrival_micros(), block_width(batch, arrival_micros(), rows_per_block))
+        batch = batch.select("id", "pt", "seq", "vc", F.coalesce(block, F.lit(FIRST_BLOCK)).alias(BLOCK))
+        # How many readings each block has, and how many of its sensor came before it.
+        earlier = Window.partitionBy("id").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        blocks = batch.groupBy("id", BLOCK).agg(F.count("*").alias("in_block")).withColumn("before", F.sum("in_block").over(earlier)).join(
+            kept.groupBy("id").agg(F.max("n").alias("known")), "id", "left").select(
+            "id", BLOCK, "in_block", (F.coalesce("known", F.lit(0)) + F.coalesce("before", F.lit(0))).alias("before"))
+        order = Window.partitionBy("id", BLOCK).orderBy("pt", "seq")
+        place = F.row_number().over(order)
+        rows = batch.repartition("id", BLOCK).join(blocks, ["id", BLOCK]).select(
+            "id", (F.col("before") + place).alias("n"), "seq", "vc", *first_and_total(order),
+            (place < size).alias("first"), (place > F.col("in_block") - reach).alias("last"))
+        rows = rows.where((F.col("n") % slide == 0) | F.col("first") | F.col("last"))
+        edges = rows.where("first or last").select("id", "n", "seq", "vc", "first").unionByName(kept.withColumn("first", F.lit(False)))
+        across = edges.select("*", *first_and_total(Window.partitionBy("id").orderBy("n"))).where("first")
+        return {"shared": rows, "windows": results(rows.where("not first")).unionByName(results(across)),
+                "kept": top_n(edges, ["id"], [F.desc("n")], reach, "_rank").select("id", "n", "seq", "vc")}
 
     return step
 
