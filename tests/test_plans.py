@@ -51,6 +51,13 @@ def test_running_window_is_partitioned_by_key_and_block(spark):
     assert "hashpartitioning(id" in p and "_blk" in p
 
 
+def test_range_frame_sorts_readings_without_a_second_row_for_each(spark):
+    p = plan_text(readings.over_time_range(spark, data_dir("sf0.001"), rows_per_block=100))
+    assert "Union" not in p
+    # One sort of the readings, one of the blocks' totals.
+    assert len(re.findall(r"^\(\d+\) Window", p, re.M)) == 2
+
+
 def test_top_n_limits_before_the_shuffle(spark):
     p = plan_text(readings.top_n_per_sensor(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p

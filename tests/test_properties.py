@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidewater.operators.scan import Scan, blocks_of, prefix_scan
+from tidewater.operators.windows import range_frame_totals
 from tidewater.plans import readings, streams
 
 ROWS = st.lists(
@@ -50,6 +51,19 @@ def test_prefix_scan_matches_brute_force(spark, rows, width):
     assert {r.seq: (r.s, r.c, r.m, r.p) for r in got.collect()} == brute_force(rows)
 
 
+@settings(max_examples=12, deadline=None)
+@given(rows=ROWS, frame=st.integers(0, 15), width=st.integers(1, 12))
+def test_range_frames_match_brute_force(spark, rows, frame, width):
+    df = spark.createDataFrame([(i, k, o, v) for i, (k, o, v) in enumerate(rows)] + [(-1, None, 0, 1)],
+                               "seq long, k string, o long, vc int")
+    expected = {}
+    for seq, (key, order, _) in enumerate(rows):
+        levels = [v for k, o, v in rows if k == key and order - frame <= o <= order and v is not None]
+        expected[seq] = (len(levels), sum(levels) if levels else None)
+    # The row without a key has no frame and is left out.
+    assert {r.seq: (r.cnt, r.total) for r in range_frame_totals(df, ["k"], "o", frame, width=width).collect()} == expected
+
+
 def test_late_rows_and_kept_rows_partition_the_records(spark):
     base = data_dir("sf0.001")
     records = readings.lateness_audit(spark, base).count()

over_time_range: find range frames without a second row per reading

Symptom: the query shuffled far more than it read, as every reading got a lookup row and both moved twice.
Evidence: over 300,000 stored readings (0.01 GB) it wrote 60 MB to shuffles, read 68 MB from them and scanned the table four times.
Fix: a reading is taken off the running total in the pass that adds it; only one that leaves its frame in a later block gets a second row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1286 -> 681 s, shuffle 6.56 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.43 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 370 -> 403 MB; at 6 GB of input CPU 6029 -> 3071 s, shuffle 43.28 -> 14.69 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 2.61 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 504 -> 503 MB; with hot keys, at 1 GB of input CPU 1098 -> 712 s, shuffle 6.44 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.43 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 370 -> 404 MB.

@@ -42,13 +42,15 @@ class Scan:
     """One running value: ``kind`` is sum, count, max or min of ``expr``.
 
     ``inclusive`` includes the current row; otherwise only earlier rows count
-    (NULL, or 0 for count, when there are none).
+    (NULL, or 0 for count, when there are none).  With ``lag``, a row counts only for
+    rows whose order value is at least so much larger; for all in later blocks it must be.
     """
 
     name: str
     kind: str
     expr: Column
     inclusive: bool = True
+    lag: int = 0
 
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
@@ -110,7 +112,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colu
     local_window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     def frame(s: Scan):
         if peers:
-            return local_window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+            return local_window.rangeBetween(Window.unboundedPreceding, -s.lag)
         return local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)
 
     local = d.withColumns({f"_l_{s.name}": _AGG[s.kind](s.expr).over(frame(s)) for s in scans})

@@ -228,36 +228,32 @@ def sliding_count_windows(df: DataFrame, keys: list[str], size: int, slide: int,
             .where(F.col("_top") == F.col("n")).drop("_top"))
 
 
-def range_frame_totals(df: DataFrame, keys: list[str], ts: str, frame: int, value: str = "vc", tie: str = "seq",
+def range_frame_totals(df: DataFrame, keys: list[str], ts: str, frame: int, value: str = "vc",
                        rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
     """Add ``cnt`` and ``total``: non-NULL values and their BIGINT sum per key over times [ts - frame, ts].
 
-    A range frame is the difference of two prefix totals: everything at or
-    before ``ts`` minus everything at or before ``ts - frame - 1``.  The rows
-    themselves (as contributions) and one lookup point per row at
-    ``ts - frame - 1`` are merged and scanned once with a blocked running sum
-    that includes equal times: each row gets the upper prefix, each lookup
-    the lower one, and a window over each row's pair brings them together.  Every step splits a key
-    over blocks, however dense the key is inside one frame.
+    A range frame is the difference of two prefix totals: what has come in up to
+    ``ts`` minus what has left the frame by then.  Both are found in one blocked
+    running sum, for which every row moves once.  Only a row that leaves the frame
+    in a later block than its own is sent there too, to be taken off.  Every step
+    splits a key over blocks, however dense the key is inside one frame.
     """
     width = width or block_width(df, F.col(ts), rows_per_block)
-    known = F.col(value).isNotNull()
-    contrib = df.withColumns({"_t": F.col(ts), "_lookup": F.lit(False),
-                              "_dc": F.when(known, 1).otherwise(0).cast("long"), "_ds": F.col(value).cast("long")})
-    lookups = df.select(*keys, (F.col(ts) - F.lit(frame + 1)).alias("_t"), F.col(tie).alias("_row"),
-                        F.lit(True).alias("_lookup"), F.lit(0).cast("long").alias("_dc"),
-                        F.lit(None).cast("long").alias("_ds"))
-    merged = contrib.unionByName(lookups, allowMissingColumns=True)
-    seen = prefix_scan(merged, keys, [F.col("_t")], blocks_of(F.col("_t"), width),
-                       [Scan("_pc", "sum", F.col("_dc")), Scan("_ps", "sum", F.col("_ds"))], peers=True)
-    same_row = Window.partitionBy(F.coalesce(F.col("_row"), F.col(tie)))
-    rows = seen.withColumns({"_lc": F.max(F.when(F.col("_lookup"), F.col("_pc"))).over(same_row),
-                             "_ls": F.max(F.when(F.col("_lookup"), F.col("_ps"))).over(same_row)})
-    rows = rows.where(~F.col("_lookup")).drop("_t", "_lookup", "_dc", "_ds")
-    cnt = F.coalesce(F.col("_pc"), F.lit(0)) - F.coalesce(F.col("_lc"), F.lit(0))
-    total = F.when(cnt > 0, F.coalesce(F.col("_ps"), F.lit(0)) - F.coalesce(F.col("_ls"), F.lit(0)))
-    return rows.withColumns({"cnt": cnt.cast("long"), "total": total.cast("long")}).drop(
-        "_row", "_pc", "_ps", "_lc", "_ls")
+    leaves = F.try_add(F.col(ts), F.lit(frame + 1))
+    later = F.coalesce(blocks_of(leaves, width) > blocks_of(F.col(ts), width), F.lit(False))
+    moves = df.withColumn("_at", F.explode(F.when(later, F.array(F.col(ts), leaves)).otherwise(F.array(F.col(ts)))))
+    comes = F.col("_at").eqNullSafe(F.col(ts))
+    scans = []
+    for name, amount in (("n", F.when(F.col(value).isNotNull(), 1).otherwise(0).cast("long")), ("s", F.col(value).cast("long"))):
+        scans += [Scan(f"_in_{name}", "sum", F.when(comes, amount).otherwise(-amount)),
+                  Scan(f"_out_{name}", "sum", F.when(~later, amount), lag=frame + 1)]
+    seen = prefix_scan(moves, keys, [F.col("_at")], blocks_of(F.col("_at"), width), scans, peers=True).where(comes)
+
+    def inside(name: str) -> Column:
+        return F.coalesce(F.col(f"_in_{name}"), F.lit(0)) - F.coalesce(F.col(f"_out_{name}"), F.lit(0))
+
+    return seen.withColumns({"cnt": inside("n"), "total": F.when(inside("n") > 0, inside("s"))}).drop(
+        "_at", *[s.name for s in scans])
 
 
 def row_frame_stats(df: DataFrame, keys: list[str], order: list[str], preceding: int, value: str = "vc",
