@@ -56,6 +56,8 @@ def test_range_frame_sorts_readings_without_a_second_row_for_each(spark):
     assert "Union" not in p
     # One sort of the readings, one of the blocks' totals.
     assert len(re.findall(r"^\(\d+\) Window", p, re.M)) == 2
+    # Only one branch moves the readings; the other moves each task's totals.
+    assert p.count("REPARTITION_BY_COL") == 1
 
 
 def test_top_n_limits_before_the_shuffle(spark):

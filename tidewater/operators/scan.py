over_time_range: total each block before its readings move

Symptom: the totals of the blocks of time were made after a second shuffle of all readings.
Evidence: of the 20 MB that 300,000 readings wrote to shuffles, 6 MB went to that second one.
Fix: each task totals the readings that it has, and only these totals move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1286 -> 681 s, shuffle 6.56 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.43 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 370 -> 403 MB; at 6 GB of input CPU 6029 -> 3071 s, shuffle 43.28 -> 14.69 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 2.61 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 504 -> 503 MB; with hot keys, at 1 GB of input CPU 1098 -> 712 s, shuffle 6.44 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.43 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 370 -> 404 MB.

@@ -94,7 +94,7 @@ def blocks_of(value: Column, width: int) -> Column:
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Column,
-                scans: list[Scan], peers: bool = False) -> DataFrame:
+                scans: list[Scan], peers: bool = False, combine_first: bool = False) -> DataFrame:
     """Add one column per scan, computed per key in ``order``.
 
     ``block`` must be a non-decreasing function of ``order`` (for example the
@@ -103,12 +103,16 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colu
     ``peers`` (one order column, inclusive scans only) a row also counts the
     rows with an equal order value, like a RANGE frame; equal values always
     share a block.
+
+    The block summaries take the rows that moved for the running windows, if Spark
+    can reuse that shuffle, which needs the same columns on both branches.  Where
+    they differ, ``combine_first`` keeps all rows from moving a second time: each task
+    summarizes the rows that it reads, and only the summaries move.
     """
-    # One explicit shuffle by (key, block) feeds both the running windows and
-    # the block summaries, so the rows move once and both branches reuse it.
     # A non-nullable block number keeps the optimizer from inferring a not-null
     # filter on one branch only, which would make the two inputs differ.
-    d = df.withColumn(BLOCK, F.coalesce(block, F.lit(FIRST_BLOCK))).repartition(*keys, BLOCK)
+    rows = df.withColumn(BLOCK, F.coalesce(block, F.lit(FIRST_BLOCK)))
+    d = rows.repartition(*keys, BLOCK)
     local_window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     def frame(s: Scan):
         if peers:
@@ -116,7 +120,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colu
         return local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)
 
     local = d.withColumns({f"_l_{s.name}": _AGG[s.kind](s.expr).over(frame(s)) for s in scans})
-    summaries = d.groupBy(*keys, BLOCK).agg(*[_AGG[s.kind](s.expr).alias(f"_b_{s.name}") for s in scans])
+    summaries = (rows if combine_first else d).groupBy(*keys, BLOCK).agg(*[_AGG[s.kind](s.expr).alias(f"_b_{s.name}") for s in scans])
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summaries.select(*keys, BLOCK, *[
         _CARRY[s.kind](F.col(f"_b_{s.name}")).over(earlier).alias(f"_c_{s.name}") for s in scans

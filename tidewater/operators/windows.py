@@ -247,7 +247,7 @@ def range_frame_totals(df: DataFrame, keys: list[str], ts: str, frame: int, valu
     for name, amount in (("n", F.when(F.col(value).isNotNull(), 1).otherwise(0).cast("long")), ("s", F.col(value).cast("long"))):
         scans += [Scan(f"_in_{name}", "sum", F.when(comes, amount).otherwise(-amount)),
                   Scan(f"_out_{name}", "sum", F.when(~later, amount), lag=frame + 1)]
-    seen = prefix_scan(moves, keys, [F.col("_at")], blocks_of(F.col("_at"), width), scans, peers=True).where(comes)
+    seen = prefix_scan(moves, keys, [F.col("_at")], blocks_of(F.col("_at"), width), scans, peers=True, combine_first=True).where(comes)
 
     def inside(name: str) -> Column:
         return F.coalesce(F.col(f"_in_{name}"), F.lit(0)) - F.coalesce(F.col(f"_out_{name}"), F.lit(0))
