@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from tidewater.operators.ranking import record_candidates
 from tidewater.operators.scan import Scan, blocks_of, prefix_scan
 from tidewater.operators.windows import range_frame_totals
 from tidewater.plans import readings, streams
@@ -64,6 +65,23 @@ def test_range_frames_match_brute_force(spark, rows, frame, width):
     assert {r.seq: (r.cnt, r.total) for r in range_frame_totals(df, ["k"], "o", frame, width=width).collect()} == expected
 
 
+@settings(max_examples=12, deadline=None)
+@given(rows=ROWS, k=st.integers(1, 3), width=st.integers(1, 12))
+def test_record_candidates_hold_every_row_that_came_in(spark, rows, k, width):
+    df = spark.createDataFrame([(i, key, o, v) for i, (key, o, v) in enumerate(rows)], "seq long, k string, o long, v int")
+    came_in = {seq for seq, (key, o, v) in enumerate(rows) if v is not None and sum(
+        other == key and w is not None and w >= v and (p, i) < (o, seq) for i, (other, p, w) in enumerate(rows)) < k}
+    found = [r.seq for r in record_candidates(df, ["k"], "v", k, blocks_of(F.col("o"), width)).collect()]
+    assert came_in <= set(found) and len(set(found)) == len(found)
+
+
+def test_record_candidates_leave_out_most_rows(spark):
+    # Rows 0 to 999 in ten parts, all of one level but for a record in the last part; the first row has no time.
+    df = spark.range(1000).selectExpr("id as seq", "'a' as k", "if(id = 0, null, id) as o", "if(id = 950, 8, 7) as v")
+    found = sorted(r.seq for r in record_candidates(df, ["k"], "v", 3, blocks_of(F.col("o"), 100)).collect())
+    assert found == [*range(200), 950]
+
+
 def test_late_rows_and_kept_rows_partition_the_records(spark):
     base = data_dir("sf0.001")
     records = readings.lateness_audit(spark, base).count()

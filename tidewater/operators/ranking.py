river_record_log: rank only readings that can still be records

Symptom: the query spilled to disk although it returns few rows.
Evidence: over 3,000,000 readings the ranking sorted 2,669,160 rows to find 977 changes; a task held up to 302 MB and 16 MB were spilled.
Fix: the highest level of each short part of the arrival time shows which later readings cannot come in; these are left out before the ranking.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1353 -> 577 s, shuffle 1.78 -> 1.49 GB, spill 0.90 -> 0.00 GB, read 4.88 -> 4.18 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 6023 -> 2216 s, shuffle 11.33 -> 9.58 GB, spill 6.95 -> 0.00 GB, read 29.72 -> 25.32 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 906 -> 674 MB; with hot keys, at 1 GB of input CPU 1208 -> 554 s, shuffle 1.77 -> 1.46 GB, spill 1.05 -> 0.00 GB, read 4.77 -> 4.09 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 872 -> 470 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import ROWS_PER_BLOCK, arrival_micros, block_width, blocks_of
+from tidewater.operators.scan import FIRST_BLOCK, ROWS_PER_BLOCK, arrival_micros, block_width, blocks_of
 
 
 def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank_col: str = "rn") -> DataFrame:
@@ -67,3 +67,17 @@ def running_top_k(df: DataFrame, keys: list[str], value: str, k: int, out: str =
     rows = _with_running_top(d.join(carry, [*keys, "_blk"], "left"),
                              Window.partitionBy(*keys, "_blk").orderBy(time_col, tie), value, k, "_carry")
     return rows.select(*df.columns, F.array_compact(F.array(*[f"_top{i}" for i in range(1, k + 1)])).alias(out))
+
+
+def record_candidates(df: DataFrame, keys: list[str], value: str, k: int, part: Column) -> DataFrame:
+    """All rows that were among the ``k`` largest of their key when they arrived, and few others.
+
+    ``part`` numbers contiguous parts of the arrival order.  Once ``k`` earlier parts have each had
+    a value as large as a row's, that row cannot come in any more.  This needs one number per part,
+    so most rows can be left out before the rest is sorted.  Of equal values, the first one counts.
+    """
+    rows = df.withColumn("_part", F.coalesce(part, F.lit(FIRST_BLOCK)))
+    highest = rows.groupBy(*keys, "_part").agg(F.max(value).alias("_highest"))
+    bounds = _with_running_top(highest, Window.partitionBy(*keys).orderBy("_part"), "_highest", k).select(
+        *keys, "_part", F.col(f"_before{k}").alias("_bound"))
+    return rows.join(bounds, [*keys, "_part"]).where(F.col("_bound").isNull() | (F.col(value) > F.col("_bound"))).select(*df.columns)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.cleaning import with_clean_level
-from tidewater.operators.ranking import running_top_k, top_n
-from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_scan, block_width, numeric_scan
+from tidewater.operators.ranking import record_candidates, running_top_k, top_n
+from tidewater.operators.scan import ROWS_PER_BLOCK, Scan, arrival_micros, arrival_scan, block_width, blocks_of, numeric_scan
 from tidewater.operators.silence import heard_spans, silent_checks, with_last_reading
 from tidewater.plans.readings import with_river
 from tidewater.session import job_folder
@@ -143,6 +143,8 @@ def level_counts_stream(spark: SparkSession, base: str, rows_per_block: int = RO
 # ------------------------------------------------------------------- records
 
 RECORDS = "seq bigint, river string, id string, vc int, rnk int, out_seq bigint"
+# Parts of a block of arrival time; readings are compared with the highest ones of the parts before theirs.
+PARTS_PER_BLOCK = 64
 KEPT_RECORDS = "river string, group string, best struct<vc:int,pt:bigint,order:bigint,seq:bigint,id:string>, pt timestamp, seq bigint"
 
 
@@ -152,6 +154,7 @@ def record_log_stream(stream: DataFrame, folder: str, checkpoint: str, with_grou
 
     The highest readings so far are all that a micro-batch needs from earlier ones.  They go
     first through the same running ranking as the new rows, which then find them in place.
+    Readings that cannot come in are left out before, so the ranking sorts and holds few.
     """
 
     def outputs(batch: DataFrame, batch_id: int, earlier: int | None, newest: int | None) -> dict[str, DataFrame]:
@@ -160,15 +163,19 @@ def record_log_stream(stream: DataFrame, folder: str, checkpoint: str, with_grou
         # The group is never null, unlike the river.  Of equal levels, the one that arrived first ranks higher.
         best = F.struct("vc", (-F.unix_micros("pt")).alias("pt"), (-F.col("seq")).alias("order"), "seq", "id")
         rows = with_group(batch).select("river", F.coalesce(F.concat(F.lit("="), "river"), F.lit("")).alias("group"),
-                                        best.alias("best"), "pt", "seq")
+                                        "vc", "id", "pt", "seq")
         kept = no_rows(spark, KEPT_RECORDS) if version is None else spark.read.schema(KEPT_RECORDS).parquet(version)
+        kept = kept.select("river", "group", "best.vc", "best.id", "pt", "seq")
         rows = rows.withColumn("new", F.lit(True)).unionByName(kept.withColumn("new", F.lit(False)))
-        ranked = running_top_k(rows, ["group"], "best", n + 1, "top", rows_per_block=rows_per_block)
+        width = block_width(batch, arrival_micros(), rows_per_block)
+        part = blocks_of(arrival_micros(), max(1, width // PARTS_PER_BLOCK))
+        rows = record_candidates(rows, ["group"], "vc", n, part).withColumn("best", best)
+        ranked = running_top_k(rows, ["group"], "best", n + 1, "top", width=width)
         place = F.array_position("top", F.col("best")).cast("int")
         changes = ranked.where(F.col("new") & place.between(1, n)).select(
             "seq", "river", "best.id", "best.vc", place.alias("rnk"), F.get("top", F.lit(n))["seq"].alias("out_seq"))
         highest = top_n(rows, ["group"], [F.desc("best")], n, "_rank").select("river", "group", "best", "pt", "seq")
-        return {"changes": changes, "kept": highest}
+        return {"shared": rows, "changes": changes, "kept": highest}
 
     return with_trigger(stream.writeStream.foreachBatch(stateful_batches(folder, outputs, "kept", once=once)).option(
         "checkpointLocation", checkpoint), interval)
