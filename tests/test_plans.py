@@ -9,7 +9,7 @@ import re
 import pytest
 
 from conftest import data_dir, rows_of_spark
-from tidewater.plans import readings, text, visits
+from tidewater.plans import readings, reports, text, visits
 from tidewater.sources import tables
 from tidewater.sources.tables import read_table
 
@@ -60,6 +60,11 @@ def test_range_frame_sorts_readings_without_a_second_row_for_each(spark):
     assert p.count("REPARTITION_BY_COL") == 1
 
 
+def test_drift_report_moves_the_readings_to_the_checks_once(spark):
+    p = plan_text(reports.gauge_drift_report(spark, data_dir("sf0.001"), rows_per_block=100))
+    assert p.count("REPARTITION_BY_COL") == 1
+
+
 def test_top_n_limits_before_the_shuffle(spark):
     p = plan_text(readings.top_n_per_sensor(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from tidewater.operators.joins import as_of
 from tidewater.operators.ranking import record_candidates
 from tidewater.operators.scan import Scan, blocks_of, prefix_scan
 from tidewater.operators.windows import range_frame_totals
@@ -65,6 +66,18 @@ def test_range_frames_match_brute_force(spark, rows, frame, width):
     assert {r.seq: (r.cnt, r.total) for r in range_frame_totals(df, ["k"], "o", frame, width=width).collect()} == expected
 
 
+@settings(max_examples=12, deadline=None)
+@given(rows=ROWS, entries=st.sets(st.tuples(st.sampled_from(["hot", "a"]), st.integers(0, 30))), width=st.integers(1, 12))
+def test_as_of_finds_the_entries_on_both_sides(spark, rows, entries, width):
+    df = spark.createDataFrame([(i, k, o) for i, (k, o, _) in enumerate(rows)] + [(-1, None, 0)], "seq long, k string, o long")
+    table = spark.createDataFrame([*entries, (None, 0)], "k string, at long")
+    expected = {seq: (max((t for k, t in entries if k == key and t <= o), default=None),
+                      min((t for k, t in entries if k == key and t > o), default=None)) for seq, (key, o, _) in enumerate(rows)}
+    # The row without a key is left out.
+    found = as_of(df, table, ["k"], F.col("o"), F.col("at"), ["at"], "seq", width=width, next_too=True)
+    assert {r.seq: (r.at, r.next_at) for r in found.collect()} == expected
+
+
 @settings(max_examples=12, deadline=None)
 @given(rows=ROWS, k=st.integers(1, 3), width=st.integers(1, 12))
 def test_record_candidates_hold_every_row_that_came_in(spark, rows, k, width):

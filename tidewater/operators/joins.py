gauge_drift_report: find the readings on both sides of a check in one pass

Symptom: the report shuffled far more than it read, as each direction of time had an as-of join of its own.
Evidence: over 3,000,000 readings and 300,000 checks it wrote 403 MB to shuffles and read 575 MB; each join moved all readings twice.
Fix: one as-of join looks both back and ahead from each check, and totals the blocks of time before the readings move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 915 -> 597 s, shuffle 4.22 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.44 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 605 -> 471 MB; at 6 GB of input CPU 5995 -> 2450 s, shuffle 37.95 -> 20.93 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.65 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 474 -> 436 MB; with hot keys, at 1 GB of input CPU 886 -> 489 s, shuffle 4.06 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.44 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 639 -> 471 MB.

@@ -53,20 +53,25 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, ts_ms: str, lower
 
 
 def as_of(rows: DataFrame, table: DataFrame, keys: list[str], row_time: Column, table_time: Column,
-          carried: list[str], tie: str, rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None) -> DataFrame:
+          carried: list[str], tie: str, rows_per_block: int = ROWS_PER_BLOCK, width: int | None = None,
+          next_too: bool = False) -> DataFrame:
     """For each row, the ``carried`` columns of the table entry with the greatest time <= the row's time.
 
     ``table`` must hold at most one entry per (keys, time); resolve ties
     before calling.  Times are integers (for example epoch micros).  Rows
-    with no entry get NULLs.  ``tie`` orders rows of equal time.
+    with no entry get NULLs.  ``tie`` orders rows of equal time.  ``next_too``
+    adds the columns of the first entry after the row's time, with the prefix ``next_``.
     """
     r = rows.withColumns({"_t": row_time.cast("long"), "_kind": F.lit(1), "_tie": F.col(tie).cast("long")})
-    e = table.select(*keys, table_time.cast("long").alias("_t"), *carried).withColumns(
+    time = table_time.cast("long")
+    e = table.select(*keys, time.alias("_t"), F.struct(time.alias("_et"), *carried).alias("_found")).withColumns(
         {"_kind": F.lit(0), "_tie": F.lit(None).cast("long")})
-    entry = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("_et"), *[F.col(c) for c in carried]))
     merged = r.unionByName(e, allowMissingColumns=True)
     width = width or block_width(merged, F.col("_t"), rows_per_block)
+    scans = [Scan("_entry", "max", F.col("_found"))] + ([Scan("_next", "next", "_found")] if next_too else [])
     scanned = prefix_scan(merged, keys, [F.col("_t"), F.col("_kind"), F.col("_tie")], blocks_of(F.col("_t"), width),
-                          [Scan("_entry", "max", entry)])
-    out = scanned.where(F.col("_kind") == 1)
-    return out.withColumns({c: F.col(f"_entry.{c}") for c in carried}).drop("_entry", "_t", "_kind", "_tie")
+                          scans, combine_first=True)
+    found = {c: F.col(f"_entry.{c}") for c in carried}
+    if next_too:
+        found |= {f"next_{c}": F.col(f"_next.{c}") for c in carried}
+    return scanned.where(F.col("_kind") == 1).withColumns(found).drop("_found", "_entry", "_next", "_t", "_kind", "_tie")

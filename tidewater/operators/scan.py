@@ -39,24 +39,31 @@ ROWS_PER_BLOCK_KEY = "spark.tidewater.rowsPerBlock"
 
 @dataclass(frozen=True)
 class Scan:
-    """One running value: ``kind`` is sum, count, max or min of ``expr``.
+    """One running value: ``kind`` is sum, count, max, min or next of ``expr``.
 
     ``inclusive`` includes the current row; otherwise only earlier rows count
     (NULL, or 0 for count, when there are none).  With ``lag``, a row counts only for
     rows whose order value is at least so much larger; for all in later blocks it must be.
+
+    ``next`` looks ahead: it is the first non-NULL value of all later rows.  Its ``expr`` is the
+    name of a column, whose values must grow with the order.
     """
 
     name: str
     kind: str
-    expr: Column
+    expr: Column | str
     inclusive: bool = True
     lag: int = 0
 
 
-_AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+_AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "next": F.min}
 _CARRY = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
+def _next(column: str) -> Column:
+    return F.expr(f"lead({column}) IGNORE NULLS")
+
+
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "sum":
         return F.coalesce(carry + local, carry, local)
@@ -66,6 +73,8 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
         return F.greatest(carry, local)
     if kind == "min":
         return F.least(carry, local)
+    if kind == "next":
+        return F.coalesce(local, carry)
     raise ValueError(f"unknown scan kind {kind}")
 
 
@@ -114,16 +123,21 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[Column], block: Colu
     rows = df.withColumn(BLOCK, F.coalesce(block, F.lit(FIRST_BLOCK)))
     d = rows.repartition(*keys, BLOCK)
     local_window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    def frame(s: Scan):
+
+    def running(s: Scan) -> Column:
+        if s.kind == "next":
+            return _next(s.expr).over(local_window)
         if peers:
-            return local_window.rangeBetween(Window.unboundedPreceding, -s.lag)
-        return local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)
+            return _AGG[s.kind](s.expr).over(local_window.rangeBetween(Window.unboundedPreceding, -s.lag))
+        return _AGG[s.kind](s.expr).over(local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1))
 
-    local = d.withColumns({f"_l_{s.name}": _AGG[s.kind](s.expr).over(frame(s)) for s in scans})
+    local = d.withColumns({f"_l_{s.name}": running(s) for s in scans})
     summaries = (rows if combine_first else d).groupBy(*keys, BLOCK).agg(*[_AGG[s.kind](s.expr).alias(f"_b_{s.name}") for s in scans])
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = Window.partitionBy(*keys).orderBy(BLOCK)
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     carry = summaries.select(*keys, BLOCK, *[
-        _CARRY[s.kind](F.col(f"_b_{s.name}")).over(earlier).alias(f"_c_{s.name}") for s in scans
+        (_next(f"_b_{s.name}").over(blocks) if s.kind == "next" else _CARRY[s.kind](F.col(f"_b_{s.name}")).over(earlier)).alias(
+            f"_c_{s.name}") for s in scans
     ])
     joined = local.join(carry, on=[*keys, BLOCK], how="inner")
     out = joined.withColumns({

@@ -64,8 +64,8 @@ def gauge_drift_report(spark: SparkSession, base: str, within_ms: int = 2000,
                        rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Per gauge, how far its checks lie from the sensor's nearest reading at most ``within_ms`` away.
 
-    The nearest reading is the last one at or before the check or the first one at or after
-    it.  Two as-of joins find these without listing the pairs in between.
+    The nearest reading is the last one at or before the check or the first one after it.
+    One as-of join finds both without listing the pairs in between.
     """
     usable = F.col("vc").between(0, MAX_LEVEL)
     checks = readings(spark, base, "gauge_checks").where(usable).select("seq", "id", "ts", "vc")
@@ -73,16 +73,13 @@ def gauge_drift_report(spark: SparkSession, base: str, within_ms: int = 2000,
     near = readings(spark, base).where(usable).groupBy("id", F.col("ts").alias("at")).agg(
         F.min(F.struct("seq", "vc")).alias("r"))
     width = _width(spark, base, "water_readings", F.col("ts"), rows_per_block)
-    both = checks
-    for name, sign in (("before", 1), ("after", -1)):
-        entry = near.select("id", "at", F.struct("at", "r.seq", "r.vc").alias(name))
-        both = as_of(both, entry, ["id"], F.col("ts") * sign, F.col("at") * sign, [name], "seq", width=width)
+    both = as_of(checks, near, ["id"], F.col("ts"), F.col("at"), ["at", "r"], "seq", width=width, next_too=True)
 
-    def candidate(name: str):
-        distance = F.abs(F.col(f"{name}.at") - F.col("ts"))
-        return F.when(distance <= within_ms, F.struct(distance.alias("d"), F.col(f"{name}.seq"), F.col(f"{name}.vc")))
+    def candidate(at: str, reading: str):
+        distance = F.abs(F.col(at) - F.col("ts"))
+        return F.when(distance <= within_ms, F.struct(distance.alias("d"), F.col(f"{reading}.seq"), F.col(f"{reading}.vc")))
 
-    diff = F.least(candidate("before"), candidate("after"))["vc"] - F.col("vc")
+    diff = F.least(candidate("at", "r"), candidate("next_at", "next_r"))["vc"] - F.col("vc")
     return both.select("id", diff.alias("diff")).groupBy("id").agg(
         F.count("*").alias("checks"), F.count("diff").alias("matched"), F.avg("diff").alias("mean_diff"),
         F.avg(F.abs("diff")).alias("mean_abs_diff"), F.max(F.abs("diff")).alias("max_abs_diff"))
