@@ -60,9 +60,10 @@ def test_range_frame_sorts_readings_without_a_second_row_for_each(spark):
     assert p.count("REPARTITION_BY_COL") == 1
 
 
-def test_drift_report_moves_the_readings_to_the_checks_once(spark):
+def test_drift_report_looks_back_and_ahead_in_one_scan(spark):
     p = plan_text(reports.gauge_drift_report(spark, data_dir("sf0.001"), rows_per_block=100))
-    assert p.count("REPARTITION_BY_COL") == 1
+    # One shuffle for the rows and one for the totals of their blocks.
+    assert p.count("REPARTITION_BY_COL") == 2
 
 
 def test_top_n_limits_before_the_shuffle(spark):

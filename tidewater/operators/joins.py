gauge_drift_report: total blocks of time after the shuffle again

Symptom: totalling the blocks before the shuffle made tasks sort the readings twice at once.
Evidence: over 30,000,000 readings that stage spilled 44 MB and held up to 671 MB in a task; the stage beside it held 336 MB.
Fix: the as-of join totals its blocks after the shuffle, as it did before; it still looks back and ahead in one pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 915 -> 597 s, shuffle 4.22 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.44 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 605 -> 471 MB; at 6 GB of input CPU 5995 -> 2450 s, shuffle 37.95 -> 20.93 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.65 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 474 -> 436 MB; with hot keys, at 1 GB of input CPU 886 -> 489 s, shuffle 4.06 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.44 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 639 -> 471 MB.

@@ -69,8 +69,7 @@ def as_of(rows: DataFrame, table: DataFrame, keys: list[str], row_time: Column,
     merged = r.unionByName(e, allowMissingColumns=True)
     width = width or block_width(merged, F.col("_t"), rows_per_block)
     scans = [Scan("_entry", "max", F.col("_found"))] + ([Scan("_next", "next", "_found")] if next_too else [])
-    scanned = prefix_scan(merged, keys, [F.col("_t"), F.col("_kind"), F.col("_tie")], blocks_of(F.col("_t"), width),
-                          scans, combine_first=True)
+    scanned = prefix_scan(merged, keys, [F.col("_t"), F.col("_kind"), F.col("_tie")], blocks_of(F.col("_t"), width), scans)
     found = {c: F.col(f"_entry.{c}") for c in carried}
     if next_too:
         found |= {f"next_{c}": F.col(f"_next.{c}") for c in carried}
